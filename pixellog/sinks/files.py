@@ -51,11 +51,14 @@ def ensure_input_exists(spark: SparkSession, path: str) -> None:
 
 
 def _arrow_fs(path: str):
+    from urllib.parse import urlparse
+
     from pyarrow import fs as pafs
 
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
+    return pafs.FileSystem.from_uri(path)
 
 
 def write_bytes(path: str, data: bytes, expect_prefix: bytes | None = None) -> None:
