@@ -45,10 +45,8 @@ def parse_time(token: Column) -> Column:
     The zone is checked but never applied: the wall clock is kept as written,
     so results never depend on the session time zone.
     """
-    return F.when(
-        token.rlike(TIME_PATTERN),
-        F.regexp_extract(token, TIME_PATTERN, 1).try_cast("timestamp_ntz"),
-    )
+    # No match extracts an empty string, which the cast turns into null.
+    return F.regexp_extract(token, TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def parse_color(token: Column) -> Column:
@@ -58,10 +56,7 @@ def parse_color(token: Column) -> Column:
 
 def parse_coordinate(token: Column) -> Column:
     """INT value of a coordinate token, or null when malformed or out of range."""
-    return F.when(
-        token.rlike(COORDINATE_PATTERN),
-        F.regexp_extract(token, COORDINATE_PATTERN, 1).try_cast("int"),
-    )
+    return F.regexp_extract(token, COORDINATE_PATTERN, 1).try_cast("int")
 
 
 def hour_label(ts: Column) -> Column:

@@ -11,12 +11,29 @@ from pyspark.sql import functions as F
 
 from pixellog.functions import parsing as P
 from pixellog.operators.sizing import broadcast_if_small
+from pixellog.session import cut_lineage
 
 PLACEMENT_COLUMNS = ["file_name", "line_no", "ts", "user_id", "color", "x", "y"]
 
 # Lines per block when a per-file running maximum is split into blocks, so a
 # very large file never lands in one task.
 LATE_LINE_BLOCK = 1 << 16
+# Largest heads table (one first line per file) shipped to every executor.
+# A header is short, so this covers millions of delivered files.
+HEADS_BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over all cores when the scan yields too few partitions.
+
+    Parsing is CPU-bound. A large log is read in many splits and is left as
+    it is; a log stored in a few large row groups is redistributed
+    round-robin so every core parses a share.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def file_heads(lines: DataFrame) -> DataFrame:
@@ -33,16 +50,18 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     repeats in the same file go with it. A header repeated in another file is
     removed only by that file's own first line. Other rows pass unchanged.
 
-    The heads table has one row per file; it is broadcast when measured small
-    and otherwise joined with a shuffle.
+    The heads table has one row per file. It is materialized once in the
+    work folder, measured there, and broadcast when it fits the limit;
+    otherwise the join shuffles both sides on (file, text).
     """
-    heads = broadcast_if_small(
+    heads = cut_lineage(
         file_heads(lines).select(
             F.col("file_name").alias("_head_file"), F.col("head").alias("_head")
         )
     )
+    heads = broadcast_if_small(heads, HEADS_BROADCAST_LIMIT)
     cond = (F.col("file_name") == F.col("_head_file")) & (F.col("line") == F.col("_head"))
-    return lines.join(heads, cond, "left_anti")
+    return spread(lines).join(heads, cond, "left_anti")
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
@@ -59,8 +78,7 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     def field(i: int):
         return F.get(F.col("_tok"), i)
 
-    parsed = tok.select(
-        *[c for c in lines.columns],
+    fields = F.struct(
         F.when(enough, P.parse_time(field(0))).alias("ts"),
         F.when(enough, field(1)).alias("user_id"),
         F.when(enough, P.parse_color(field(2))).alias("color"),
@@ -68,6 +86,10 @@ def parse_fields(lines: DataFrame) -> DataFrame:
         F.when(enough, P.parse_coordinate(field(4))).alias("y"),
         enough.alias("_enough"),
     )
+    # The fields come out of a one-row generator. A later filter on them (say,
+    # on ``valid``) cannot be pushed below a generator, so each line is split
+    # and matched once instead of once per reference inside the filter.
+    parsed = tok.select(*lines.columns, F.inline(F.array(fields)))
     reason = (
         F.when(~F.col("_enough"), F.lit(P.REASON_FIELDS))
         .when(F.col("ts").isNull(), F.lit(P.REASON_TIME))

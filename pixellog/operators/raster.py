@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pixellog.functions import png
 from pixellog.operators.counts import CANVAS_HEIGHT, CANVAS_WIDTH, TILE_SIZE
+from pixellog.session import ship_package
 from pixellog.sinks.files import PNG_SIGNATURE, write_bytes
 
 # Canvas rows per band when a whole image is compressed in parallel.
@@ -64,6 +65,7 @@ def tile_pngs(
     a row; untouched tiles are white. Edge tiles are cut to the canvas.
     """
     spark = pixels.sparkSession
+    ship_package(spark)
     cols = -(-width // tile)
     rows = -(-height // tile)
     painted = pixels.select(
@@ -98,6 +100,7 @@ def band_segments(
 ) -> DataFrame:
     """Compressed deflate segments of the canvas, one row per band of rows."""
     spark = pixels.sparkSession
+    ship_package(spark)
     bands = -(-height // band_rows)
     painted = pixels.select(
         F.lit(0).alias("_col"),
@@ -156,6 +159,7 @@ def export_tiles(tiles: DataFrame, folder: str) -> list[str]:
     Returns the written paths. Each task writes the tiles of its own
     partition; an existing tile file is replaced.
     """
+    ship_package(tiles.sparkSession)
     base = folder.rstrip("/")
 
     def export(batches):

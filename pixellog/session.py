@@ -7,8 +7,12 @@ session, as in tests) does the library pick a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +62,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Jobs that run Python inside tasks (PNG rendering, file export) call this
+    first. The package's sources are zipped into the shared work folder and
+    added with ``addPyFile``, once per Spark application; workers that have
+    the package installed are unaffected.
+    """
+    from pixellog.sinks.files import write_bytes
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    data = buffer.getvalue()
+    path = f"{work_dir(spark)}/pixellog-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    write_bytes(path, data)
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
