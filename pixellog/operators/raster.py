@@ -195,3 +195,65 @@ def filled_canvas(
         F.coalesce("g", F.lit(255)).cast("int").alias("g"),
         F.coalesce("b", F.lit(255)).cast("int").alias("b"),
     )
+
+
+FRAME_SCHEMA = "hour STRING, tile_x INT, tile_y INT, width INT, height INT, png BINARY"
+
+
+def timelapse_tiles(
+    changes: DataFrame,
+    hours: list[str],
+    width: int = CANVAS_WIDTH,
+    height: int = CANVAS_HEIGHT,
+    tile: int = TILE_SIZE,
+) -> DataFrame:
+    """One PNG tile per hour and tile: the visible canvas at the end of each hour.
+
+    ``changes`` holds ``hour, x, y, r, g, b`` rows, one per cell whose visible
+    color changed in that hour. Each tile's changes are replayed in hour
+    order in one task, which emits a frame for every hour in ``hours``, so a
+    task holds one tile's change history, never the placements.
+    """
+    spark = changes.sparkSession
+    ship_package(spark)
+    cols = -(-width // tile)
+    rows = -(-height // tile)
+    keyed = changes.select(
+        (F.col("x") / tile).cast("int").alias("tile_x"),
+        (F.col("y") / tile).cast("int").alias("tile_y"),
+        "hour",
+        F.col("x").cast("int").alias("x"),
+        F.col("y").cast("int").alias("y"),
+        F.col("r").cast("int").alias("r"),
+        F.col("g").cast("int").alias("g"),
+        F.col("b").cast("int").alias("b"),
+    )
+    markers = _grid_markers(spark, cols, rows, ("tile_x", "tile_y")).withColumn(
+        "hour", F.lit(None).cast("string")
+    )
+    groups = keyed.unionByName(markers)
+    frame_hours = sorted(hours)
+
+    def replay(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        tx, ty = int(key[0]), int(key[1])
+        x0, y0 = tx * tile, ty * tile
+        w = min(tile, width - x0)
+        h = min(tile, height - y0)
+        state = np.full((h, w, 3), 255, dtype=np.uint8)
+        px = pdf.dropna(subset=["x"]).sort_values("hour")
+        by_hour = {hour: part for hour, part in px.groupby("hour", sort=True)}
+        out = []
+        for hour in frame_hours:
+            part = by_hour.get(hour)
+            if part is not None:
+                painted = _paint(part, x0, y0, w, h)
+                touched = np.zeros((h, w), dtype=bool)
+                xs = part["x"].to_numpy(np.int64) - x0
+                ys = part["y"].to_numpy(np.int64) - y0
+                inside = (xs >= 0) & (xs < w) & (ys >= 0) & (ys < h)
+                touched[ys[inside], xs[inside]] = True
+                state[touched] = painted[touched]
+            out.append((hour, tx, ty, w, h, png.encode_png(state)))
+        return pd.DataFrame(out, columns=["hour", "tile_x", "tile_y", "width", "height", "png"])
+
+    return groups.groupBy("tile_x", "tile_y").applyInPandas(replay, FRAME_SCHEMA)

@@ -73,3 +73,25 @@ def dominant_color_tiles(
 def filled_canvas_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heatmap canvas pixel, white where nothing was placed."""
     return R.filled_canvas(V.heatmap_pixels(valid_log_placements(spark, data_dir)))
+
+
+def timelapse_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The visible canvas at the end of every hour, as PNG tiles per hour.
+
+    Columns ``hour, tile_x, tile_y, width, height, png``; the frames are
+    stored as the table ``timelapse-tiles`` under the output folder.
+    """
+    from pyspark.sql import functions as F
+
+    from pixellog.functions import colors as C
+
+    out = output_dir(spark, out_dir)
+    placements = cut_lineage(valid_log_placements(spark, data_dir))
+    changes = V.hourly_canvas_changes(placements).select(
+        "hour", "x", "y", *C.with_rgb(F.col("color"))
+    )
+    # One label per clock hour with placements: bounded by the time span.
+    hours = [r["hour"] for r in V.with_hour(placements).select("hour").distinct().collect()]
+    path = f"{out}/timelapse-tiles"
+    write_table(R.timelapse_tiles(changes, hours), path)
+    return spark.read.parquet(path)

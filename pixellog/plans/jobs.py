@@ -314,3 +314,10 @@ def approx_cell_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of placements per user."""
     return A.approx_user_count_quantiles(valid_log_placements(spark, data_dir))
+
+
+def dominant_color_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected regions of neighbouring cells with the same dominant color."""
+    from pixellog.operators.regions import dominant_color_regions as regions
+
+    return regions(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
