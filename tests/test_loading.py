@@ -29,7 +29,7 @@ def _land(spark, data_dir: str, folder: str, names=None) -> list[str]:
     files: dict[str, list[str]] = {}
     for r in rows:
         files.setdefault(r["file_name"], []).append(r["line"])
-    chosen = {n: files[n] for n in (names or sorted(files))}
+    chosen = {n: files[n] for n in (sorted(files) if names is None else names)}
     _write_files(folder, chosen)
     return sorted(files)
 
@@ -134,7 +134,8 @@ def test_streams_resume_after_a_stop(spark, out_dir):
     con = duck(data_dir)
     landing = f"{out_dir}/landing"
     names = _land(spark, data_dir, landing, names=[])
-    # Files land in reverse name order; the stream stops after the first.
+    # The last file lands first and the streams run and stop; then the other
+    # files land and the streams resume from their checkpoints.
     _land(spark, data_dir, landing, names=names[-1:])
     live.stream_color_counts(spark, landing, f"{out_dir}/colors", files_per_batch=1)
     live.stream_canvas_state(spark, landing, f"{out_dir}/canvas", files_per_batch=1)
