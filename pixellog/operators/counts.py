@@ -95,21 +95,36 @@ def hourly_counts(placements: DataFrame) -> DataFrame:
     return count_by(with_hour(placements), "hour").orderBy("hour")
 
 
+def _hour_number(ts):
+    """Whole hours since 1970-01-01 00:00 of a TIMESTAMP_NTZ, zone-free."""
+    micros = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts
+    )
+    return F.floor(micros / 3_600_000_000).cast("long")
+
+
+def _hour_number_label(number):
+    """``YYYY-MM-DD HH`` of an hour number, by date and integer arithmetic only."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(number / 24).cast("int"))
+    return F.concat(day.cast("string"), F.lit(" "), F.lpad(F.pmod(number, 24).cast("string"), 2, "0"))
+
+
 def hourly_timeline_dense(placements: DataFrame) -> DataFrame:
     """Hourly counts with a zero row for every empty hour in the span.
 
-    The hour grid is generated from the first and last hour with
-    ``sequence``, so its size is the number of hours spanned, independent of
-    the number of placements.
+    The hour grid is a sequence of whole-hour numbers from the first to the
+    last hour, so its size is the number of hours spanned, independent of
+    the number of placements. Hours are counted as numbers, never through a
+    time zone, so no clock change can skip or repeat one.
     """
     counts = count_by(with_hour(placements), "hour")
     bounds = placements.agg(
-        F.date_trunc("hour", F.min("ts")).alias("lo"),
-        F.date_trunc("hour", F.max("ts")).alias("hi"),
+        F.min(_hour_number(F.col("ts"))).alias("lo"),
+        F.max(_hour_number(F.col("ts"))).alias("hi"),
     ).where(F.col("lo").isNotNull())
-    grid = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("_h")
-    ).select(hour_label(F.col("_h")).alias("hour"))
+    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_h")).select(
+        _hour_number_label(F.col("_h")).alias("hour")
+    )
     return (
         grid.join(counts, "hour", "left")
         .select("hour", F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT))
@@ -269,3 +284,20 @@ def tile_activity(
         F.countDistinct("x", "y").alias("distinct_cells"),
         F.countDistinct("user_id").alias("distinct_users"),
     )
+
+
+def hourly_new_users(placements: DataFrame) -> DataFrame:
+    """Per hour: users placing for the first time, and the running total.
+
+    Columns ``hour, new_users, total_users``. Each user's first hour comes
+    from one hash aggregation per user; the running total is a window over
+    the hours, one row per hour.
+    """
+    from pyspark.sql import Window
+
+    first = with_hour(placements).groupBy("user_id").agg(F.min("hour").alias("hour"))
+    per_hour = first.groupBy("hour").agg(F.count(F.lit(1)).alias("new_users"))
+    running = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return per_hour.select(
+        "hour", "new_users", F.sum("new_users").over(running).cast("long").alias("total_users")
+    )

@@ -321,3 +321,8 @@ def dominant_color_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     from pixellog.operators.regions import dominant_color_regions as regions
 
     return regions(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
+
+
+def hourly_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: first-time users and the running number of users seen."""
+    return K.hourly_new_users(valid_log_placements(spark, data_dir))

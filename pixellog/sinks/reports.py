@@ -37,8 +37,8 @@ def write_report_csv(
 ) -> None:
     """Replace ``path`` with one CSV file with a header row, rows in order.
 
-    Keys are always quoted so that a leading ``#`` reads back as text, never
-    as a comment.
+    Spark's CSV writer quotes a value that starts with ``#`` (the comment
+    character), so such keys read back unchanged.
     """
     ensure_replaceable_folder(df.sparkSession, path)
     (
@@ -47,7 +47,6 @@ def write_report_csv(
         .select(F.col(key).alias(headers[0]), F.col(COUNT).alias(headers[1]))
         .write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .csv(path)
     )
 

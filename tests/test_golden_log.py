@@ -187,3 +187,22 @@ def test_canvas_state_ties_and_as_of(spark):
     assert state == {(1, 1): "#AAAAAA", (2, 2): "#FFFFFF"}
     early = {(r["x"], r["y"]): r["color"] for r in V.canvas_state_at(p, "2026-01-01 09:30:00").collect()}
     assert early == {(1, 1): "#000000"}
+
+
+def test_dense_timeline_across_clock_changes(spark):
+    # The test session runs in a zone with daylight saving; wall-clock hours
+    # must neither vanish nor repeat on the days the clocks change.
+    rows = [("2026-03-08 00:30:00",), ("2026-03-08 04:10:00",), ("2026-11-01 00:30:00",), ("2026-11-01 02:10:00",)]
+    p = spark.createDataFrame(rows, "ts STRING").select(
+        F.col("ts").cast("timestamp_ntz").alias("ts"), F.lit("u").alias("user_id")
+    )
+    spring = p.where(F.col("ts") < F.lit("2026-06-01").cast("timestamp_ntz"))
+    autumn = p.where(F.col("ts") > F.lit("2026-06-01").cast("timestamp_ntz"))
+    assert [r["hour"] for r in K.hourly_timeline_dense(spring).collect()] == [
+        f"2026-03-08 0{h}" for h in range(5)
+    ]
+    assert [r["hour"] for r in K.hourly_timeline_dense(autumn).collect()] == [
+        f"2026-11-01 0{h}" for h in range(3)
+    ]
+    hours = [r["hour"] for r in K.hourly_counts(p).collect()]
+    assert hours == ["2026-03-08 00", "2026-03-08 04", "2026-11-01 00", "2026-11-01 02"]

@@ -178,7 +178,9 @@ def test_published_reports_read_back(spark, out_dir):
     color = reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}", "color")
     assert_same(color, con, reference_sql("color_counts"))
     header = spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['hour']}").first()["value"]
-    assert header == '"Hour","ModificationCount"' or header == "Hour,ModificationCount"
+    assert header == "Hour,ModificationCount"
+    raw = [r["value"] for r in spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['color']}").collect()]
+    assert raw[0] == "Color,ModificationCount" and len(raw) > 1
     # Publishing again replaces the files.
     reports.publish_csv_reports(spark, data_dir, out_dir)
     assert reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['user']}", "user_id").count() <= 10

@@ -28,6 +28,7 @@ CASES = [
     (jobs.hourly_active_cells, "hourly_active_cells"),
     (jobs.hourly_color_counts, "hourly_color_counts"),
     (jobs.hourly_top_colors, "hourly_top_colors"),
+    (jobs.hourly_new_users, "hourly_new_users"),
     (jobs.cell_counts, "cell_counts"),
     (jobs.cell_color_histogram, "cell_color_histogram"),
     (jobs.cell_distinct_colors, "cell_distinct_colors"),
