@@ -33,13 +33,13 @@ def _code_scale() -> Column:
     return F.lit(1 << C.CODE_BITS).cast("decimal(38,0)")
 
 
-def _latest_key(ts: Column, color: Column) -> Column:
+def latest_key(ts: Column, color: Column) -> Column:
     """A decimal whose maximum is the latest time, ties to the smallest color."""
     micros = F.timestamp_diff("MICROSECOND", _epoch(), ts).cast("decimal(38,0)")
     return micros * _code_scale() + (F.lit(C.CODE_LIMIT - 1) - C.color_code(color))
 
 
-def _latest_color(key: Column) -> Column:
+def latest_color(key: Column) -> Column:
     low = (key % _code_scale()).cast("long")
     return C.code_to_color(F.lit(C.CODE_LIMIT - 1) - low)
 
@@ -154,10 +154,10 @@ def canvas_state_at(
     if as_of is not None:
         p = p.where(F.col("ts") <= F.lit(as_of).cast("timestamp_ntz"))
     state = p.groupBy("x", "y").agg(
-        F.max(_latest_key(F.col("ts"), F.col("color"))).alias("_key"),
+        F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key"),
         F.max("ts").alias("last_ts"),
     )
-    return state.select("x", "y", _latest_color(F.col("_key")).alias("color"), "last_ts")
+    return state.select("x", "y", latest_color(F.col("_key")).alias("color"), "last_ts")
 
 
 def canvas_state_pixels(
@@ -178,9 +178,9 @@ def hourly_cell_winners(
     """
     p = with_hour(placements.where(on_canvas(width=width, height=height)))
     best = p.groupBy("hour", "x", "y").agg(
-        F.max(_latest_key(F.col("ts"), F.col("color"))).alias("_key")
+        F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key")
     )
-    return best.select("hour", "x", "y", _latest_color(F.col("_key")).alias("color"))
+    return best.select("hour", "x", "y", latest_color(F.col("_key")).alias("color"))
 
 
 def hourly_canvas_changes(

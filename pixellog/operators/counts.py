@@ -186,6 +186,28 @@ def users_ranked(placements: DataFrame) -> DataFrame:
     return ranked.select(F.col("position").cast("long"), "user_id", COUNT)
 
 
+def user_favorite_color(placements: DataFrame) -> DataFrame:
+    """Each user's most placed color (ties to the smallest color text).
+
+    Columns ``user_id, color, color_count, modification_count``. Per-user
+    color counts are reduced to the winner by one hash aggregation over a
+    packed (count, color code) key.
+    """
+    from pixellog.functions import colors as C
+
+    pairs = count_by(placements, "user_id", "color")
+    best = pairs.groupBy("user_id").agg(
+        F.max(C.pack_count_and_color(F.col(COUNT), F.col("color"))).alias("_key"),
+        F.sum(COUNT).cast("long").alias(COUNT),
+    )
+    return best.select(
+        "user_id",
+        C.unpack_color(F.col("_key")).alias("color"),
+        C.unpack_count(F.col("_key")).alias("color_count"),
+        COUNT,
+    )
+
+
 def user_activity_span(placements: DataFrame) -> DataFrame:
     """Per user: first and last time, placements and distinct cells."""
     per_cell = placements.groupBy("user_id", "x", "y").agg(

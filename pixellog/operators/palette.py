@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixellog.operators.counts import (
-    COUNT,
-    color_counts,
-    count_by,
-    hourly_counts,
-    top_users,
-)
+from pixellog.operators.counts import COUNT, TOP_USERS, count_by, with_hour
+from pixellog.operators.ranking import top_k
 from pixellog.operators.sizing import broadcast_if_small
+from pixellog.session import cut_lineage
 
 # Padding of a chart axis: 10 % below the smallest and above the largest count.
 AXIS_PAD = 0.1
@@ -70,9 +66,26 @@ def count_range(counts: DataFrame, report: str) -> DataFrame:
 
 
 def report_count_ranges(placements: DataFrame) -> DataFrame:
-    """Count ranges of the color, hour and user reports, one row each."""
+    """Count ranges of the color, hour and user reports, one row each.
+
+    One pass over the placements: a grouping-sets aggregation counts per
+    color, per hour and per user at once (each row is expanded three times
+    and pre-aggregated in its task), and the three reports are cut from that
+    small result.
+    """
+    keyed = with_hour(placements).select("color", "hour", "user_id")
+    # grouping_id sets one bit per column left out, first column highest:
+    # 3 = by color, 5 = by hour, 6 = by user.
+    grouped = cut_lineage(
+        keyed.groupingSets([["color"], ["hour"], ["user_id"]], "color", "hour", "user_id")
+        .agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
+    )
+    colors = grouped.where(F.col("_set") == 3).select("color", COUNT)
+    hours = grouped.where(F.col("_set") == 5).select("hour", COUNT)
+    users = grouped.where(F.col("_set") == 6).select("user_id", COUNT)
+    top = top_k(users, TOP_USERS, [F.desc(COUNT), F.asc("user_id")])
     return (
-        count_range(color_counts(placements), "color")
-        .unionByName(count_range(hourly_counts(placements), "hour"))
-        .unionByName(count_range(top_users(placements), "user"))
+        count_range(colors, "color")
+        .unionByName(count_range(hours, "hour"))
+        .unionByName(count_range(top, "user"))
     )

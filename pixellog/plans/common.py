@@ -6,11 +6,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixellog.operators.lines import PLACEMENT_COLUMNS, drop_header_lines, parse_fields
+from pixellog.operators.lines import (
+    PLACEMENT_COLUMNS,
+    drop_header_lines,
+    parse_fields,
+    valid_placements,
+)
 from pixellog.session import work_dir
-from pixellog.sinks.reports import write_table
-from pixellog.sources.tables import placement_lines, table_path, PLACEMENT_LINES
 from pixellog.sinks.files import ensure_input_exists
+from pixellog.sinks.reports import write_table
+from pixellog.sources.tables import PLACEMENT_LINES, placement_lines, table_path
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -24,8 +29,6 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def valid_log_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid placements of the ``placement_lines`` table of ``data_dir``."""
-    from pixellog.operators.lines import valid_placements
-
     return valid_placements(placement_lines(spark, data_dir))
 
 

@@ -20,7 +20,7 @@ from pixellog.operators.registry import registered_names
 from pixellog.operators.sizing import broadcast_if_small
 from pixellog.plans.common import output_dir
 from pixellog.session import cut_lineage, scratch_path
-from pixellog.sinks.files import SUCCESS_MARKER, _hadoop_fs, ensure_input_exists, path_exists
+from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, ensure_input_exists, path_exists
 from pixellog.sinks.reports import write_table
 from pixellog.sources.tables import (
     LOADED_FILES,
@@ -132,7 +132,7 @@ def _versions(spark: SparkSession, store: str) -> list[str]:
     """Folder names of the finished versions of a totals store, oldest first."""
     if not path_exists(spark, store):
         return []
-    fs, hpath = _hadoop_fs(spark, store)
+    fs, hpath = hadoop_fs(spark, store)
     jvm = spark.sparkContext._jvm
     found = []
     for status in fs.listStatus(hpath):

@@ -140,19 +140,7 @@ def top_users_per_color(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_favorite_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most placed color, its count and the user's total."""
-    from pixellog.functions import colors as C
-
-    pairs = K.count_by(valid_log_placements(spark, data_dir), "user_id", "color")
-    best = pairs.groupBy("user_id").agg(
-        F.max(C.pack_count_and_color(F.col(COUNT), F.col("color"))).alias("_key"),
-        F.sum(COUNT).cast("long").alias(COUNT),
-    )
-    return best.select(
-        "user_id",
-        C.unpack_color(F.col("_key")).alias("color"),
-        C.unpack_count(F.col("_key")).alias("color_count"),
-        COUNT,
-    )
+    return K.user_favorite_color(valid_log_placements(spark, data_dir))
 
 
 def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,8 +272,7 @@ def off_palette_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest, largest count and padded axis range of each report."""
-    placements = cut_lineage(valid_log_placements(spark, data_dir))
-    return PAL.report_count_ranges(placements)
+    return PAL.report_count_ranges(valid_log_placements(spark, data_dir))
 
 
 # Approximate summaries -------------------------------------------------------

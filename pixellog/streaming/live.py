@@ -26,7 +26,7 @@ from pixellog.functions.parsing import hour_label
 from pixellog.functions.shading import heat_shade
 from pixellog.operators.counts import COUNT, on_canvas
 from pixellog.operators.lines import PLACEMENT_COLUMNS, parse_fields
-from pixellog.sinks.files import SUCCESS_MARKER, _hadoop_fs, path_exists
+from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, path_exists
 
 # Line breaks recognized inside a delivered file, as the batch reader does.
 LINE_BREAK = r"\r\n|\n|\r"
@@ -107,7 +107,7 @@ def _finished_attempts(spark: SparkSession, sink: str) -> list[str]:
     """Paths of the batch folders whose write finished."""
     if not path_exists(spark, sink):
         return []
-    fs, root = _hadoop_fs(spark, sink)
+    fs, root = hadoop_fs(spark, sink)
     jvm = spark.sparkContext._jvm
     done = []
     for batch in fs.listStatus(root):
@@ -224,14 +224,14 @@ def stream_canvas_state(spark: SparkSession, landing: str, out: str, files_per_b
     A late line changes a cell only if it is later than the cell's current
     placement, or equally late with a smaller color.
     """
-    from pixellog.operators.canvas import _latest_color, _latest_key
+    from pixellog.operators.canvas import latest_color, latest_key
 
     placements = landing_placements(spark, landing, files_per_batch).where(on_canvas())
     live_aggregate(
         placements,
         [F.col("x"), F.col("y")],
         [
-            F.max(_latest_key(F.col("ts"), F.col("color"))).alias("_key"),
+            F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key"),
             F.max("ts").alias("last_ts"),
         ],
         f"{out}/table",
@@ -240,7 +240,7 @@ def stream_canvas_state(spark: SparkSession, landing: str, out: str, files_per_b
     state = read_live_table(
         spark, f"{out}/table", ["x", "y"], "x INT, y INT, _key DECIMAL(38,0), last_ts TIMESTAMP_NTZ"
     )
-    return state.select("x", "y", _latest_color(F.col("_key")).alias("color"), "last_ts")
+    return state.select("x", "y", latest_color(F.col("_key")).alias("color"), "last_ts")
 
 
 def stream_hourly_counts_watermarked(
