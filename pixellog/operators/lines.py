@@ -101,26 +101,58 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     ).drop("_enough")
 
 
-def parse_placements(lines: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame, header: bool) -> DataFrame:
+    return drop_header_lines(lines) if header else spread(lines)
+
+
+def parse_placements(lines: DataFrame, header: bool = True) -> DataFrame:
     """Typed placements of every non-header line, valid or not.
 
-    Columns: ``file_name, line_no, ts, user_id, color, x, y, valid``.
+    Columns: ``file_name, line_no, ts, user_id, color, x, y, valid``. With
+    ``header=False`` the files are taken to have no header, and every line
+    is parsed.
     """
-    return parse_fields(drop_header_lines(lines)).select(*PLACEMENT_COLUMNS, "valid")
+    return parse_fields(_data_lines(lines, header)).select(*PLACEMENT_COLUMNS, "valid")
 
 
-def valid_placements(lines: DataFrame) -> DataFrame:
+def valid_placements(lines: DataFrame, header: bool = True) -> DataFrame:
     """The valid placements of a raw log; repeated lines stay repeated.
 
     Columns: ``file_name, line_no, ts, user_id, color, x, y``.
     """
     return (
-        parse_fields(drop_header_lines(lines))
+        parse_fields(_data_lines(lines, header))
         .where(F.col("valid"))
         .select(*PLACEMENT_COLUMNS)
     )
 
 
+# What to_placements does with a line that is not a valid placement.
+ON_INVALID = ("drop", "keep", "fail")
+
+
+def to_placements(lines: DataFrame, on_invalid: str = "drop", header: bool = True) -> DataFrame:
+    """Turn a raw log into placements, handling invalid lines as asked.
+
+    ``drop`` keeps valid placements only, ``keep`` keeps every line with
+    null fields where a rule fails (and ``valid`` false), and ``fail`` makes
+    the job raise as soon as a task meets an invalid line.
+    """
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
+    parsed = parse_fields(_data_lines(lines, header))
+    if on_invalid == "keep":
+        return parsed.select(*PLACEMENT_COLUMNS, "valid")
+    if on_invalid == "fail":
+        # The check sits in a filter so column pruning cannot remove it.
+        message = F.concat(
+            F.lit("invalid placement ("), F.col("reason"), F.lit(") at "),
+            F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"),
+        )
+        parsed = parsed.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+    return parsed.where(F.col("valid")).select(*PLACEMENT_COLUMNS)
+
+
 def quarantine_invalid_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line that is not a valid placement, with its reason.
 
@@ -143,24 +175,37 @@ def log_head_sample(lines: DataFrame, n: int = 10_000) -> DataFrame:
     return lines.orderBy("file_name", "line_no").limit(n)
 
 
+def line_digest(line):
+    """128-bit MD5 digest of a line's text, a compact key for exact-text grouping."""
+    return F.unhex(F.md5(line))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Valid placement lines delivered at least twice, as identical text.
 
-    Columns: ``line, copies, files``. Lines are grouped first (the partial
-    aggregation collapses copies before the shuffle), then each distinct
-    text is parsed once.
+    Columns: ``line, copies, files``. A first pass counts lines by a 16-byte
+    digest of their text, so the shuffle never carries the text itself; a
+    second pass fetches the text of the repeated digests only, checks that
+    each digest stands for one text, and parses those texts.
     """
-    grouped = (
-        drop_header_lines(lines)
-        .groupBy("line")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("file_name").alias("files"),
-        )
+    kept = drop_header_lines(lines).select("file_name", "line", line_digest(F.col("line")).alias("_digest"))
+    repeated = cut_lineage(
+        kept.groupBy("_digest")
+        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("file_name").alias("files"))
         .where(F.col("copies") >= 2)
     )
+    texts = (
+        kept.join(broadcast_if_small(repeated.select("_digest")), "_digest", "left_semi")
+        .groupBy("_digest")
+        .agg(F.min("line").alias("line"), F.max("line").alias("_other"))
+        .where(
+            F.when(F.col("line") == F.col("_other"), F.lit(True)).otherwise(
+                F.raise_error(F.lit("two different lines share one digest"))
+            )
+        )
+    )
     return (
-        parse_fields(grouped)
+        parse_fields(texts.join(repeated, "_digest"))
         .where(F.col("valid"))
         .select("line", "copies", "files")
     )
@@ -213,23 +258,36 @@ def file_ingest_audit(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
     ``repeated_lines`` counts valid lines whose exact text already occurred
     on a lower line of the same file; ``registered`` tells whether the exact
-    file name appears in the load registry. Lines are grouped by (file,
-    text) once, so each distinct text is checked against its file's head
-    and parsed only once.
+    file name appears in the load registry.
+
+    Lines are flagged as headers by a join with the heads table (broadcast
+    when measured small), parsed, and grouped by file and a 16-byte digest of
+    their text, so the shuffle carries digests rather than text. A second,
+    small aggregation rolls the groups up per file.
     """
-    texts = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("_n"))
-    heads = file_heads(lines).select(
-        F.col("file_name").alias("_head_file"), F.col("head").alias("_head")
-    )
-    flagged = texts.join(
-        heads,
-        (F.col("file_name") == F.col("_head_file")) & (F.col("line") == F.col("_head")),
-        "left",
-    ).withColumn("_is_head", F.col("_head_file").isNotNull())
-    parsed = parse_fields(flagged.drop("_head_file", "_head"))
+    heads = cut_lineage(
+        file_heads(lines).select(
+            F.col("file_name").alias("_head_file"), F.col("head").alias("_head")
+        )
+    )
+    heads = broadcast_if_small(heads, HEADS_BROADCAST_LIMIT)
+    cond = (F.col("file_name") == F.col("_head_file")) & (F.col("line") == F.col("_head"))
+    flagged = (
+        spread(lines)
+        .join(heads, cond, "left")
+        .select("file_name", "line", F.col("_head_file").isNotNull().alias("_is_head"))
+    )
+    parsed = parse_fields(flagged).select(
+        "file_name", "_is_head", "valid", line_digest(F.col("line")).alias("_digest")
+    )
+    texts = parsed.groupBy("file_name", "_digest").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_is_head").alias("_is_head"),
+        F.max("valid").alias("valid"),
+    )
     is_valid = ~F.col("_is_head") & F.col("valid")
     is_invalid = ~F.col("_is_head") & ~F.col("valid")
-    per_file = parsed.groupBy("file_name").agg(
+    per_file = texts.groupBy("file_name").agg(
         F.sum("_n").alias("total_lines"),
         F.sum(F.when(F.col("_is_head"), F.col("_n")).otherwise(0)).alias("header_lines"),
         F.sum(F.when(is_valid, F.col("_n")).otherwise(0)).alias("valid_lines"),

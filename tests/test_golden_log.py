@@ -206,3 +206,18 @@ def test_dense_timeline_across_clock_changes(spark):
     ]
     hours = [r["hour"] for r in K.hourly_counts(p).collect()]
     assert hours == ["2026-03-08 00", "2026-03-08 04", "2026-11-01 00", "2026-11-01 02"]
+
+
+def test_invalid_line_modes_and_headerless_logs(spark):
+    good = '2026-06-13 04:17:09 UTC,u,#111111,"1,2"'
+    rows = [("f.csv", 1, good), ("f.csv", 2, "broken"), ("f.csv", 3, good)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no LONG, line STRING")
+    # By default the first line is the header, so both copies of it go.
+    assert L.to_placements(lines).count() == 0
+    assert L.to_placements(lines, header=False).count() == 2
+    kept = L.to_placements(lines, on_invalid="keep", header=False)
+    assert sorted((r["line_no"], r["valid"]) for r in kept.collect()) == [(1, True), (2, False), (3, True)]
+    with pytest.raises(Exception, match="invalid placement"):
+        L.to_placements(lines, on_invalid="fail", header=False).select("x").collect()
+    with pytest.raises(ValueError):
+        L.to_placements(lines, on_invalid="ignore")
