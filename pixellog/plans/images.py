@@ -12,7 +12,7 @@ from pixellog.operators import canvas as V
 from pixellog.operators import raster as R
 from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
-from pixellog.sinks.reports import write_table
+from pixellog.sinks.reports import read_table, write_table
 
 # File names of the two images of the original analyses.
 HEATMAP_PNG = "modification-count-by-coordinate.png"
@@ -53,7 +53,7 @@ def _tiles_job(spark, data_dir, out_dir, name, build) -> DataFrame:
     pixels = build(valid_log_placements(spark, data_dir)).select("x", "y", "r", "g", "b")
     path = f"{out}/{name}"
     write_table(R.tile_pngs(pixels), path)
-    tiles = spark.read.parquet(path)
+    tiles = read_table(spark, path)
     R.export_tiles(tiles, f"{out}/{name}-png")
     return tiles
 
@@ -94,4 +94,4 @@ def timelapse_images(spark: SparkSession, data_dir: str, out_dir: str | None = N
     hours = [r["hour"] for r in V.with_hour(placements).select("hour").distinct().collect()]
     path = f"{out}/timelapse-tiles"
     write_table(R.timelapse_tiles(changes, hours), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)

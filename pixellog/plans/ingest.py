@@ -21,7 +21,7 @@ from pixellog.operators.sizing import broadcast_if_small
 from pixellog.plans.common import output_dir
 from pixellog.session import cut_lineage, scratch_path
 from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, ensure_input_exists, path_exists
-from pixellog.sinks.reports import write_table
+from pixellog.sinks.reports import read_table, write_table
 from pixellog.sources.tables import (
     LOADED_FILES,
     PLACEMENT_LINES,
@@ -49,6 +49,11 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return _read_or_empty(spark, path, REGISTRY_SCHEMA)
 
 
+def copy_registry(registry: DataFrame, path: str) -> None:
+    """Start a registry at a new ``path`` from an existing registry table."""
+    registry.select("file_name", "loaded_at", "line_count").write.mode("errorifexists").parquet(path)
+
+
 def register_files(files: DataFrame, registry_path: str) -> None:
     """Append ``(file_name, line_count)`` rows, stamped with the load time."""
     files.select(
@@ -119,7 +124,7 @@ def ingest_new_log_files(
     ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
     base = scratch_path(spark, "ingest") if out_dir is None else f"{output_dir(spark, out_dir)}/ingest"
     registry_path = f"{base}/registry"
-    write_table(loaded_files(spark, data_dir), registry_path)
+    copy_registry(loaded_files(spark, data_dir), registry_path)
     return load_lines(placement_lines(spark, data_dir), registry_path, f"{base}/loaded")
 
 
@@ -241,7 +246,7 @@ def incremental_count_upsert(
     ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
     base = scratch_path(spark, "upsert") if out_dir is None else f"{output_dir(spark, out_dir)}/upsert"
     registry_path = f"{base}/registry"
-    write_table(loaded_files(spark, data_dir), registry_path)
+    copy_registry(loaded_files(spark, data_dir), registry_path)
     return upsert_color_counts(placement_lines(spark, data_dir), registry_path, f"{base}/totals")
 
 
@@ -256,4 +261,4 @@ def loaded_files_latest(
     ensure_input_exists(spark, table_path(data_dir, LOADED_FILES))
     path = f"{output_dir(spark, out_dir)}/loaded-files-latest"
     write_table(latest_entries(loaded_files(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)

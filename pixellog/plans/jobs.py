@@ -19,7 +19,7 @@ from pixellog.operators import palette as PAL
 from pixellog.operators.counts import COUNT
 from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
-from pixellog.sinks.reports import write_lines_text, write_report_text
+from pixellog.sinks.reports import read_table, write_lines_text, write_report_text, write_table
 from pixellog.sources.tables import loaded_files, palette_colors, placement_lines
 
 # Output names of the three text reports.
@@ -63,10 +63,8 @@ def quarantine_invalid_lines(
     returned DataFrame reads it back.
     """
     path = f"{output_dir(spark, out_dir)}/quarantine"
-    from pixellog.sinks.reports import write_table
-
     write_table(L.quarantine_invalid_lines(placement_lines(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def log_head_sample(

@@ -29,22 +29,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_replaceable_folder(spark: SparkSession, path: str) -> None:
-    """Allow replacing ``path`` only if it is absent or a finished Spark output.
-
-    Writers call this before an overwrite, so a folder that Spark did not
-    write (say, someone's data) is never replaced by mistake.
-    """
-    fs, hpath = hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)
-    if fs.getFileStatus(hpath).isDirectory() and fs.exists(marker):
-        return
-    raise FileExistsError(f"refusing to replace {path}: not a finished Spark output")
-
-
 def ensure_input_exists(spark: SparkSession, path: str) -> None:
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
@@ -87,6 +71,26 @@ def write_bytes(path: str, data: bytes, expect_prefix: bytes | None = None) -> N
     fs.move(tmp, p)
 
 
+def file_exists(path: str) -> bool:
+    from pyarrow import fs as pafs
+
+    fs, p = _arrow_fs(path)
+    return fs.get_file_info(p).type == pafs.FileType.File
+
+
+def folder_is_empty(path: str) -> bool:
+    """True when ``path`` does not exist or is a folder without entries."""
+    from pyarrow import fs as pafs
+
+    fs, p = _arrow_fs(path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.NotFound:
+        return True
+    if info.type != pafs.FileType.Directory:
+        return False
+    return not fs.get_file_info(pafs.FileSelector(p, recursive=False))
+
+
 def read_bytes(path: str) -> bytes:
     fs, p = _arrow_fs(path)
     with fs.open_input_stream(p) as f:

@@ -1,16 +1,19 @@
 """Writers for the count reports, the quarantine and other tables.
 
-Reports are small (one row per color, per hour, or ten users), so each is
-written as a single ordered file: one shuffle into one partition, then a
-sort inside it, which keeps the order exact.
+Every writer produces a versioned output (see :mod:`pixellog.sinks.versions`):
+the new content is committed to a fresh folder and then made current, so a
+rerun replaces what readers see without deleting earlier files. Reports are
+small (one row per color, per hour, or ten users), so each is written as a
+single ordered file: one shuffle into one partition, then a sort inside it,
+which keeps the order exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixellog.sinks.files import ensure_replaceable_folder
+from pixellog.sinks.versions import current, new_version, publish
 
 COUNT = "modification_count"
 
@@ -20,53 +23,74 @@ HOUR_HEADERS = ("Hour", "ModificationCount")
 USER_HEADERS = ("User", "ModificationCount")
 
 
-def write_report_text(df: DataFrame, path: str, key: str, order: list[Column]) -> None:
-    """Replace ``path`` with one headerless text file of ``key,count`` lines."""
-    ensure_replaceable_folder(df.sparkSession, path)
+def write_report_text(df: DataFrame, path: str, key: str, order: list[Column]) -> str:
+    """Write one headerless text file of ``key,count`` lines as the current report.
+
+    Returns the folder of the new version.
+    """
+    version = new_version(path)
     (
         df.repartition(1)
         .sortWithinPartitions(*order)
         .select(F.concat_ws(",", F.col(key), F.col(COUNT).cast("string")).alias("value"))
-        .write.mode("overwrite")
-        .text(path)
+        .write.mode("errorifexists")
+        .text(version)
     )
+    publish(path, version)
+    return version
 
 
 def write_report_csv(
     df: DataFrame, path: str, key: str, headers: tuple[str, str], order: list[Column]
-) -> None:
-    """Replace ``path`` with one CSV file with a header row, rows in order.
+) -> str:
+    """Write one CSV file with a header row, rows in order, as the current report.
 
     Spark's CSV writer quotes a value that starts with ``#`` (the comment
     character), so such keys read back unchanged.
     """
-    ensure_replaceable_folder(df.sparkSession, path)
+    version = new_version(path)
     (
         df.repartition(1)
         .sortWithinPartitions(*order)
         .select(F.col(key).alias(headers[0]), F.col(COUNT).alias(headers[1]))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
-        .csv(path)
+        .csv(version)
     )
+    publish(path, version)
+    return version
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``path`` with ``df`` as a Parquet table."""
-    ensure_replaceable_folder(df.sparkSession, path)
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the current Parquet version of the table at ``path``."""
+    version = new_version(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    publish(path, version)
+    return version
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`write_table`."""
+    return spark.read.parquet(current(path))
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a text output, one row per line."""
+    return spark.read.text(current(path))
 
 
-def write_lines_text(df: DataFrame, path: str, order: list[Column]) -> None:
-    """Replace ``path`` with one text file holding the ``line`` column in order."""
-    ensure_replaceable_folder(df.sparkSession, path)
+def write_lines_text(df: DataFrame, path: str, order: list[Column]) -> str:
+    """Write the ``line`` column, in order, as one text file (current version)."""
+    version = new_version(path)
     (
         df.repartition(1)
         .sortWithinPartitions(*order)
         .select(F.col("line").alias("value"))
-        .write.mode("overwrite")
-        .text(path)
+        .write.mode("errorifexists")
+        .text(version)
     )
+    publish(path, version)
+    return version

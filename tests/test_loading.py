@@ -8,7 +8,7 @@ import pytest
 
 from pixellog.plans import ingest, reports
 from pixellog.plans.reference_sql import reference_sql
-from pixellog.sinks.reports import write_table
+from pixellog.sinks.reports import read_text
 from pixellog.sources.log_files import read_log_lines
 from pixellog.sources.tables import loaded_files, placement_lines
 from pixellog.streaming import live
@@ -88,7 +88,7 @@ def test_ingest_loads_each_file_once(spark, out_dir):
     # A run restarted after the data was written but before registration
     # registers the files without writing them again.
     fresh = f"{out_dir}/registry-before-stop"
-    write_table(loaded_files(spark, data_dir), fresh)
+    ingest.copy_registry(loaded_files(spark, data_dir), fresh)
     ingest.load_lines(lines, fresh, f"{base}/loaded")
     assert ingest.placements_table(spark, f"{base}/loaded").count() == total
     registered = {r["file_name"] for r in ingest.read_registry(spark, fresh).collect()}
@@ -114,7 +114,7 @@ def test_upsert_counts_each_file_once(spark, out_dir):
     assert_same(again, con, reference_sql("color_counts"))
     assert ingest._versions(spark, f"{base}/totals") == versions
     fresh = f"{out_dir}/registry-before-stop"
-    write_table(loaded_files(spark, data_dir), fresh)
+    ingest.copy_registry(loaded_files(spark, data_dir), fresh)
     restarted = ingest.upsert_color_counts(lines, fresh, f"{base}/totals")
     assert_same(restarted, con, reference_sql("color_counts"))
 
@@ -177,9 +177,9 @@ def test_published_reports_read_back(spark, out_dir):
     assert_same(published, con, reference_sql("published_reports"))
     color = reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}", "color")
     assert_same(color, con, reference_sql("color_counts"))
-    header = spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['hour']}").first()["value"]
+    header = read_text(spark, f"{out_dir}/{reports.CSV_FOLDERS['hour']}").first()["value"]
     assert header == "Hour,ModificationCount"
-    raw = [r["value"] for r in spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['color']}").collect()]
+    raw = [r["value"] for r in read_text(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}").collect()]
     assert raw[0] == "Color,ModificationCount" and len(raw) > 1
     # Publishing again replaces the files.
     reports.publish_csv_reports(spark, data_dir, out_dir)
@@ -201,14 +201,14 @@ def test_refresh_all_outputs_equals_separate_jobs(spark, out_dir):
     images.heatmap_image(spark, data_dir, apart)
     images.dominant_color_image(spark, data_dir, apart)
     for name in (jobs.COLOR_REPORT, jobs.HOUR_REPORT, jobs.USER_REPORT):
-        a = [r["value"] for r in spark.read.text(f"{together}/{name}").collect()]
-        b = [r["value"] for r in spark.read.text(f"{apart}/{name}").collect()]
+        a = [r["value"] for r in read_text(spark, f"{together}/{name}").collect()]
+        b = [r["value"] for r in read_text(spark, f"{apart}/{name}").collect()]
         assert a == b and len(a) == counts[name]
     for name in (images.HEATMAP_PNG, images.DOMINANT_PNG):
         a = png.decode_png(read_bytes(f"{together}/{name}"))
         b = png.decode_png(read_bytes(f"{apart}/{name}"))
         assert (a == b).all()
-    first_color = spark.read.text(f"{together}/{jobs.COLOR_REPORT}").first()["value"]
+    first_color = read_text(spark, f"{together}/{jobs.COLOR_REPORT}").first()["value"]
     assert first_color.split(",")[0].startswith("#")
     # A folder that Spark did not write is never replaced.
     os.makedirs(f"{out_dir}/foreign/{jobs.COLOR_REPORT}")
