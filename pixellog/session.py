@@ -90,7 +90,15 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, parent))
     data = buffer.getvalue()
-    path = f"{work_dir(spark)}/pixellog-{hashlib.sha1(data).hexdigest()[:16]}.zip"
-    write_bytes(path, data)
+    name = f"pixellog-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    try:
+        path = f"{work_dir(spark)}/{name}"
+        write_bytes(path, data)
+    except OSError:
+        # No Python client for the shared file system on this machine: Spark
+        # serves a file added from the driver to every executor itself.
+        path = os.path.join(tempfile.mkdtemp(prefix="pixellog-package-"), name)
+        with open(path, "wb") as out:
+            out.write(data)
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
