@@ -103,15 +103,18 @@ def _batch_writer(sink: str):
     return write
 
 
-def _finished_attempts(spark: SparkSession, sink: str) -> list[str]:
-    """Paths of the batch folders whose write finished."""
+def _finished_attempts(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
+    """Paths of the finished batch folders with a batch id above ``after``."""
     if not path_exists(spark, sink):
         return []
     fs, root = hadoop_fs(spark, sink)
     jvm = spark.sparkContext._jvm
     done = []
     for batch in fs.listStatus(root):
-        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch_id="):
+        name = batch.getPath().getName()
+        if not batch.isDirectory() or not name.startswith("batch_id="):
+            continue
+        if int(name.split("=", 1)[1]) <= after:
             continue
         for attempt in fs.listStatus(batch.getPath()):
             marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), SUCCESS_MARKER)
@@ -120,18 +123,66 @@ def _finished_attempts(spark: SparkSession, sink: str) -> list[str]:
     return done
 
 
+def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+    """Batch id covered by the newest finished snapshot, and its folder."""
+    root = f"{sink}/snapshots"
+    if not path_exists(spark, root):
+        return -1, None
+    fs, hroot = hadoop_fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    best = (-1, None)
+    for snap in fs.listStatus(hroot):
+        name = snap.getPath().getName()
+        if not snap.isDirectory() or not name.startswith("upto="):
+            continue
+        upto = int(name[len("upto="):].split(".")[0])
+        marker = jvm.org.apache.hadoop.fs.Path(snap.getPath(), SUCCESS_MARKER)
+        if upto > best[0] and fs.exists(marker):
+            best = (upto, snap.getPath().toString())
+    return best
+
+
 def read_live_table(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row of every key across the finished batch folders."""
-    paths = _finished_attempts(spark, sink)
-    if not paths:
+    """The newest row of every key: the latest snapshot plus later batches."""
+    upto, snapshot = _latest_snapshot(spark, sink)
+    paths = _finished_attempts(spark, sink, after=upto)
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.schema(f"{schema}, _batch BIGINT").parquet(snapshot))
+    if paths:
+        rows = spark.read.schema(schema).option("basePath", sink).parquet(*paths)
+        parts.append(
+            rows.withColumn("_batch", F.col("batch_id").cast("long")).drop("batch_id", "attempt")
+        )
+    if not parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", sink).parquet(*paths)
-    rows = rows.withColumn("_batch", F.col("batch_id").cast("long"))
-    values = [c for c in rows.columns if c not in keys and c not in ("_batch", "batch_id", "attempt")]
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    values = [c for c in rows.columns if c not in keys and c != "_batch"]
     newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
+        F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_row")
     )
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + ["_batch"]])
+
+
+def compact_live_table(spark: SparkSession, sink: str, keys: list[str], schema: str) -> str | None:
+    """Fold the finished batches of a live table into a new snapshot.
+
+    Readers then start from the snapshot and read only later batches, so
+    reading cost stays bounded however long the stream runs. Batch folders
+    are left in place. Returns the snapshot folder, or None when there is
+    nothing new to fold.
+    """
+    upto, _ = _latest_snapshot(spark, sink)
+    newer = _finished_attempts(spark, sink, after=upto)
+    if not newer:
+        return None
+    table = read_live_table(spark, sink, keys, schema)
+    last = max(int(p.split("batch_id=")[1].split("/")[0]) for p in newer)
+    folder = f"{sink}/snapshots/upto={last}.{uuid.uuid4().hex}"
+    table.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def run_to_end(query_builder, checkpoint: str) -> None:
@@ -171,7 +222,9 @@ def stream_color_counts(spark: SparkSession, landing: str, out: str, files_per_b
         f"{out}/table",
         f"{out}/checkpoint",
     )
-    return read_live_table(spark, f"{out}/table", ["color"], "color STRING, modification_count BIGINT")
+    return read_live_table(
+        spark, f"{out}/table", ["color"], "color STRING, modification_count BIGINT"
+    ).drop("_batch")
 
 
 def stream_user_counts(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
@@ -185,7 +238,7 @@ def stream_user_counts(spark: SparkSession, landing: str, out: str, files_per_ba
     )
     return read_live_table(
         spark, f"{out}/table", ["user_id"], "user_id STRING, modification_count BIGINT"
-    )
+    ).drop("_batch")
 
 
 def stream_hourly_counts(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
@@ -197,7 +250,9 @@ def stream_hourly_counts(spark: SparkSession, landing: str, out: str, files_per_
         f"{out}/table",
         f"{out}/checkpoint",
     )
-    return read_live_table(spark, f"{out}/table", ["hour"], "hour STRING, modification_count BIGINT")
+    return read_live_table(
+        spark, f"{out}/table", ["hour"], "hour STRING, modification_count BIGINT"
+    ).drop("_batch")
 
 
 def stream_cell_heat(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
@@ -211,7 +266,7 @@ def stream_cell_heat(spark: SparkSession, landing: str, out: str, files_per_batc
     )
     counts = read_live_table(
         spark, f"{out}/table", ["x", "y"], "x INT, y INT, modification_count BIGINT"
-    )
+    ).drop("_batch")
     top = counts.agg(F.max(COUNT).alias("_max"))
     return counts.crossJoin(F.broadcast(top)).select(
         "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("_max")).alias("shade")
@@ -239,7 +294,7 @@ def stream_canvas_state(spark: SparkSession, landing: str, out: str, files_per_b
     )
     state = read_live_table(
         spark, f"{out}/table", ["x", "y"], "x INT, y INT, _key DECIMAL(38,0), last_ts TIMESTAMP_NTZ"
-    )
+    ).drop("_batch")
     return state.select("x", "y", latest_color(F.col("_key")).alias("color"), "last_ts")
 
 

@@ -217,3 +217,25 @@ def test_refresh_all_outputs_equals_separate_jobs(spark, out_dir):
     with pytest.raises(FileExistsError):
         jobs.color_report(spark, data_dir, f"{out_dir}/foreign")
     assert os.path.exists(f"{out_dir}/foreign/{jobs.COLOR_REPORT}/keep.txt")
+
+
+def test_live_table_compaction(spark, out_dir):
+    data_dir = sf_dir("sf0.001")
+    con = duck(data_dir)
+    landing = f"{out_dir}/landing"
+    names = _land(spark, data_dir, landing, names=[])
+    _land(spark, data_dir, landing, names=names[:1])
+    out = f"{out_dir}/colors"
+    live.stream_color_counts(spark, landing, out, files_per_batch=1)
+    schema = "color STRING, modification_count BIGINT"
+    before = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch"))
+    assert live.compact_live_table(spark, f"{out}/table", ["color"], schema) is not None
+    assert live.compact_live_table(spark, f"{out}/table", ["color"], schema) is None
+    after = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch"))
+    assert after == before
+    _land(spark, data_dir, landing, names=names[1:])
+    final = live.stream_color_counts(spark, landing, out, files_per_batch=1)
+    assert_same(final, con, reference_sql("color_counts"))
+    live.compact_live_table(spark, f"{out}/table", ["color"], schema)
+    compacted = live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch")
+    assert_same(compacted, con, reference_sql("color_counts"))
