@@ -169,10 +169,26 @@ def log_head_sample(lines: DataFrame, n: int = 10_000) -> DataFrame:
     """The first ``n`` lines in log order (file name, then line number).
 
     Lines are returned unchanged, headers and broken lines included. The
-    limit is a top-``n`` per partition followed by one merge of at most
-    ``n`` rows per partition.
+    sample comes only from the first files by name: lines are counted per
+    file (one row per file), the first ``n`` file names are kept (every file
+    has a line, so no more are needed), and a running sum over those gives
+    each file its quota of leading lines. A broadcast of at most ``n``
+    quotas then selects the lines directly, so no large sort or top-``n``
+    over the whole log is needed.
     """
-    return lines.orderBy("file_name", "line_no").limit(n)
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+    first_files = per_file.orderBy("file_name").limit(n)
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    quotas = first_files.select(
+        "file_name",
+        F.least(
+            F.col("_lines"), F.lit(n) - F.coalesce(F.sum("_lines").over(before), F.lit(0))
+        ).alias("_quota"),
+    ).where(F.col("_quota") > 0)
+    # A line's number is its 1-based position in its file, so the first
+    # ``quota`` lines of a file are those numbered up to the quota.
+    picked = lines.join(F.broadcast(quotas), "file_name").where(F.col("line_no") <= F.col("_quota"))
+    return picked.select("file_name", "line_no", "line")
 
 
 def line_digest(line):

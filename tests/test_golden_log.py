@@ -221,3 +221,11 @@ def test_invalid_line_modes_and_headerless_logs(spark):
         L.to_placements(lines, on_invalid="fail", header=False).select("x").collect()
     with pytest.raises(ValueError):
         L.to_placements(lines, on_invalid="ignore")
+
+
+def test_log_head_sample_takes_leading_lines_in_file_order(spark):
+    rows = [(f"f{f}.csv", i, f"{f}-{i}") for f in (3, 1, 2) for i in range(1, 6)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no LONG, line STRING")
+    got = [(r["file_name"], r["line_no"]) for r in L.log_head_sample(lines, 7).orderBy("file_name", "line_no").collect()]
+    assert got == [("f1.csv", i) for i in range(1, 6)] + [("f2.csv", 1), ("f2.csv", 2)]
+    assert L.log_head_sample(lines, 100).count() == 15
