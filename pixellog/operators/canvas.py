@@ -169,32 +169,43 @@ def canvas_state_pixels(
 
 
 def hourly_cell_winners(
-    placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
+    placements: DataFrame,
+    width: int = CANVAS_WIDTH,
+    height: int = CANVAS_HEIGHT,
+    clip: bool = True,
 ) -> DataFrame:
-    """Per (hour, on-canvas cell): the color visible at the end of that hour.
+    """Per (hour, cell): the color visible at the end of that hour.
 
     A cell's visible color at the end of an hour in which it was painted is
-    that hour's latest placement; one row per cell and active hour.
+    that hour's latest placement; one row per cell and active hour. With
+    ``clip`` only on-canvas cells are kept.
     """
-    p = with_hour(placements.where(on_canvas(width=width, height=height)))
-    best = p.groupBy("hour", "x", "y").agg(
+    p = placements.where(on_canvas(width=width, height=height)) if clip else placements
+    best = with_hour(p).groupBy("hour", "x", "y").agg(
         F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key")
     )
     return best.select("hour", "x", "y", latest_color(F.col("_key")).alias("color"))
 
 
-def hourly_canvas_changes(
-    placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
-) -> DataFrame:
-    """Cells whose visible color at the end of an hour differs from before.
+def changes_from_winners(winners: DataFrame) -> DataFrame:
+    """Rows of hourly winners whose color differs from the cell's previous hour.
 
-    Columns ``hour, x, y, color``. Only hours in which a cell was painted can
-    change it, so the window runs over one cell's active hours.
+    The window runs over one cell's active hours, never over placements.
     """
-    winners = hourly_cell_winners(placements, width, height)
     w = Window.partitionBy("x", "y").orderBy("hour")
     return (
         winners.withColumn("_before", F.lag("color").over(w))
         .where(F.col("_before").isNull() | (F.col("_before") != F.col("color")))
         .select("hour", "x", "y", "color")
     )
+
+
+def hourly_canvas_changes(
+    placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
+) -> DataFrame:
+    """Cells whose visible color at the end of an hour differs from before.
+
+    Columns ``hour, x, y, color``. Only hours in which a cell was painted can
+    change it.
+    """
+    return changes_from_winners(hourly_cell_winners(placements, width, height))

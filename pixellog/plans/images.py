@@ -79,19 +79,24 @@ def timelapse_images(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The visible canvas at the end of every hour, as PNG tiles per hour.
 
     Columns ``hour, tile_x, tile_y, width, height, png``; the frames are
-    stored as the table ``timelapse-tiles`` under the output folder.
+    stored as the table ``timelapse-tiles`` under the output folder. The
+    per-hour cell winners (bounded by cells times hours) are computed once;
+    they give both the list of hours and the changes to replay.
     """
     from pyspark.sql import functions as F
 
     from pixellog.functions import colors as C
+    from pixellog.operators.counts import on_canvas
 
     out = output_dir(spark, out_dir)
-    placements = cut_lineage(valid_log_placements(spark, data_dir))
-    changes = V.hourly_canvas_changes(placements).select(
+    winners = cut_lineage(
+        V.hourly_cell_winners(valid_log_placements(spark, data_dir), clip=False)
+    )
+    changes = V.changes_from_winners(winners.where(on_canvas())).select(
         "hour", "x", "y", *C.with_rgb(F.col("color"))
     )
     # One label per clock hour with placements: bounded by the time span.
-    hours = [r["hour"] for r in V.with_hour(placements).select("hour").distinct().collect()]
+    hours = [r["hour"] for r in winners.select("hour").distinct().collect()]
     path = f"{out}/timelapse-tiles"
     write_table(R.timelapse_tiles(changes, hours), path)
     return read_table(spark, path)
