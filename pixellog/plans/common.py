@@ -36,13 +36,16 @@ class ParsedLog:
     """A raw log parsed once and kept for the valid rows and the quarantine.
 
     The parsed rows are persisted (memory, then disk); if an executor is
-    lost, Spark recomputes its blocks from the scan. The raw text is kept
+    lost, Spark recomputes its blocks from the scan. Only the placement
+    columns named in ``keep`` are kept (all by default), and the raw text
     only for invalid lines, which is all the quarantine needs.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, keep: tuple[str, ...] | None = None):
+        self.keep = list(keep) if keep else list(PLACEMENT_COLUMNS)
+        quarantine_keys = ["file_name", "line_no"]
         parsed = parse_fields(drop_header_lines(lines)).select(
-            *PLACEMENT_COLUMNS,
+            *dict.fromkeys(quarantine_keys + self.keep),
             "valid",
             "reason",
             F.when(~F.col("valid"), F.col("line")).alias("line"),
@@ -50,13 +53,13 @@ class ParsedLog:
         self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str) -> "ParsedLog":
+    def of(cls, spark: SparkSession, data_dir: str, keep: tuple[str, ...] | None = None) -> "ParsedLog":
         ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
-        return cls(placement_lines(spark, data_dir))
+        return cls(placement_lines(spark, data_dir), keep)
 
     @property
     def placements(self) -> DataFrame:
-        return self.parsed.where(F.col("valid")).select(*PLACEMENT_COLUMNS)
+        return self.parsed.where(F.col("valid")).select(*self.keep)
 
     @property
     def quarantine(self) -> DataFrame:

@@ -20,9 +20,9 @@ DOMINANT_PNG = "most-placed-color-by-coordinate.png"
 CANVAS_PNG = "canvas-state.png"
 
 
-def _image_job(spark, data_dir, out_dir, name, build) -> DataFrame:
+def _image_job(spark, data_dir, out_dir, name, build, keep) -> DataFrame:
     out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir) as log:
+    with ParsedLog.of(spark, data_dir, keep) as log:
         log.write_quarantine(f"{out}/quarantine")
         pixels = cut_lineage(build(log.placements))
     R.write_png(pixels.select("x", "y", "r", "g", "b"), f"{out}/{name}")
@@ -31,21 +31,25 @@ def _image_job(spark, data_dir, out_dir, name, build) -> DataFrame:
 
 def heatmap_image(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log-scaled heatmap pixels ``x, y, r, g, b``; writes the PNG."""
-    return _image_job(spark, data_dir, out_dir, HEATMAP_PNG, V.heatmap_pixels)
+    return _image_job(spark, data_dir, out_dir, HEATMAP_PNG, V.heatmap_pixels, ("x", "y"))
 
 
 def dominant_color_image(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cells in their most placed color ``x, y, color, r, g, b``; writes the PNG."""
-    return _image_job(spark, data_dir, out_dir, DOMINANT_PNG, V.dominant_color_pixels)
+    return _image_job(
+        spark, data_dir, out_dir, DOMINANT_PNG, V.dominant_color_pixels, ("x", "y", "color")
+    )
 
 
 def canvas_state_image(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cells in their latest color ``x, y, color, r, g, b``; writes the PNG."""
-    return _image_job(spark, data_dir, out_dir, CANVAS_PNG, V.canvas_state_pixels)
+    return _image_job(
+        spark, data_dir, out_dir, CANVAS_PNG, V.canvas_state_pixels, ("ts", "x", "y", "color")
+    )
 
 
 def _tiles_job(spark, data_dir, out_dir, name, build) -> DataFrame:

@@ -96,9 +96,9 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 
-def _report(spark, data_dir, out_dir, name, build, key, order):
+def _report(spark, data_dir, out_dir, name, build, key, order, keep):
     out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir) as log:
+    with ParsedLog.of(spark, data_dir, keep) as log:
         log.write_quarantine(f"{out}/quarantine")
         result = cut_lineage(build(log.placements))
     write_report_text(result, f"{out}/{name}", key, order)
@@ -107,19 +107,25 @@ def _report(spark, data_dir, out_dir, name, build, key, order):
 
 def color_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Placements per color, most used first; writes the headerless report."""
-    result = _report(spark, data_dir, out_dir, COLOR_REPORT, K.color_counts, "color", color_order())
+    result = _report(
+        spark, data_dir, out_dir, COLOR_REPORT, K.color_counts, "color", color_order(), ("color",)
+    )
     return result.orderBy(*color_order())
 
 
 def hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Placements per calendar hour in time order; writes the report."""
-    result = _report(spark, data_dir, out_dir, HOUR_REPORT, K.hourly_counts, "hour", hour_order())
+    result = _report(
+        spark, data_dir, out_dir, HOUR_REPORT, K.hourly_counts, "hour", hour_order(), ("ts",)
+    )
     return result.orderBy(*hour_order())
 
 
 def top_users_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten most active users with positions; writes the user report."""
-    result = _report(spark, data_dir, out_dir, USER_REPORT, K.top_users, "user_id", user_order())
+    result = _report(
+        spark, data_dir, out_dir, USER_REPORT, K.top_users, "user_id", user_order(), ("user_id",)
+    )
     return result.orderBy(*user_order())
 
 

@@ -47,7 +47,7 @@ def publish_csv_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_dir(spark, out_dir)
     headers = {"color": COLOR_HEADERS, "hour": HOUR_HEADERS, "user": USER_HEADERS}
-    with ParsedLog.of(spark, data_dir) as log:
+    with ParsedLog.of(spark, data_dir, ("color", "ts", "user_id")) as log:
         tables = {name: cut_lineage(df) for name, df in _published(log.placements).items()}
     for name, table in tables.items():
         write_report_csv(table, f"{out}/{CSV_FOLDERS[name]}", "key", headers[name], [F.asc("position")])
