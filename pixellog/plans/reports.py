@@ -10,7 +10,7 @@ from pixellog.functions.shading import heat_shade
 from pixellog.operators import counts as K
 from pixellog.operators import raster as R
 from pixellog.operators.counts import COUNT
-from pixellog.operators.ranking import with_position
+from pixellog.operators.ranking import top_k, with_position
 from pixellog.plans.common import ParsedLog, output_dir
 from pixellog.plans.images import DOMINANT_PNG, HEATMAP_PNG
 from pixellog.plans.jobs import COLOR_REPORT, HOUR_REPORT, USER_REPORT
@@ -77,23 +77,36 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, out_dir: str | None
     """From one log, refresh the three text reports and the two images.
 
     The input is checked before any output is touched. The log is parsed
-    once; the per-cell color histogram is computed once and rolled up into
-    the color counts, the cell counts and the dominant colors. Each output
-    replaces its earlier version on its own, and a failed write raises.
-    Returns ``output, rows``: lines of each report and painted cells of each
-    image.
+    once, and one grouping-sets aggregation counts placements per (cell,
+    color), per hour and per user in a single pass (pre-aggregated in every
+    task). That small table is checkpointed; the color counts, cell counts,
+    heat shades, dominant colors and top users are all rolled up from it.
+    Each output replaces its earlier version on its own, and a failed write
+    raises. Returns ``output, rows``: lines of each report and painted cells
+    of each image.
     """
     out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir) as log:
+    with ParsedLog.of(spark, data_dir, ("ts", "user_id", "color", "x", "y")) as log:
         log.write_quarantine(f"{out}/quarantine")
-        placements = log.placements
-        hist = cut_lineage(K.cell_color_histogram(placements))
-        colors = cut_lineage(hist.groupBy("color").agg(F.sum(COUNT).cast("long").alias(COUNT)))
-        hours = cut_lineage(K.count_by(K.with_hour(placements), "hour"))
-        users = cut_lineage(K.top_users(placements))
+        keyed = K.with_hour(log.placements).select("x", "y", "color", "hour", "user_id")
+        # grouping_id sets one bit per column left out (x highest):
+        # 3 = by cell and color, 29 = by hour, 30 = by user.
+        grouped = cut_lineage(
+            keyed.groupingSets(
+                [["x", "y", "color"], ["hour"], ["user_id"]], "x", "y", "color", "hour", "user_id"
+            ).agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
+        )
+    hist = grouped.where(F.col("_set") == 3).select("x", "y", "color", COUNT)
+    hours = grouped.where(F.col("_set") == 29).select("hour", COUNT)
+    users = top_k(
+        grouped.where(F.col("_set") == 30).select("user_id", COUNT),
+        K.TOP_USERS,
+        [F.desc(COUNT), F.asc("user_id")],
+    ).select(F.col("position").cast("int"), "user_id", COUNT)
+    colors = hist.groupBy("color").agg(F.sum(COUNT).cast("long").alias(COUNT))
     cells = hist.groupBy("x", "y").agg(F.sum(COUNT).cast("long").alias(COUNT))
     top = cells.agg(F.max(COUNT).alias("_max"))
-    heat = cut_lineage(
+    heat = (
         cells.crossJoin(F.broadcast(top))
         .where(K.on_canvas())
         .select("x", "y", heat_shade(F.col(COUNT), F.col("_max")).alias("_s"))
@@ -102,17 +115,16 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, out_dir: str | None
     best = hist.where(K.on_canvas()).groupBy("x", "y").agg(
         F.max(C.pack_count_and_color(F.col(COUNT), F.col("color"))).alias("_key")
     )
-    dominant = cut_lineage(
-        best.select("x", "y", C.unpack_color(F.col("_key")).alias("color")).select(
-            "x", "y", *C.with_rgb(F.col("color"))
-        )
+    dominant = best.select("x", "y", C.unpack_color(F.col("_key")).alias("color")).select(
+        "x", "y", *C.with_rgb(F.col("color"))
     )
     write_report_text(colors, f"{out}/{COLOR_REPORT}", "color", [F.desc(COUNT), F.asc("color")])
     write_report_text(hours, f"{out}/{HOUR_REPORT}", "hour", [F.asc("hour")])
     write_report_text(users, f"{out}/{USER_REPORT}", "user_id", [F.asc("position")])
     R.write_png(heat, f"{out}/{HEATMAP_PNG}")
     R.write_png(dominant, f"{out}/{DOMINANT_PNG}")
-    counts = [colors.count(), hours.count(), users.count(), heat.count(), dominant.count()]
+    painted = cells.where(K.on_canvas()).count()
+    counts = [colors.count(), hours.count(), users.count(), painted, painted]
     return spark.createDataFrame(
         list(zip(OUTPUT_NAMES, counts)), "output STRING, rows BIGINT"
     )
