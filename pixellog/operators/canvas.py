@@ -19,8 +19,10 @@ from pixellog.operators.counts import (
     COUNT,
     cell_color_histogram,
     cell_counts,
+    clip_to_canvas,
     count_by,
     on_canvas,
+    with_global_max,
     with_hour,
 )
 
@@ -87,7 +89,7 @@ def dominant_color_pixels(
     placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
 ) -> DataFrame:
     """On-canvas cells in their dominant color: ``x, y, color, r, g, b``."""
-    cells = dominant_color_cells(placements.where(on_canvas(width=width, height=height)))
+    cells = dominant_color_cells(clip_to_canvas(placements, width, height))
     return cells.select("x", "y", "color", *C.with_rgb(F.col("color")))
 
 
@@ -100,10 +102,8 @@ def heat_shades(placements: DataFrame) -> DataFrame:
     Columns ``x, y, modification_count, shade``. The maximum is one row,
     joined to every cell by a broadcast of that single row.
     """
-    counts = cell_counts(placements)
-    top = counts.agg(F.max(COUNT).alias("_max"))
-    return counts.crossJoin(F.broadcast(top)).select(
-        "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("_max")).alias("shade")
+    return with_global_max(cell_counts(placements)).select(
+        "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("max_count")).alias("shade")
     )
 
 
@@ -115,7 +115,7 @@ def heatmap_pixels(
     The maximum is taken over all cells, off-canvas ones included; only
     on-canvas cells are painted.
     """
-    shades = heat_shades(placements).where(on_canvas(width=width, height=height))
+    shades = clip_to_canvas(heat_shades(placements), width, height)
     return shades.select(
         "x",
         "y",

@@ -39,6 +39,24 @@ def on_canvas(x: str = "x", y: str = "y", width: int = CANVAS_WIDTH, height: int
     return F.col(x).between(0, width - 1) & F.col(y).between(0, height - 1)
 
 
+def clip_to_canvas(cells: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT) -> DataFrame:
+    """Keep the rows whose cell lies on the canvas; images leave the others out."""
+    return cells.where(on_canvas(width=width, height=height))
+
+
+def max_count(counts: DataFrame) -> DataFrame:
+    """One row ``max_count``: the largest ``modification_count`` (null when empty)."""
+    return counts.agg(F.max(COUNT).alias("max_count"))
+
+
+def with_global_max(counts: DataFrame) -> DataFrame:
+    """Attach the largest count of the whole table to every row as ``max_count``.
+
+    The maximum is a single row, so broadcasting it is bounded by design.
+    """
+    return counts.crossJoin(F.broadcast(max_count(counts)))
+
+
 # Colors ----------------------------------------------------------------------
 
 
@@ -268,7 +286,7 @@ def busiest_cell(placements: DataFrame) -> DataFrame:
     With no placement at all: ``max_count`` null and ``cells_at_max`` 0.
     """
     counts = cell_counts(placements)
-    top = counts.agg(F.max(COUNT).alias("max_count"))
+    top = max_count(counts)
     at_max = counts.join(F.broadcast(top), F.col(COUNT) == F.col("max_count")).agg(
         F.count(F.lit(1)).alias("cells_at_max")
     )
