@@ -27,12 +27,14 @@ def spread(lines: DataFrame) -> DataFrame:
     """Spread raw lines over all cores when the scan yields too few partitions.
 
     Parsing is CPU-bound. A large log is read in many splits and is left as
-    it is; a log stored in a few large row groups is redistributed
-    round-robin so every core parses a share.
+    it is; a log stored in a few large row groups is hash-partitioned on
+    (file, line number), which is unique per line, so every core parses an
+    even share. Hashing needs no sort to stay deterministic on recompute,
+    unlike a round-robin split.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+        return lines.repartition(cores, "file_name", "line_no")
     return lines
 
 
