@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pixellog.functions import png
 from pixellog.operators import canvas as V
 from pixellog.operators import counts as K
+from pixellog.operators import lines as L
 from pixellog.operators import raster as R
 from pixellog.plans import jobs
 from pixellog.plans.common import valid_log_placements
@@ -78,6 +79,12 @@ def test_user_report_is_a_top_k_not_a_global_sort(spark, placements):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_scan_reads_only_the_needed_columns(spark):
-    plan = _plan(jobs.cell_counts(spark, sf_dir("sf0.001")))
-    assert "ReadSchema: struct<file_name:string,line:string>" in plan
+def test_scan_reads_only_the_needed_columns(spark, out_dir):
+    # The table gets an extra column that no analysis needs.
+    path = f"{out_dir}/wide"
+    spark.read.parquet(f"{sf_dir('sf0.001')}/placement_lines.parquet").withColumn(
+        "unused_payload", F.lit("x")
+    ).write.parquet(path)
+    plan = _plan(K.cell_counts(L.valid_placements(spark.read.parquet(path))))
+    scans = [part for part in plan.split("ReadSchema: ")[1:]]
+    assert scans and all("unused_payload" not in scan.split("\n")[0] for scan in scans)
