@@ -14,7 +14,7 @@ from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
 from pixellog.sinks.reports import read_table, write_table
 
-# File names of the two images of the original analyses.
+# File names of the heatmap, dominant-color and final-canvas images.
 HEATMAP_PNG = "modification-count-by-coordinate.png"
 DOMINANT_PNG = "most-placed-color-by-coordinate.png"
 CANVAS_PNG = "canvas-state.png"
