@@ -53,3 +53,22 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, sql):
     data_dir = sf_dir(folder)
     assert_same(job(spark, data_dir), duck(data_dir), reference_sql(sql))
+
+
+def test_header_removal_without_broadcasts(spark, monkeypatch):
+    # Force the shuffle-join path used when the heads table is too large.
+    from pixellog.operators import lines as L
+
+    monkeypatch.setattr(L, "HEADS_BROADCAST_LIMIT", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        data_dir = sf_dir("odd")
+        con = duck(data_dir)
+        plan = L.drop_header_lines(jobs.placement_lines(spark, data_dir))
+        assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+        assert_same(plan, con, reference_sql("non_header_lines"))
+        assert_same(jobs.file_ingest_audit(spark, data_dir), con, reference_sql("file_ingest_audit"))
+        assert_same(jobs.duplicate_lines(spark, data_dir), con, reference_sql("duplicate_lines"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
