@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from pixellog.functions.parsing import hour_label
 from pixellog.functions.shading import heat_shade
-from pixellog.operators.counts import COUNT, on_canvas
+from pixellog.operators.canvas import latest_color, latest_key
+from pixellog.operators.counts import COUNT, on_canvas, with_global_max
 from pixellog.operators.lines import PLACEMENT_COLUMNS, parse_fields
 from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, path_exists
 
@@ -267,9 +268,8 @@ def stream_cell_heat(spark: SparkSession, landing: str, out: str, files_per_batc
     counts = read_live_table(
         spark, f"{out}/table", ["x", "y"], "x INT, y INT, modification_count BIGINT"
     ).drop("_batch")
-    top = counts.agg(F.max(COUNT).alias("_max"))
-    return counts.crossJoin(F.broadcast(top)).select(
-        "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("_max")).alias("shade")
+    return with_global_max(counts).select(
+        "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("max_count")).alias("shade")
     )
 
 
@@ -279,8 +279,6 @@ def stream_canvas_state(spark: SparkSession, landing: str, out: str, files_per_b
     A late line changes a cell only if it is later than the cell's current
     placement, or equally late with a smaller color.
     """
-    from pixellog.operators.canvas import latest_color, latest_key
-
     placements = landing_placements(spark, landing, files_per_batch).where(on_canvas())
     live_aggregate(
         placements,
