@@ -13,8 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixellog.operators.counts import COUNT
-from pixellog.operators.lines import PLACEMENT_COLUMNS, drop_header_lines, parse_fields
+from pixellog.operators.counts import COUNT, count_by
+from pixellog.operators.lines import (
+    PLACEMENT_COLUMNS,
+    drop_header_lines,
+    parse_fields,
+    valid_placements,
+)
 from pixellog.operators.registry import loaded_files_latest as latest_entries
 from pixellog.operators.registry import registered_names
 from pixellog.operators.sizing import broadcast_if_small
@@ -194,9 +199,6 @@ def upsert_color_counts(lines: DataFrame, registry_path: str, store: str) -> Dat
     neither registered nor merged, writing a new store version that lists
     the merged files, and then registers them. Returns the totals.
     """
-    from pixellog.operators.counts import count_by
-    from pixellog.operators.lines import valid_placements
-
     spark = lines.sparkSession
     registry = read_registry(spark, registry_path)
     delivered = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))

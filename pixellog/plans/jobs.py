@@ -16,6 +16,7 @@ from pixellog.operators import canvas as V
 from pixellog.operators import counts as K
 from pixellog.operators import lines as L
 from pixellog.operators import palette as PAL
+from pixellog.operators import regions as R
 from pixellog.operators.counts import COUNT
 from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
@@ -309,9 +310,7 @@ def approx_user_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dominant_color_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected regions of neighbouring cells with the same dominant color."""
-    from pixellog.operators.regions import dominant_color_regions as regions
-
-    return regions(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
+    return R.dominant_color_regions(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
 
 
 def hourly_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
