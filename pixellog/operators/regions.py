@@ -23,12 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixellog.operators.components import connected_labels
 from pixellog.operators.counts import CANVAS_HEIGHT, CANVAS_WIDTH, TILE_SIZE, on_canvas
 from pixellog.session import cut_lineage, ship_package
 
 LOCAL_SCHEMA = "x INT, y INT, color STRING, local_root LONG"
-# Upper bound on merge rounds; pointer jumping halves path lengths each round.
-MAX_ROUNDS = 64
 
 
 def label_components(xs: np.ndarray, ys: np.ndarray, codes: np.ndarray, width: int) -> np.ndarray:
@@ -107,42 +106,7 @@ def _border_links(local: DataFrame, tile: int) -> DataFrame:
             F.col("local_root").alias("b"),
         )
         links.append(left.join(right, ["_nx", "_ny", "color"]).select("a", "b"))
-    pairs = links[0].unionByName(links[1]).where(F.col("a") != F.col("b")).distinct()
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
-def _merge_labels(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node of every node of an undirected edge list.
-
-    Returns ``node, label``. Each round takes the minimum over neighbours'
-    labels and then jumps each label to its own label; rounds stop when no
-    label changes.
-    """
-    labels = cut_lineage(
-        edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    )
-    for _ in range(MAX_ROUNDS):
-        incoming = (
-            edges.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("_in"))
-        )
-        hooked = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", F.coalesce("_in", "label")).alias("label")
-        )
-        jumped = hooked.join(
-            hooked.select(F.col("node").alias("label"), F.col("label").alias("_jump")),
-            "label",
-            "left",
-        ).select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError("region labels did not converge")
+    return links[0].unionByName(links[1])
 
 
 def dominant_color_regions(
@@ -157,7 +121,7 @@ def dominant_color_regions(
     """
     cells = dominant.where(on_canvas(width=width, height=height)).select("x", "y", "color")
     local = cut_lineage(_local_labels(cells, tile, width))
-    merged = _merge_labels(cut_lineage(_border_links(local, tile)))
+    merged = connected_labels(_border_links(local, tile))
     labelled = local.join(
         merged.withColumnRenamed("node", "local_root"), "local_root", "left"
     ).withColumn("region_id", F.coalesce("label", "local_root"))
