@@ -16,9 +16,9 @@ def connected_labels(links: DataFrame) -> DataFrame:
     neighbours' labels and then jumps each label to its own label, which
     shortens long chains quickly. Steps go on until no label changes.
     """
-    pairs = links.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = cut_lineage(
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links.where(F.col("a") != F.col("b")).select(F.inline(both_ways)).distinct()
     )
     labels = cut_lineage(
         edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label"))
