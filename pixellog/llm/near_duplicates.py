@@ -36,6 +36,7 @@ BLOCK_TEXTS = 1000
 BLOCK_BYTES = 8_000_000
 # Distinct triples of random numbers that the samples draw from.
 VARIATES = 1 << 16
+WEIGHT_STEPS = 256
 
 
 def frequency_cells(hashes: np.ndarray) -> np.ndarray:
@@ -70,31 +71,48 @@ def shingle_weights(documents: DataFrame, words: int) -> np.ndarray:
 
 
 class WeightedSampler:
-    """Draws consistent weighted samples for the texts of a chunk."""
+    """Draws consistent weighted samples for the texts of a chunk.
+
+    Weights are rounded to steps of about 6 %, which is enough to find
+    candidates; then each weight step has one table of clocks.
+    """
 
     def __init__(self, samples: int, seed: int):
         rng = np.random.default_rng(seed)
-        self.rate = rng.gamma(2, 1, VARIATES).astype(np.float32)
-        self.level = np.log(rng.gamma(2, 1, VARIATES)).astype(np.float32)
-        self.shift = rng.random(VARIATES).astype(np.float32)
-        self.factors = rng.integers(0, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.rate = rng.gamma(2, 1, VARIATES)
+        self.level = np.log(rng.gamma(2, 1, VARIATES))
+        self.shift = rng.random(VARIATES)
+        self.factors = rng.integers(0, 1 << 31, samples, dtype=np.int64) * 2 + 1
+        self.clocks = np.empty((WEIGHT_STEPS, VARIATES), np.float32)
+        self.filled = np.zeros(WEIGHT_STEPS, bool)
 
     def signatures(self, hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One row of samples for each text; its shingles begin at ``starts``."""
-        log_weight = np.log(weights).astype(np.float32)
-        out = np.empty((len(starts), len(self.factors)), np.uint64)
+        """One row of samples for each text; its shingles begin at ``starts``.
+
+        A sample is the text's smallest clock. Its value depends on the shingle
+        and its weight step alone, so it also names the sampled shingle.
+        """
+        steps = np.clip(np.rint(np.log(weights) * 16), 0, WEIGHT_STEPS - 1).astype(np.int64)
+        for step in np.unique(steps[~self.filled[steps]]):
+            ticks = np.floor(step / 16 / self.rate + self.shift)
+            self.clocks[step] = self.level - self.rate * (ticks - self.shift + 1)
+            self.filled[step] = True
+        clocks = self.clocks.ravel()
+        table = steps * VARIATES
+        short = (hashes >> np.uint64(33)).astype(np.int64)
+        out = np.empty((len(self.factors), len(starts)), np.float32)
+        drawn, at = np.empty_like(short), np.empty_like(short)
         for sample, factor in enumerate(self.factors):
-            drawn = hashes * factor
-            at = drawn >> np.uint64(48)
-            rate, shift = self.rate[at], self.shift[at]
-            step = np.floor(log_weight / rate + shift)
-            # Logarithm of the exponential clock whose first ring is the sample.
-            clock = self.level[at] - rate * (step - shift + 1)
-            # Positive floats keep their order as integers; the rest names the sample.
-            order = (clock + np.float32(256)).view(np.uint32).astype(np.uint64) << np.uint64(32)
-            name = (drawn + step.astype(np.int64).view(np.uint64) * self.factors[0]) >> np.uint64(16)
-            out[:, sample] = np.minimum.reduceat(order | (name & np.uint64(0xFFFFFFFF)), starts)
-        return out & np.uint64(0xFFFFFFFF)
+            np.multiply(short, factor, out=drawn)
+            np.right_shift(drawn, 16, out=at)
+            at &= VARIATES - 1
+            at += table
+            clock = clocks.take(at)
+            # Keeps shingles apart that draw the same random numbers.
+            drawn &= 0xFFFF
+            clock += drawn * np.float32(2**-18)
+            np.minimum.reduceat(clock, starts, out=out[sample])
+        return np.ascontiguousarray(out.T).view(np.uint32).astype(np.uint64)
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:

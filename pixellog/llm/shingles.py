@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Texts are hashed in groups of about so many bytes, which bounds the arrays.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Inverse of the (odd) base modulo 2^64.
@@ -82,7 +82,7 @@ class WordHasher:
         return out, text
 
     def shingles(self, texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct shingles of ``size`` words: text, hash and count, sorted by text and hash.
+        """Distinct shingles of ``size`` words: text, hash and count, in order of the texts.
 
         A text with fewer words has one shingle of all its words; a text
         without words has none.
@@ -97,10 +97,10 @@ class WordHasher:
             total = total * _BASE + np.where(same, words[step : step + count], np.uint64(step + 1))
         # Full shingles, and the first word's where the text is shorter than one.
         keep = same | (text != np.append([-1], text[:-1]))
-        hashes, text = mix(total[keep]), text[keep]
-        order = np.lexsort((hashes, text))
-        hashes, text = hashes[order], text[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-        distinct = np.flatnonzero(new)
-        return text[distinct], hashes[distinct], np.diff(np.append(distinct, len(hashes)))
+        # One number holds the text's place and 44 bits of the shingle, which sorts fast.
+        keys = text[keep].astype(np.uint64) << np.uint64(44) | mix(total[keep]) >> np.uint64(20)
+        keys.sort()
+        distinct = np.flatnonzero(np.append([True], keys[1:] != keys[:-1])[: len(keys)])
+        counts = np.diff(np.append(distinct, len(keys)))
+        keys = keys[distinct]
+        return (keys >> np.uint64(44)).astype(np.int64), mix(keys & np.uint64((1 << 44) - 1)), counts
