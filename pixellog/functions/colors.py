@@ -57,16 +57,19 @@ def code_to_color(code: Column) -> Column:
     return F.concat(*parts)
 
 
+def code_scale() -> Column:
+    """What a packed ranking key multiplies its first part by."""
+    return F.lit(1 << CODE_BITS).cast("decimal(38,0)")
+
+
 def pack_count_and_color(count: Column, color: Column) -> Column:
-    """A long whose maximum is the largest count, ties to the smallest color."""
-    return (count.cast("long") * (1 << CODE_BITS)) + (
-        F.lit(CODE_LIMIT - 1) - color_code(color)
-    )
+    """A decimal whose maximum is the largest count, ties to the smallest color."""
+    return count.cast("decimal(38,0)") * code_scale() + (F.lit(CODE_LIMIT - 1) - color_code(color))
 
 
 def unpack_count(key: Column) -> Column:
-    return F.shiftright(key, CODE_BITS)
+    return ((key - F.pmod(key, code_scale())) / code_scale()).cast("long")
 
 
 def unpack_color(key: Column) -> Column:
-    return code_to_color(F.lit(CODE_LIMIT - 1) - (key % (1 << CODE_BITS)))
+    return code_to_color(F.lit(CODE_LIMIT - 1) - F.pmod(key, code_scale()).cast("long"))

@@ -31,19 +31,14 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _code_scale() -> Column:
-    return F.lit(1 << C.CODE_BITS).cast("decimal(38,0)")
-
-
 def latest_key(ts: Column, color: Column) -> Column:
     """A decimal whose maximum is the latest time, ties to the smallest color."""
     micros = F.timestamp_diff("MICROSECOND", _epoch(), ts).cast("decimal(38,0)")
-    return micros * _code_scale() + (F.lit(C.CODE_LIMIT - 1) - C.color_code(color))
+    return micros * C.code_scale() + (F.lit(C.CODE_LIMIT - 1) - C.color_code(color))
 
 
 def latest_color(key: Column) -> Column:
-    low = (key % _code_scale()).cast("long")
-    return C.code_to_color(F.lit(C.CODE_LIMIT - 1) - low)
+    return C.unpack_color(key)
 
 
 # Dominant colors -------------------------------------------------------------

@@ -18,24 +18,6 @@ PLACEMENT_COLUMNS = ["file_name", "line_no", "ts", "user_id", "color", "x", "y"]
 # Lines per block when a per-file running maximum is split into blocks, so a
 # very large file never lands in one task.
 LATE_LINE_BLOCK = 1 << 16
-# Largest heads table (one first line per file) shipped to every executor.
-# A header is short, so this covers millions of delivered files.
-HEADS_BROADCAST_LIMIT = 256 * 1024 * 1024
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread raw lines over all cores when the scan yields too few partitions.
-
-    Parsing is CPU-bound. A large log is read in many splits and is left as
-    it is; a log stored in a few large row groups is hash-partitioned on
-    (file, line number), which is unique per line, so every core parses an
-    even share. Hashing needs no sort to stay deterministic on recompute,
-    unlike a round-robin split.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, "file_name", "line_no")
-    return lines
 
 
 def file_heads(lines: DataFrame) -> DataFrame:
@@ -45,25 +27,40 @@ def file_heads(lines: DataFrame) -> DataFrame:
     )
 
 
+def flag_header_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_is_head``: whether a line equals the first line of its file.
+
+    Most files begin with the same header, which every task compares in place.
+    Only files that begin differently are looked up by name, so their first
+    lines are all that is joined, and the log itself stays where it is.
+    """
+    heads = cut_lineage(file_heads(lines))
+    usual = heads.where(F.col("head").isNotNull()).groupBy("head").count().orderBy(F.desc("count"), "head").first()
+    if usual is None:
+        return lines.withColumn("_is_head", F.lit(False))
+    others = (
+        heads.groupBy(F.col("file_name").alias("_head_file"))
+        .agg(F.collect_set("head").alias("_heads"))
+        .where(F.to_json("_heads") != F.to_json(F.array(F.lit(usual["head"]))))
+    )
+    own = F.when(F.col("_heads").isNull(), F.col("line") == usual["head"]).otherwise(
+        F.array_contains("_heads", F.col("line"))
+    )
+    return (
+        lines.join(broadcast_if_small(others), F.col("file_name") == F.col("_head_file"), "left")
+        .withColumn("_is_head", F.coalesce(own, F.lit(False)))
+        .drop("_head_file", "_heads")
+    )
+
+
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Remove, in every file, each line equal to that file's first line.
 
     The first line goes too, even when it is a data line; then its exact
     repeats in the same file go with it. A header repeated in another file is
     removed only by that file's own first line. Other rows pass unchanged.
-
-    The heads table has one row per file. It is materialized once in the
-    work folder, measured there, and broadcast when it fits the limit;
-    otherwise the join shuffles both sides on (file, text).
     """
-    heads = cut_lineage(
-        file_heads(lines).select(
-            F.col("file_name").alias("_head_file"), F.col("head").alias("_head")
-        )
-    )
-    heads = broadcast_if_small(heads, HEADS_BROADCAST_LIMIT)
-    cond = (F.col("file_name") == F.col("_head_file")) & (F.col("line") == F.col("_head"))
-    return spread(lines).join(heads, cond, "left_anti")
+    return flag_header_lines(lines).where(~F.col("_is_head")).drop("_is_head")
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
@@ -104,7 +101,7 @@ def parse_fields(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, header: bool) -> DataFrame:
-    return drop_header_lines(lines) if header else spread(lines)
+    return drop_header_lines(lines) if header else lines
 
 
 def parse_placements(lines: DataFrame, header: bool = True) -> DataFrame:
@@ -278,23 +275,11 @@ def file_ingest_audit(lines: DataFrame, registry: DataFrame) -> DataFrame:
     on a lower line of the same file; ``registered`` tells whether the exact
     file name appears in the load registry.
 
-    Lines are flagged as headers by a join with the heads table (broadcast
-    when measured small), parsed, and grouped by file and a 16-byte digest of
+    Lines are flagged as headers, parsed, and grouped by file and a 16-byte digest of
     their text, so the shuffle carries digests rather than text. A second,
     small aggregation rolls the groups up per file.
     """
-    heads = cut_lineage(
-        file_heads(lines).select(
-            F.col("file_name").alias("_head_file"), F.col("head").alias("_head")
-        )
-    )
-    heads = broadcast_if_small(heads, HEADS_BROADCAST_LIMIT)
-    cond = (F.col("file_name") == F.col("_head_file")) & (F.col("line") == F.col("_head"))
-    flagged = (
-        spread(lines)
-        .join(heads, cond, "left")
-        .select("file_name", "line", F.col("_head_file").isNotNull().alias("_is_head"))
-    )
+    flagged = flag_header_lines(lines).select("file_name", "line", "_is_head")
     parsed = parse_fields(flagged).select(
         "file_name", "_is_head", "valid", line_digest(F.col("line")).alias("_digest")
     )

@@ -44,37 +44,58 @@ KIND_PLACEMENT = "placement"
 KIND_QUARANTINE = "quarantine"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was committed, in order of their names.
+
+    Every write below gets a folder of its own. One that stopped, even in the
+    middle of its commit, has no success marker, so none of its rows count.
+    """
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = hadoop_fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = (status.getPath() for status in fs.listStatus(hpath) if status.isDirectory())
+    return sorted(f.toString() for f in folders if fs.exists(marker(f, SUCCESS_MARKER)))
+
+
+def _append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{uuid.uuid4().hex}")
+
+
+def _read_finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    folders = finished_folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, path, REGISTRY_SCHEMA)
+    return _read_finished(spark, path, REGISTRY_SCHEMA)
 
 
-def copy_registry(registry: DataFrame, path: str) -> None:
-    """Start a registry at a new ``path`` from an existing registry table."""
-    registry.select("file_name", "loaded_at", "line_count").write.mode("errorifexists").parquet(path)
+def start_registry(registry: DataFrame, path: str) -> None:
+    """Start a registry at ``path`` from an existing table; an existing one stays."""
+    if not finished_folders(registry.sparkSession, path):
+        _append(registry.select("file_name", "loaded_at", "line_count"), path)
 
 
 def register_files(files: DataFrame, registry_path: str) -> None:
     """Append ``(file_name, line_count)`` rows, stamped with the load time."""
-    files.select(
+    stamped = files.select(
         "file_name", F.current_timestamp().alias("loaded_at"), F.col("line_count").cast("long")
-    ).write.mode("append").parquet(registry_path)
+    )
+    _append(stamped, registry_path)
 
 
 def placements_table(spark: SparkSession, load_path: str) -> DataFrame:
     """The typed placements of a load table."""
-    loaded = _read_or_empty(spark, load_path, LOAD_SCHEMA)
+    loaded = _read_finished(spark, load_path, LOAD_SCHEMA)
     return loaded.where(F.col("kind") == KIND_PLACEMENT).select(*PLACEMENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, load_path: str) -> DataFrame:
     """The quarantined lines of a load table, with file and line number."""
-    loaded = _read_or_empty(spark, load_path, LOAD_SCHEMA)
+    loaded = _read_finished(spark, load_path, LOAD_SCHEMA)
     return loaded.where(F.col("kind") == KIND_QUARANTINE).select(
         "file_name", "line_no", "line", "reason"
     )
@@ -97,7 +118,7 @@ def load_lines(lines: DataFrame, registry_path: str, load_path: str) -> DataFram
     )
     candidates = broadcast_if_small(candidates)
     written = (
-        _read_or_empty(spark, load_path, LOAD_SCHEMA)
+        _read_finished(spark, load_path, LOAD_SCHEMA)
         .select("file_name")
         .join(candidates.select("file_name"), "file_name", "left_semi")
         .distinct()
@@ -110,7 +131,7 @@ def load_lines(lines: DataFrame, registry_path: str, load_path: str) -> DataFram
         "reason",
         F.when(F.col("valid"), F.lit(KIND_PLACEMENT)).otherwise(F.lit(KIND_QUARANTINE)).alias("kind"),
     )
-    rows.write.mode("append").partitionBy("kind").parquet(load_path)
+    _append(rows, load_path, ("kind",))
     register_files(candidates, registry_path)
     return placements_table(spark, load_path).join(
         candidates.select("file_name"), "file_name", "left_semi"
@@ -129,7 +150,7 @@ def ingest_new_log_files(
     ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
     base = scratch_path(spark, "ingest") if out_dir is None else f"{output_dir(spark, out_dir)}/ingest"
     registry_path = f"{base}/registry"
-    copy_registry(loaded_files(spark, data_dir), registry_path)
+    start_registry(loaded_files(spark, data_dir), registry_path)
     return load_lines(placement_lines(spark, data_dir), registry_path, f"{base}/loaded")
 
 
@@ -248,7 +269,7 @@ def incremental_count_upsert(
     ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
     base = scratch_path(spark, "upsert") if out_dir is None else f"{output_dir(spark, out_dir)}/upsert"
     registry_path = f"{base}/registry"
-    copy_registry(loaded_files(spark, data_dir), registry_path)
+    start_registry(loaded_files(spark, data_dir), registry_path)
     return upsert_color_counts(placement_lines(spark, data_dir), registry_path, f"{base}/totals")
 
 

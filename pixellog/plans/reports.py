@@ -65,7 +65,9 @@ def read_report(spark: SparkSession, path: str, key: str, header: bool = True) -
     version is read) or any folder or file of such CSV text.
     """
     source = current(path) if is_versioned(path) else path
-    return spark.read.schema(f"`{key}` STRING, {COUNT} BIGINT").csv(source, header=header)
+    # Quoted empty text is an empty key; only a field without quotes is null.
+    reader = spark.read.option("nullValue", "\0null").option("header", header)
+    return reader.schema(f"`{key}` STRING, {COUNT} BIGINT").csv(source)
 
 
 # All outputs -----------------------------------------------------------------

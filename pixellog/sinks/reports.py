@@ -55,6 +55,8 @@ def write_report_csv(
         .select(F.col(key).alias(headers[0]), F.col(COUNT).alias(headers[1]))
         .write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(version)
     )
     publish(path, version)

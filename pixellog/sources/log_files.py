@@ -21,11 +21,13 @@ from pixellog.sinks.files import ensure_input_exists
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text rows with the file name and the split they come from."""
     ensure_input_exists(spark, folder)
-    raw = spark.read.text(folder)
+    raw = spark.read.option("lineSep", "\n").text(folder)
+    value = F.col("value")
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.col("value").alias("line"),
+        # A line ends with a line feed, perhaps after one carriage return.
+        F.when(value.endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(value).alias("line"),
     )
 
 

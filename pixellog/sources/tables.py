@@ -22,10 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over all cores when the scan yields too few partitions.
+
+    Parsing is CPU-bound. A large log is read in many splits and is left as
+    it is; a log stored in a few large row groups is hash-partitioned on
+    (file, line number), which is unique per line, so every core parses an
+    even share. Hashing needs no sort to stay deterministic on recompute,
+    unlike a round-robin split. ``lines`` must be a plain scan, whose number of
+    partitions is known without running anything.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "file_name", "line_no")
+    return lines
+
+
 def placement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name STRING, line_no BIGINT, line STRING``."""
-    return read_table(spark, data_dir, PLACEMENT_LINES).select(
-        "file_name", "line_no", "line"
+    return spread(
+        read_table(spark, data_dir, PLACEMENT_LINES).select("file_name", "line_no", "line")
     )
 
 

@@ -27,10 +27,11 @@ from pixellog.functions.shading import heat_shade
 from pixellog.operators.canvas import latest_color, latest_key
 from pixellog.operators.counts import COUNT, on_canvas, with_global_max
 from pixellog.operators.lines import PLACEMENT_COLUMNS, parse_fields
+from pixellog.plans.ingest import LOAD_SCHEMA
 from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, path_exists
 
 # Line breaks recognized inside a delivered file, as the batch reader does.
-LINE_BREAK = r"\r\n|\n|\r"
+LINE_BREAK = r"\r?\n"
 # Allowed lateness before an hour is closed by the watermarked counts.
 HOUR_LATENESS = "2 hours"
 
@@ -44,7 +45,7 @@ def _landing_files(spark: SparkSession, folder: str, files_per_batch: int | None
         F.col("_metadata.file_name").alias("file_name"), F.col("value")
     )
     # A final line break ends the last line; it does not start an empty one.
-    body = F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)\z", "")
+    body = F.regexp_replace(F.col("value"), r"(\r?\n|\r)\z", "")
     return files.select(
         "file_name",
         F.when(F.col("value") == "", F.array().cast("array<string>"))
@@ -322,7 +323,14 @@ def stream_hourly_counts_watermarked(
         closed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
         f"{out}/checkpoint",
     )
-    return spark.read.parquet(f"{out}/table")
+    return _written_table(spark, out, f"hour STRING, {COUNT} BIGINT")
+
+
+def _written_table(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The table that a stream writes to; empty before the first file lands."""
+    if not path_exists(spark, f"{out}/table"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/table")
 
 
 def stream_ingest_files(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
@@ -350,7 +358,7 @@ def stream_ingest_files(spark: SparkSession, landing: str, out: str, files_per_b
 
 def loaded_placements(spark: SparkSession, out: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{out}/table")
+        _written_table(spark, out, LOAD_SCHEMA)
         .where(F.col("kind") == "placement")
         .select(*PLACEMENT_COLUMNS)
     )
@@ -358,7 +366,7 @@ def loaded_placements(spark: SparkSession, out: str) -> DataFrame:
 
 def loaded_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{out}/table")
+        _written_table(spark, out, LOAD_SCHEMA)
         .where(F.col("kind") == "quarantine")
         .select("file_name", "line_no", "line", "reason")
     )

@@ -88,7 +88,7 @@ def test_ingest_loads_each_file_once(spark, out_dir):
     # A run restarted after the data was written but before registration
     # registers the files without writing them again.
     fresh = f"{out_dir}/registry-before-stop"
-    ingest.copy_registry(loaded_files(spark, data_dir), fresh)
+    ingest.start_registry(loaded_files(spark, data_dir), fresh)
     ingest.load_lines(lines, fresh, f"{base}/loaded")
     assert ingest.placements_table(spark, f"{base}/loaded").count() == total
     registered = {r["file_name"] for r in ingest.read_registry(spark, fresh).collect()}
@@ -114,7 +114,7 @@ def test_upsert_counts_each_file_once(spark, out_dir):
     assert_same(again, con, reference_sql("color_counts"))
     assert ingest._versions(spark, f"{base}/totals") == versions
     fresh = f"{out_dir}/registry-before-stop"
-    ingest.copy_registry(loaded_files(spark, data_dir), fresh)
+    ingest.start_registry(loaded_files(spark, data_dir), fresh)
     restarted = ingest.upsert_color_counts(lines, fresh, f"{base}/totals")
     assert_same(restarted, con, reference_sql("color_counts"))
 
@@ -239,3 +239,24 @@ def test_live_table_compaction(spark, out_dir):
     live.compact_live_table(spark, f"{out}/table", ["color"], schema)
     compacted = live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch")
     assert_same(compacted, con, reference_sql("color_counts"))
+
+
+def test_second_run_of_the_jobs_changes_nothing(spark, out_dir):
+    data_dir = sf_dir("sf0.001")
+    first = ingest.ingest_new_log_files(spark, data_dir, out_dir).count()
+    assert first > 0
+    assert ingest.ingest_new_log_files(spark, data_dir, out_dir).count() == 0
+    assert ingest.placements_table(spark, f"{out_dir}/ingest/loaded").count() == first
+    totals = sorted(map(tuple, ingest.incremental_count_upsert(spark, data_dir, out_dir).collect()))
+    assert sorted(map(tuple, ingest.incremental_count_upsert(spark, data_dir, out_dir).collect())) == totals
+
+
+def test_load_that_stopped_in_its_commit_is_done_again(spark, out_dir):
+    data_dir = sf_dir("sf0.001")
+    whole = ingest.ingest_new_log_files(spark, data_dir, f"{out_dir}/whole").count()
+    # Half of an unfinished load: some rows of one file, no success marker.
+    base = f"{out_dir}/stopped/ingest"
+    part = ingest.placements_table(spark, f"{out_dir}/whole/ingest/loaded").limit(whole // 2)
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{base}/loaded/unfinished")
+    assert ingest.ingest_new_log_files(spark, data_dir, f"{out_dir}/stopped").count() == whole
+    assert ingest.placements_table(spark, f"{base}/loaded").count() == whole
