@@ -73,6 +73,33 @@ def blocks(cell: str, ids: list, matrix: np.ndarray) -> Iterator[tuple]:
         yield cell, ids[start:stop], matrix[start:stop].tobytes()
 
 
+def merged(parts: DataFrame, keys: str, matrix: str, spread: int) -> DataFrame:
+    """Join the small blocks that many tasks made for a cell into full ones.
+
+    Blocks are streamed in order of their cells, so memory holds one block. A
+    cell goes to up to ``spread`` tasks, which keeps large cells apart.
+    """
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, names, data = None, [], []
+        for batch in batches:
+            full = []
+            for next_cell, more, rows in zip(batch["cell"], batch[keys], batch[matrix]):
+                if names and (next_cell != cell or len(names) + len(more) > BLOCK_ROWS):
+                    full.append((cell, names, b"".join(data)))
+                    names, data = [], []
+                cell = next_cell
+                names.extend(more)
+                data.append(rows)
+            yield pd.DataFrame(full, columns=["cell", keys, matrix])
+        if names:
+            yield pd.DataFrame([(cell, names, b"".join(data))], columns=["cell", keys, matrix])
+
+    parts = parts.select("cell", keys, matrix)
+    share = F.pmod(F.xxhash64(keys), F.lit(spread))
+    return parts.repartition("cell", share).sortWithinPartitions("cell").mapInPandas(merge, parts.schema)
+
+
 def search_blocks(candidates: DataFrame, probes: DataFrame, score: Score, k: int) -> DataFrame:
     """Compare query blocks with the candidate blocks of the same cell.
 
@@ -96,6 +123,8 @@ def search_blocks(candidates: DataFrame, probes: DataFrame, score: Score, k: int
                         out.append((key, row.ids[i], scores[i]))
                 yield pd.DataFrame(out, columns=["query_key", "ids", "score"])
 
+    candidates = merged(candidates, "ids", "matrix", spread=8)
+    probes = merged(probes, "query_keys", "queries", spread=1)
     joined = candidates.join(probes, "cell").select("ids", "matrix", "query_keys", "queries")
     return joined.mapInPandas(run, FOUND_SCHEMA)
 
