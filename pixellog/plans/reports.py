@@ -15,7 +15,6 @@ from pixellog.plans.common import ParsedLog, output_dir
 from pixellog.plans.images import DOMINANT_PNG, HEATMAP_PNG
 from pixellog.plans.jobs import COLOR_REPORT, HOUR_REPORT, USER_REPORT
 from pixellog.session import cut_lineage
-from pixellog.sinks.versions import current, is_versioned
 from pixellog.sinks.reports import (
     COLOR_HEADERS,
     HOUR_HEADERS,
@@ -61,13 +60,12 @@ def publish_csv_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 def read_report(spark: SparkSession, path: str, key: str, header: bool = True) -> DataFrame:
     """Load a published count report as ``<key> STRING, modification_count BIGINT``.
 
-    ``path`` is a report written by :func:`publish_csv_reports` (its current
-    version is read) or any folder or file of such CSV text.
+    ``path`` is a report written by :func:`publish_csv_reports` or any folder or
+    file of such CSV text.
     """
-    source = current(path) if is_versioned(path) else path
     # Quoted empty text is an empty key; only a field without quotes is null.
     reader = spark.read.option("nullValue", "\0null").option("header", header)
-    return reader.schema(f"`{key}` STRING, {COUNT} BIGINT").csv(source)
+    return reader.schema(f"`{key}` STRING, {COUNT} BIGINT").csv(path)
 
 
 # All outputs -----------------------------------------------------------------

@@ -34,6 +34,31 @@ def ensure_input_exists(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def publish_file(spark: SparkSession, written: str, target: str) -> None:
+    """Make the one data file in the folder ``written`` the file ``target``.
+
+    An earlier ``target`` is replaced in one step, so readers see either the old
+    file or the new one.
+    """
+    fs, source = hadoop_fs(spark, written)
+    parts = [status.getPath() for status in fs.listStatus(source) if status.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise ValueError(f"expected one data file in {written}, found {len(parts)}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    place = fs.makeQualified(hadoop.Path(target))
+    context = hadoop.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(parts[0]), place, options)
+
+
+def visible_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` that a reader of the folder takes as data; none if it is absent."""
+    fs, path = hadoop_fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return [name for name in names if name[0] not in "_."]
+
+
 def _arrow_fs(path: str):
     from urllib.parse import urlparse
 

@@ -1,21 +1,26 @@
 """Writers for the count reports, the quarantine and other tables.
 
-Every writer produces a versioned output (see :mod:`pixellog.sinks.versions`):
-the new content is committed to a fresh folder and then made current, so a
-rerun replaces what readers see without deleting earlier files. Reports are
-small (one row per color, per hour, or ten users), so each is written as a
-single ordered file: one shuffle into one partition, then a sort inside it,
-which keeps the order exact.
+Reports are small (one row per color, per hour, or ten users), so each is one
+ordered file, ``part-00000``, in a folder of its own. A new report replaces the
+file in one step: whoever reads the folder or the file gets the latest rows.
+
+Tables are versioned outputs (see :mod:`pixellog.sinks.versions`): the new
+content is committed to a fresh folder and then made current.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from pixellog.sinks.files import hadoop_fs, publish_file, visible_files
 from pixellog.sinks.versions import current, new_version, publish
 
 COUNT = "modification_count"
+REPORT_FILE = "part-00000"
 
 # Display headers of the published CSV reports.
 COLOR_HEADERS = ("Color", "ModificationCount")
@@ -23,44 +28,49 @@ HOUR_HEADERS = ("Hour", "ModificationCount")
 USER_HEADERS = ("User", "ModificationCount")
 
 
-def write_report_text(df: DataFrame, path: str, key: str, order: list[Column]) -> str:
-    """Write one headerless text file of ``key,count`` lines as the current report.
+def _one_file(df: DataFrame, order: list[Column], columns: list[Column]) -> DataFrameWriter:
+    return df.repartition(1).sortWithinPartitions(*order).select(*columns).write.option("compression", "none")
+
 
-    Returns the folder of the new version.
+def _replace_report(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder and move its file to ``path/part-00000``.
+
+    A folder that holds anything else is not a report and is refused. The new
+    folder lies under ``path``, hidden from readers, and is removed at the end.
     """
-    version = new_version(path)
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order)
-        .select(F.concat_ws(",", F.col(key), F.col(COUNT).cast("string")).alias("value"))
-        .write.mode("errorifexists")
-        .text(version)
-    )
-    publish(path, version)
-    return version
+    path = path.rstrip("/")
+    others = [name for name in visible_files(spark, path) if name != REPORT_FILE]
+    if others:
+        raise FileExistsError(f"refusing to write a report into {path}: it holds {others[0]}")
+    fresh = f"{path}/_new-{uuid.uuid4().hex}"
+    write(fresh)
+    publish_file(spark, fresh, f"{path}/{REPORT_FILE}")
+    fs, folder = hadoop_fs(spark, fresh)
+    fs.delete(folder, True)
+
+
+def write_report_text(df: DataFrame, path: str, key: str, order: list[Column]) -> None:
+    """Write headerless ``key,count`` lines, in order, as the report at ``path``."""
+    line = F.concat_ws(",", F.col(key), F.col(COUNT).cast("string")).alias("value")
+    _replace_report(df.sparkSession, path, _one_file(df, order, [line]).text)
 
 
 def write_report_csv(
     df: DataFrame, path: str, key: str, headers: tuple[str, str], order: list[Column]
-) -> str:
-    """Write one CSV file with a header row, rows in order, as the current report.
+) -> None:
+    """Write a header row and the rows, in order, as the CSV report at ``path``.
 
     Spark's CSV writer quotes a value that starts with ``#`` (the comment
     character), so such keys read back unchanged.
     """
-    version = new_version(path)
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order)
-        .select(F.col(key).alias(headers[0]), F.col(COUNT).alias(headers[1]))
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(version)
-    )
-    publish(path, version)
-    return version
+    writer = _one_file(df, order, [F.col(key).alias(headers[0]), F.col(COUNT).alias(headers[1])])
+    writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    _replace_report(df.sparkSession, path, writer.csv)
+
+
+def write_lines_text(df: DataFrame, path: str, order: list[Column]) -> None:
+    """Write the ``line`` column, in order, as the text file at ``path``."""
+    _replace_report(df.sparkSession, path, _one_file(df, order, [F.col("line").alias("value")]).text)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -77,22 +87,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written by :func:`write_table`."""
     return spark.read.parquet(current(path))
-
-
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a text output, one row per line."""
-    return spark.read.text(current(path))
-
-
-def write_lines_text(df: DataFrame, path: str, order: list[Column]) -> str:
-    """Write the ``line`` column, in order, as one text file (current version)."""
-    version = new_version(path)
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order)
-        .select(F.col("line").alias("value"))
-        .write.mode("errorifexists")
-        .text(version)
-    )
-    publish(path, version)
-    return version

@@ -1,4 +1,4 @@
-"""Versioned outputs: replace a report or table without deleting anything.
+"""Versioned outputs: replace a table without deleting anything.
 
 An output path is a folder of versions plus a pointer file. Each write goes
 to a new version folder (``v=<UTC time>-<id>``), and only after Spark has

@@ -6,7 +6,6 @@ import os
 
 from pixellog.__main__ import available_jobs, main
 from pixellog.plans.reference_sql import reference_sql
-from pixellog.sinks.reports import read_text
 from pixellog.sources.tables import placement_lines
 from tests.compare import assert_same, duck
 from tests.conftest import sf_dir
@@ -34,7 +33,7 @@ def test_import_then_refresh(spark, out_dir, capsys):
     assert main(["import-logs", folder, data_dir]) == 0
     assert main(["refresh_all_outputs", data_dir, f"{out_dir}/out", "--show", "5"]) == 0
     assert "modification-count-by-color" in capsys.readouterr().out
-    colors = read_text(spark, f"{out_dir}/out/modification-count-by-color")
+    colors = spark.read.text(f"{out_dir}/out/modification-count-by-color")
     got = spark.createDataFrame(
         [tuple(r["value"].rsplit(",", 1)) for r in colors.collect()], "color STRING, n STRING"
     ).selectExpr("color", "CAST(n AS BIGINT) AS modification_count")

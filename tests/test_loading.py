@@ -8,7 +8,6 @@ import pytest
 
 from pixellog.plans import ingest, reports
 from pixellog.plans.reference_sql import reference_sql
-from pixellog.sinks.reports import read_text
 from pixellog.sources.log_files import read_log_lines
 from pixellog.sources.tables import loaded_files, placement_lines
 from pixellog.streaming import live
@@ -177,13 +176,15 @@ def test_published_reports_read_back(spark, out_dir):
     assert_same(published, con, reference_sql("published_reports"))
     color = reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}", "color")
     assert_same(color, con, reference_sql("color_counts"))
-    header = read_text(spark, f"{out_dir}/{reports.CSV_FOLDERS['hour']}").first()["value"]
+    header = spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['hour']}").first()["value"]
     assert header == "Hour,ModificationCount"
-    raw = [r["value"] for r in read_text(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}").collect()]
+    raw = [r["value"] for r in spark.read.text(f"{out_dir}/{reports.CSV_FOLDERS['color']}").collect()]
     assert raw[0] == "Color,ModificationCount" and len(raw) > 1
-    # Publishing again replaces the files.
-    reports.publish_csv_reports(spark, data_dir, out_dir)
-    assert reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['user']}", "user_id").count() <= 10
+    # Publishing again replaces the files: readers find the new rows only.
+    reports.publish_csv_reports(spark, sf_dir("odd"), out_dir)
+    color = reports.read_report(spark, f"{out_dir}/{reports.CSV_FOLDERS['color']}", "color")
+    assert_same(color, duck(sf_dir("odd")), reference_sql("color_counts"))
+    assert [n for n in os.listdir(f"{out_dir}/{reports.CSV_FOLDERS['color']}") if n[0] != "."] == ["part-00000"]
 
 
 def test_refresh_all_outputs_equals_separate_jobs(spark, out_dir):
@@ -201,14 +202,14 @@ def test_refresh_all_outputs_equals_separate_jobs(spark, out_dir):
     images.heatmap_image(spark, data_dir, apart)
     images.dominant_color_image(spark, data_dir, apart)
     for name in (jobs.COLOR_REPORT, jobs.HOUR_REPORT, jobs.USER_REPORT):
-        a = [r["value"] for r in read_text(spark, f"{together}/{name}").collect()]
-        b = [r["value"] for r in read_text(spark, f"{apart}/{name}").collect()]
+        a = [r["value"] for r in spark.read.text(f"{together}/{name}").collect()]
+        b = [r["value"] for r in spark.read.text(f"{apart}/{name}").collect()]
         assert a == b and len(a) == counts[name]
     for name in (images.HEATMAP_PNG, images.DOMINANT_PNG):
         a = png.decode_png(read_bytes(f"{together}/{name}"))
         b = png.decode_png(read_bytes(f"{apart}/{name}"))
         assert (a == b).all()
-    first_color = read_text(spark, f"{together}/{jobs.COLOR_REPORT}").first()["value"]
+    first_color = spark.read.text(f"{together}/{jobs.COLOR_REPORT}").first()["value"]
     assert first_color.split(",")[0].startswith("#")
     # A folder that Spark did not write is never replaced.
     os.makedirs(f"{out_dir}/foreign/{jobs.COLOR_REPORT}")
