@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -155,13 +154,17 @@ def packed_sequences(
     """
     pieces = token_pieces(documents, ranks or default_ranks(), capacity, end_id, ["doc_id"])
     packed = pack_pieces(pieces.select("doc_id", "length", "ids"), capacity)
+    # A sequence has at most ``capacity`` pieces, since each holds an id.
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+        "sequence_id", "pieces.ids", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("starts")
+    )
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("offset")
-        ids = np.frombuffer(b"".join(rows["ids"]), "<u4").astype(np.int32)
-        return pd.DataFrame(
-            {"sequence_id": [rows["sequence_id"].iloc[0]], "input_ids": [ids], "doc_ids": [rows["doc_id"].tolist()], "starts": [rows["offset"].tolist()]}
-        )
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, ids, *others = batch.columns
+            joined = [np.frombuffer(b"".join(pieces), "<i4") for pieces in ids.to_pylist()]
+            columns = [number, pa.array(joined, pa.list_(pa.int32())), *others]
+            yield pa.RecordBatch.from_arrays(columns, ["sequence_id", "input_ids", "doc_ids", "starts"])
 
-    schema = "sequence_id long, input_ids array<int>, doc_ids array<long>, starts array<long>"
-    return packed.groupBy("sequence_id").applyInPandas(join, schema)
+    return sequences.mapInArrow(join, "sequence_id long, input_ids array<int>, doc_ids array<long>, starts array<long>")
