@@ -25,6 +25,7 @@ from pixellog.operators.counts import (
     with_global_max,
     with_hour,
 )
+from pixellog.session import cut_lineage
 
 
 def _epoch() -> Column:
@@ -97,7 +98,12 @@ def heat_shades(placements: DataFrame) -> DataFrame:
     Columns ``x, y, modification_count, shade``. The maximum is one row,
     joined to every cell by a broadcast of that single row.
     """
-    return with_global_max(cell_counts(placements)).select(
+    return with_shades(cell_counts(placements))
+
+
+def with_shades(counts: DataFrame) -> DataFrame:
+    """Add the shade to a table of cell counts."""
+    return with_global_max(counts).select(
         "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("max_count")).alias("shade")
     )
 
@@ -108,9 +114,11 @@ def heatmap_pixels(
     """Painted heatmap pixels ``x, y, r, g, b`` = ``(shade, shade, 255)``.
 
     The maximum is taken over all cells, off-canvas ones included; only
-    on-canvas cells are painted.
+    on-canvas cells are painted. The counts serve both, so they are stored and
+    the log is read once.
     """
-    shades = clip_to_canvas(heat_shades(placements), width, height)
+    counts = cut_lineage(cell_counts(placements))
+    shades = clip_to_canvas(with_shades(counts), width, height)
     return shades.select(
         "x",
         "y",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pixellog.functions import colors as C
 from pixellog.functions.parsing import hour_label
 from pixellog.operators.ranking import top_k, top_k_per_group, with_position
+from pixellog.session import cut_lineage
 
 COUNT = "modification_count"
 
@@ -134,19 +135,19 @@ def hourly_timeline_dense(placements: DataFrame) -> DataFrame:
     The hour grid is a sequence of whole-hour numbers from the first to the
     last hour, so its size is the number of hours spanned, independent of
     the number of placements. Hours are counted as numbers, never through a
-    time zone, so no clock change can skip or repeat one.
+    time zone, so no clock change can skip or repeat one. The counts are stored,
+    since the span and the result both need them, so the log is read once.
     """
-    counts = count_by(with_hour(placements), "hour")
-    bounds = placements.agg(
-        F.min(_hour_number(F.col("ts"))).alias("lo"),
-        F.max(_hour_number(F.col("ts"))).alias("hi"),
-    ).where(F.col("lo").isNotNull())
-    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_h")).select(
-        _hour_number_label(F.col("_h")).alias("hour")
-    )
+    number = _hour_number(F.col("ts")).alias("_h")
+    counts = cut_lineage(placements.groupBy(number).agg(F.count(F.lit(1)).alias(COUNT)))
+    bounds = counts.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi")).where(F.col("lo").isNotNull())
+    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("_h"))
     return (
-        grid.join(counts, "hour", "left")
-        .select("hour", F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT))
+        grid.join(counts, "_h", "left")
+        .select(
+            _hour_number_label(F.col("_h")).alias("hour"),
+            F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT),
+        )
         .orderBy("hour")
     )
 

@@ -88,3 +88,11 @@ def test_scan_reads_only_the_needed_columns(spark, out_dir):
     plan = _plan(K.cell_counts(L.valid_placements(spark.read.parquet(path))))
     scans = [part for part in plan.split("ReadSchema: ")[1:]]
     assert scans and all("unused_payload" not in scan.split("\n")[0] for scan in scans)
+
+
+def test_results_rest_on_stored_counts(spark):
+    # The log is scanned once, for the counts; what follows reads no file of it.
+    placements = valid_log_placements(spark, sf_dir("sf0.001"))
+    for build in (V.heatmap_pixels, K.hourly_timeline_dense):
+        plan = _plan(build(placements))
+        assert "FileScan" not in plan and "Scan ExistingRDD" in plan
