@@ -235,13 +235,11 @@ def late_lines(lines: DataFrame, block: int = LATE_LINE_BLOCK) -> DataFrame:
 
     The running maximum is computed in blocks of ``block`` lines: a block's
     own running maximum plus the maximum of all earlier blocks of the file.
-    No task ever holds more than one block.
+    No task ever holds more than one block. Both steps read the stored times,
+    so the log is parsed once.
     """
-    p = valid_placements(lines).select(
-        "file_name",
-        "line_no",
-        "ts",
-        F.floor(F.col("line_no") / block).alias("_block"),
+    p = cut_lineage(valid_placements(lines).select("file_name", "line_no", "ts")).withColumn(
+        "_block", F.floor(F.col("line_no") / block)
     )
     block_max = p.groupBy("file_name", "_block").agg(F.max("ts").alias("_block_max"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(

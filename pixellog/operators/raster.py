@@ -9,6 +9,9 @@ however many placements the log has.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +43,11 @@ def _grid_markers(spark: SparkSession, cols: int, rows: int, names: tuple[str, s
 
 
 def _paint(pdf: pd.DataFrame, x0: int, y0: int, w: int, h: int) -> np.ndarray:
-    canvas = np.full((h, w, 3), 255, dtype=np.uint8)
+    return _paint_on(np.full((h, w, 3), 255, dtype=np.uint8), pdf, x0, y0)
+
+
+def _paint_on(canvas: np.ndarray, pdf: pd.DataFrame, x0: int, y0: int) -> np.ndarray:
+    h, w, _ = canvas.shape
     px = pdf.dropna(subset=["x"])
     if len(px):
         xs = px["x"].to_numpy(dtype=np.int64) - x0
@@ -154,25 +161,18 @@ def write_png(
 
 
 def export_tiles(tiles: DataFrame, folder: str) -> list[str]:
-    """Write every tile as ``tile-<x>-<y>.png`` under ``folder`` from the executors.
+    """Write every tile as ``tile-<x>-<y>.png`` under ``folder``; returns the paths.
 
-    Returns the written paths. Each task writes the tiles of its own
-    partition; an existing tile file is replaced.
+    The tiles are painted and compressed on the executors. The driver writes
+    the files one at a time; their number is fixed by the canvas, not the log.
+    An existing tile file is replaced.
     """
-    ship_package(tiles.sparkSession)
-    base = folder.rstrip("/")
-
-    def export(batches):
-        for pdf in batches:
-            paths = []
-            for tx, ty, data in zip(pdf["tile_x"], pdf["tile_y"], pdf["png"]):
-                path = f"{base}/tile-{int(tx)}-{int(ty)}.png"
-                write_bytes(path, bytes(data), expect_prefix=PNG_SIGNATURE)
-                paths.append(path)
-            yield pd.DataFrame({"path": paths})
-
-    written = tiles.select("tile_x", "tile_y", "png").mapInPandas(export, "path STRING")
-    return sorted(r["path"] for r in written.collect())
+    paths = []
+    for row in tiles.select("tile_x", "tile_y", "png").toLocalIterator():
+        path = f"{folder.rstrip('/')}/tile-{row['tile_x']}-{row['tile_y']}.png"
+        write_bytes(path, bytes(row["png"]), expect_prefix=PNG_SIGNATURE)
+        paths.append(path)
+    return sorted(paths)
 
 
 def filled_canvas(
@@ -197,63 +197,70 @@ def filled_canvas(
     )
 
 
-FRAME_SCHEMA = "hour STRING, tile_x INT, tile_y INT, width INT, height INT, png BINARY"
+# Rows of a time-lapse band; one task at a time replays a band's changes.
+REPLAY_ROWS = 32
+FRAME_SCHEMA = "hour STRING, width INT, height INT, png BINARY"
 
 
-def timelapse_tiles(
+def timelapse_frames(
     changes: DataFrame,
     hours: list[str],
     width: int = CANVAS_WIDTH,
     height: int = CANVAS_HEIGHT,
-    tile: int = TILE_SIZE,
+    band_rows: int = REPLAY_ROWS,
 ) -> DataFrame:
-    """One PNG tile per hour and tile: the visible canvas at the end of each hour.
+    """One PNG for each of ``hours``: the whole visible canvas at its end.
 
     ``changes`` holds ``hour, x, y, r, g, b`` rows, one per cell whose visible
-    color changed in that hour. Each tile's changes are replayed in hour
-    order in one task, which emits a frame for every hour in ``hours``, so a
-    task holds one tile's change history, never the placements.
+    color changed in that hour. The changes of a band of rows stream through a
+    task in hour order. It holds the band's current pixels and one batch of
+    changes, however long the log runs.
     """
     spark = changes.sparkSession
     ship_package(spark)
-    cols = -(-width // tile)
-    rows = -(-height // tile)
+    bands = -(-height // band_rows)
     keyed = changes.select(
-        (F.col("x") / tile).cast("int").alias("tile_x"),
-        (F.col("y") / tile).cast("int").alias("tile_y"),
+        F.lit(0).alias("_col"),
+        (F.col("y") / band_rows).cast("int").alias("band"),
+        *(F.col(name).cast("int").alias(name) for name in ("x", "y", "r", "g", "b")),
         "hour",
-        F.col("x").cast("int").alias("x"),
-        F.col("y").cast("int").alias("y"),
-        F.col("r").cast("int").alias("r"),
-        F.col("g").cast("int").alias("g"),
-        F.col("b").cast("int").alias("b"),
     )
-    markers = _grid_markers(spark, cols, rows, ("tile_x", "tile_y")).withColumn(
-        "hour", F.lit(None).cast("string")
-    )
-    groups = keyed.unionByName(markers)
+    # A marker has no hour, so it comes before the changes of its band.
+    markers = _grid_markers(spark, 1, bands, ("_col", "band")).withColumn("hour", F.lit(None).cast("string"))
+    ordered = keyed.unionByName(markers).repartition(bands, "band").sortWithinPartitions("band", "hour")
     frame_hours = sorted(hours)
 
-    def replay(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        tx, ty = int(key[0]), int(key[1])
-        x0, y0 = tx * tile, ty * tile
-        w = min(tile, width - x0)
-        h = min(tile, height - y0)
-        state = np.full((h, w, 3), 255, dtype=np.uint8)
-        px = pdf.dropna(subset=["x"]).sort_values("hour")
-        by_hour = {hour: part for hour, part in px.groupby("hour", sort=True)}
-        out = []
-        for hour in frame_hours:
-            part = by_hour.get(hour)
-            if part is not None:
-                painted = _paint(part, x0, y0, w, h)
-                touched = np.zeros((h, w), dtype=bool)
-                xs = part["x"].to_numpy(np.int64) - x0
-                ys = part["y"].to_numpy(np.int64) - y0
-                inside = (xs >= 0) & (xs < w) & (ys >= 0) & (ys < h)
-                touched[ys[inside], xs[inside]] = True
-                state[touched] = painted[touched]
-            out.append((hour, tx, ty, w, h, png.encode_png(state)))
-        return pd.DataFrame(out, columns=["hour", "tile_x", "tile_y", "width", "height", "png"])
-
-    return groups.groupBy("tile_x", "tile_y").applyInPandas(replay, FRAME_SCHEMA)
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        band, canvas, done = None, None, 0
+
+        def frames(stop: int) -> Iterator[pd.DataFrame]:
+            if stop > done:
+                segment, adler, length = png.deflate_band(canvas)
+            for hour in frame_hours[done:stop]:
+                yield pd.DataFrame(
+                    {"hour": [hour], "band": [band], "segment": [segment], "adler": [adler], "raw_length": [length]}
+                )
+
+        for batch in batches:
+            for (next_band, hour), part in batch.groupby(["band", "hour"], sort=False, dropna=False):
+                if next_band != band:
+                    if band is not None:
+                        yield from frames(len(frame_hours))
+                    band, done = int(next_band), 0
+                    canvas = np.full((min(band_rows, height - band * band_rows), width, 3), 255, dtype=np.uint8)
+                if isinstance(hour, str):
+                    before = bisect_left(frame_hours, hour)
+                    yield from frames(before)
+                    done = max(done, before)
+                    _paint_on(canvas, part, 0, band * band_rows)
+        if band is not None:
+            yield from frames(len(frame_hours))
+
+    def assemble(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("band")
+        segments = [(bytes(s), int(a), int(n)) for s, a, n in zip(parts["segment"], parts["adler"], parts["raw_length"])]
+        image = png.assemble_png(width, height, segments)
+        return pd.DataFrame({"hour": [key[0]], "width": [width], "height": [height], "png": [image]})
+
+    segments = ordered.mapInPandas(replay, f"hour STRING, {BAND_SCHEMA}")
+    return segments.groupBy("hour").applyInPandas(assemble, FRAME_SCHEMA)

@@ -6,6 +6,8 @@ output folder, replacing an earlier image of the same name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,13 +84,21 @@ def filled_canvas_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.filled_canvas(V.heatmap_pixels(valid_log_placements(spark, data_dir)))
 
 
+def clock_hours(first: str, last: str) -> list[str]:
+    """Labels of all clock hours from ``first`` to ``last``."""
+    start, end = (dt.datetime.strptime(label, "%Y-%m-%d %H") for label in (first, last))
+    hour = dt.timedelta(hours=1)
+    return [(start + n * hour).isoformat(" ")[:13] for n in range((end - start) // hour + 1)]
+
+
 def timelapse_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The visible canvas at the end of every hour, as PNG tiles per hour.
+    """The visible canvas at the end of every clock hour, one PNG per hour.
 
-    Columns ``hour, tile_x, tile_y, width, height, png``; the frames are
-    stored as the table ``timelapse-tiles`` under the output folder. The
-    per-hour cell winners (bounded by cells times hours) are computed once;
-    they give both the list of hours and the changes to replay.
+    Hours without placements repeat the canvas of the hour before. Columns
+    ``hour, width, height, png``; the frames are stored as the table
+    ``timelapse-images`` under the output folder. The per-hour cell winners
+    (bounded by cells times hours) are computed once; they give both the span
+    of hours and the changes to replay.
     """
     out = output_dir(spark, out_dir)
     winners = cut_lineage(
@@ -97,8 +107,7 @@ def timelapse_images(spark: SparkSession, data_dir: str, out_dir: str | None = N
     changes = V.changes_from_winners(winners.where(on_canvas())).select(
         "hour", "x", "y", *C.with_rgb(F.col("color"))
     )
-    # One label per clock hour with placements: bounded by the time span.
-    hours = [r["hour"] for r in winners.select("hour").distinct().collect()]
-    path = f"{out}/timelapse-tiles"
-    write_table(R.timelapse_tiles(changes, hours), path)
+    first, last = winners.agg(F.min("hour"), F.max("hour")).first()
+    path = f"{out}/timelapse-images"
+    write_table(R.timelapse_frames(changes, clock_hours(first, last) if first else []), path)
     return read_table(spark, path)

@@ -58,8 +58,8 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.toString() for f in folders if fs.exists(marker(f, SUCCESS_MARKER)))
 
 
-def _append(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{uuid.uuid4().hex}")
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{path}/{uuid.uuid4().hex}")
 
 
 def _read_finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -131,7 +131,7 @@ def load_lines(lines: DataFrame, registry_path: str, load_path: str) -> DataFram
         "reason",
         F.when(F.col("valid"), F.lit(KIND_PLACEMENT)).otherwise(F.lit(KIND_QUARANTINE)).alias("kind"),
     )
-    _append(rows, load_path, ("kind",))
+    _append(rows, load_path)
     register_files(candidates, registry_path)
     return placements_table(spark, load_path).join(
         candidates.select("file_name"), "file_name", "left_semi"

@@ -1,9 +1,7 @@
 """File-system helpers shared by the writers.
 
-Paths may be local or any Hadoop-supported URI. Folder checks go through
-Spark's Hadoop file system on the driver; byte files (PNG images) are
-written with PyArrow's file systems, which work both on the driver and
-inside executor tasks.
+Paths may be local or any URI that Spark itself reads and writes: everything
+goes through Spark's Hadoop file system on the driver.
 """
 
 from __future__ import annotations
@@ -34,6 +32,17 @@ def ensure_input_exists(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the file ``source`` to ``target``, over an earlier file of that name."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, old = hadoop_fs(spark, source)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    place = fs.makeQualified(hadoop.Path(target))
+    context = hadoop.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(old), place, options)
+
+
 def publish_file(spark: SparkSession, written: str, target: str) -> None:
     """Make the one data file in the folder ``written`` the file ``target``.
 
@@ -44,12 +53,7 @@ def publish_file(spark: SparkSession, written: str, target: str) -> None:
     parts = [status.getPath() for status in fs.listStatus(source) if status.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise ValueError(f"expected one data file in {written}, found {len(parts)}")
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    place = fs.makeQualified(hadoop.Path(target))
-    context = hadoop.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(parts[0]), place, options)
+    replace_file(spark, parts[0].toString(), target)
 
 
 def visible_files(spark: SparkSession, folder: str) -> list[str]:
@@ -59,64 +63,47 @@ def visible_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if name[0] not in "_."]
 
 
-def _arrow_fs(path: str):
-    from urllib.parse import urlparse
-
-    from pyarrow import fs as pafs
-
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else path
-    return pafs.FileSystem.from_uri(path)
-
-
 def write_bytes(path: str, data: bytes, expect_prefix: bytes | None = None) -> None:
-    """Write ``data`` to ``path``, replacing an earlier file atomically.
+    """Write ``data`` to ``path``, replacing an earlier file in one step.
 
     The bytes go to a new sibling file that is then renamed over ``path``.
     With ``expect_prefix``, an existing file is replaced only if it starts
     with those bytes (for example the PNG signature).
     """
-    from pyarrow import fs as pafs
-
-    fs, p = _arrow_fs(path)
-    parent = p.rsplit("/", 1)[0] if "/" in p else "."
-    fs.create_dir(parent, recursive=True)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.Directory:
-        raise FileExistsError(f"refusing to replace folder {path} with a file")
-    if info.type == pafs.FileType.File and expect_prefix is not None:
-        with fs.open_input_stream(p) as f:
-            head = f.read(len(expect_prefix))
-        if head != expect_prefix:
+    spark = SparkSession.active()
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target):
+        if fs.getFileStatus(target).isDirectory():
+            raise FileExistsError(f"refusing to replace folder {path} with a file")
+        if expect_prefix is not None and not read_bytes(path).startswith(expect_prefix):
             raise FileExistsError(f"refusing to replace {path}: unexpected content")
-    tmp = f"{p}.{uuid.uuid4().hex}.partial"
-    with fs.open_output_stream(tmp) as out:
-        out.write(data)
-    fs.move(tmp, p)
+    partial = f"{path}.{uuid.uuid4().hex}.partial"
+    stream = fs.create(hadoop_fs(spark, partial)[1])
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+    replace_file(spark, partial, path)
 
 
 def file_exists(path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    fs, p = _arrow_fs(path)
-    return fs.get_file_info(p).type == pafs.FileType.File
+    fs, target = hadoop_fs(SparkSession.active(), path)
+    return bool(fs.exists(target)) and not fs.getFileStatus(target).isDirectory()
 
 
 def folder_is_empty(path: str) -> bool:
     """True when ``path`` does not exist or is a folder without entries."""
-    from pyarrow import fs as pafs
-
-    fs, p = _arrow_fs(path)
-    info = fs.get_file_info(p)
-    if info.type == pafs.FileType.NotFound:
+    fs, target = hadoop_fs(SparkSession.active(), path)
+    if not fs.exists(target):
         return True
-    if info.type != pafs.FileType.Directory:
-        return False
-    return not fs.get_file_info(pafs.FileSelector(p, recursive=False))
+    return bool(fs.getFileStatus(target).isDirectory()) and len(fs.listStatus(target)) == 0
 
 
 def read_bytes(path: str) -> bytes:
-    fs, p = _arrow_fs(path)
-    with fs.open_input_stream(p) as f:
-        return f.read()
+    spark = SparkSession.active()
+    fs, target = hadoop_fs(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()

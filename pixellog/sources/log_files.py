@@ -12,16 +12,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from pixellog.operators.sizing import broadcast_if_small
 from pixellog.session import cut_lineage
 from pixellog.sinks.files import ensure_input_exists
 
 
-def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw text rows with the file name and the split they come from."""
-    ensure_input_exists(spark, folder)
-    raw = spark.read.option("lineSep", "\n").text(folder)
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def log_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """``file_name, path`` of the files in ``folder``; their contents are not read."""
+    files = reader.format("binaryFile").schema(FILE_SCHEMA).load(folder)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), "path")
+
+
+def scan_text(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """Raw text rows of a folder or of several files, with file name and split."""
+    if isinstance(source, str):
+        ensure_input_exists(spark, source)
+    raw = spark.read.option("lineSep", "\n").text(source)
     value = F.col("value")
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -61,11 +73,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per text line of every file in ``folder``.
+def read_log_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """One row per text line of every file in a folder, or of the files listed.
 
     Columns ``file_name`` (the file's base name), ``line_no`` (1-based
     position in the file) and ``line`` (the text without its line break).
     Lines are not parsed, trimmed or deduplicated.
     """
-    return number_lines(scan_text(spark, folder))
+    return number_lines(scan_text(spark, source))

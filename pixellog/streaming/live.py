@@ -1,23 +1,21 @@
 """Structured Streaming over delivered log files landing in a folder.
 
-Delivered files land whole in a watched folder. The stream reads each new
-file once (the file source records processed files in the checkpoint), as a
-single text value; the value is split into numbered lines, the file's header
-lines (every line equal to its first line) are dropped, and the rest is
-parsed exactly like the batch jobs. Files are bounded deliveries, so holding
-one file in one row is bounded too; very large logs arrive as many files.
-
-Counts are Spark's stateful streaming aggregations. Their changed rows go,
-once per micro-batch, to a folder named after the batch id; the live table is
-the newest row of every key. Replaying a batch after a failure writes the
-same rows again under the same batch id, so readers see each key once. No
-line is ever dropped for arriving late, except in the watermarked hourly
-counts, whose purpose is to close hours.
+Delivered files land whole in a watched folder. The stream hands out the names
+of new files, once each (the file source records them in the checkpoint). Every
+micro-batch reads its files in splits, exactly like the batch jobs, so a file
+may have any size.
+
+A micro-batch writes what its own lines add up to, under its batch id; the live
+table merges all batches: counts are summed, latest values are maxima. A batch
+that is replayed after a failure writes the same rows under the same id, and
+one finished attempt of each batch counts. No line is ever dropped for arriving
+late, except in the watermarked hourly counts, whose purpose is to close hours.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,106 +24,71 @@ from pixellog.functions.parsing import hour_label
 from pixellog.functions.shading import heat_shade
 from pixellog.operators.canvas import latest_color, latest_key
 from pixellog.operators.counts import COUNT, on_canvas, with_global_max
-from pixellog.operators.lines import PLACEMENT_COLUMNS, parse_fields
-from pixellog.plans.ingest import LOAD_SCHEMA
+from pixellog.operators.lines import PLACEMENT_COLUMNS, drop_header_lines, parse_fields
+from pixellog.plans.ingest import KIND_PLACEMENT, KIND_QUARANTINE, LOAD_SCHEMA
 from pixellog.sinks.files import SUCCESS_MARKER, hadoop_fs, path_exists
+from pixellog.sources.log_files import log_files, read_log_lines
 
-# Line breaks recognized inside a delivered file, as the batch reader does.
-LINE_BREAK = r"\r?\n"
 # Allowed lateness before an hour is closed by the watermarked counts.
 HOUR_LATENESS = "2 hours"
+HOUR_SCHEMA = f"hour STRING, {COUNT} BIGINT, latest TIMESTAMP_NTZ"
 
 
-def _landing_files(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
-    """Streaming ``file_name, _lines``: each new file as its array of lines."""
-    reader = spark.readStream.format("text").option("wholetext", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
-    # A final line break ends the last line; it does not start an empty one.
-    body = F.regexp_replace(F.col("value"), r"(\r?\n|\r)\z", "")
-    return files.select(
-        "file_name",
-        F.when(F.col("value") == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, LINE_BREAK, -1))
-        .alias("_lines"),
-    )
-
-
-def landing_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Streaming ``file_name, line_no, line`` of files landing in ``folder``."""
-    files = _landing_files(spark, folder, files_per_batch)
-    return files.select("file_name", F.posexplode("_lines").alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
-    )
-
-
-def landing_parsed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Streaming parsed non-header lines (typed fields, ``valid``, ``reason``).
+def each_batch(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    build: Callable[[DataFrame, int], DataFrame],
+    files_per_batch: int | None = None,
+) -> None:
+    """Write ``build(parsed lines, batch id)`` for every batch of newly landed files.
 
-    A file's header lines are the lines equal to its first line.
+    Runs over everything that has landed, then stops. A later run resumes after
+    the last committed batch. Parsed lines are non-header lines with typed
+    fields, ``valid`` and ``reason``.
     """
-    files = _landing_files(spark, folder, files_per_batch).select(
-        "file_name", "_lines", F.get(F.col("_lines"), 0).alias("_head")
-    )
-    lines = files.select(
-        "file_name", "_head", F.posexplode("_lines").alias("_pos", "line")
-    ).where(F.col("line") != F.col("_head"))
-    numbered = lines.select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
-    )
-    return parse_fields(numbered)
-
-
-def landing_placements(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Streaming valid placements of files landing in ``folder``."""
-    parsed = landing_parsed(spark, folder, files_per_batch)
-    return parsed.where(F.col("valid")).select(*PLACEMENT_COLUMNS)
-
-
-# Sinks -----------------------------------------------------------------------
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]
+        if paths:
+            parsed = parse_fields(drop_header_lines(read_log_lines(spark, paths)))
+            folder = f"{out}/table/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+            build(parsed, batch_id).write.parquet(folder)
 
-def _batch_writer(sink: str):
-    """foreachBatch function: write a batch's changed rows under its batch id."""
+    stream = log_files(reader, landing).writeStream.foreachBatch(run)
+    query = stream.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(
-            f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        )
 
-    return write
+# Live tables -----------------------------------------------------------------
 
 
-def _finished_attempts(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
-    """Paths of the finished batch folders with a batch id above ``after``."""
+def _finished_attempts(spark: SparkSession, sink: str, after: int = -1, before: int | None = None) -> dict[int, str]:
+    """One finished folder for each batch id above ``after`` and below ``before``."""
     if not path_exists(spark, sink):
-        return []
+        return {}
     fs, root = hadoop_fs(spark, sink)
     jvm = spark.sparkContext._jvm
-    done = []
+    done = {}
     for batch in fs.listStatus(root):
         name = batch.getPath().getName()
         if not batch.isDirectory() or not name.startswith("batch_id="):
             continue
-        if int(name.split("=", 1)[1]) <= after:
+        batch_id = int(name.split("=", 1)[1])
+        if batch_id <= after or (before is not None and batch_id >= before):
             continue
         for attempt in fs.listStatus(batch.getPath()):
             marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), SUCCESS_MARKER)
             if attempt.isDirectory() and fs.exists(marker):
-                done.append(attempt.getPath().toString())
+                done[batch_id] = attempt.getPath().toString()
+                break
     return done
 
 
-def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+def _latest_snapshot(spark: SparkSession, sink: str, before: int | None = None) -> tuple[int, str | None]:
     """Batch id covered by the newest finished snapshot, and its folder."""
     root = f"{sink}/snapshots"
     if not path_exists(spark, root):
@@ -139,33 +102,30 @@ def _latest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
             continue
         upto = int(name[len("upto="):].split(".")[0])
         marker = jvm.org.apache.hadoop.fs.Path(snap.getPath(), SUCCESS_MARKER)
-        if upto > best[0] and fs.exists(marker):
+        if upto > best[0] and (before is None or upto < before) and fs.exists(marker):
             best = (upto, snap.getPath().toString())
     return best
 
 
-def read_live_table(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row of every key: the latest snapshot plus later batches."""
-    upto, snapshot = _latest_snapshot(spark, sink)
-    paths = _finished_attempts(spark, sink, after=upto)
-    parts = []
-    if snapshot is not None:
-        parts.append(spark.read.schema(f"{schema}, _batch BIGINT").parquet(snapshot))
-    if paths:
-        rows = spark.read.schema(schema).option("basePath", sink).parquet(*paths)
-        parts.append(
-            rows.withColumn("_batch", F.col("batch_id").cast("long")).drop("batch_id", "attempt")
-        )
-    if not parts:
+def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    values = [c for c in rows.columns if c not in keys and c != "_batch"]
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_row")
-    )
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values + ["_batch"]])
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def read_live_table(
+    spark: SparkSession, sink: str, keys: list[str], schema: str, before: int | None = None
+) -> DataFrame:
+    """One row per key over the latest snapshot and all later batches.
+
+    Counts are summed; of any other column the greatest value is kept. With
+    ``before``, only batches with a smaller id take part.
+    """
+    upto, snapshot = _latest_snapshot(spark, sink, before)
+    folders = list(_finished_attempts(spark, sink, upto, before).values()) + ([snapshot] if snapshot else [])
+    rows = _read_folders(spark, folders, schema)
+    merged = [(F.sum(c) if c == COUNT else F.max(c)).alias(c) for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*merged)
 
 
 def compact_live_table(spark: SparkSession, sink: str, keys: list[str], schema: str) -> str | None:
@@ -174,42 +134,30 @@ def compact_live_table(spark: SparkSession, sink: str, keys: list[str], schema:
     Readers then start from the snapshot and read only later batches, so
     reading cost stays bounded however long the stream runs. Batch folders
     are left in place. Returns the snapshot folder, or None when there is
-    nothing new to fold.
+    nothing new to fold. Run it between runs of the stream.
     """
     upto, _ = _latest_snapshot(spark, sink)
     newer = _finished_attempts(spark, sink, after=upto)
     if not newer:
         return None
-    table = read_live_table(spark, sink, keys, schema)
-    last = max(int(p.split("batch_id=")[1].split("/")[0]) for p in newer)
+    last = max(newer)
     folder = f"{sink}/snapshots/upto={last}.{uuid.uuid4().hex}"
-    table.write.mode("errorifexists").parquet(folder)
+    read_live_table(spark, sink, keys, schema, before=last + 1).write.parquet(folder)
     return folder
 
 
-def run_to_end(query_builder, checkpoint: str) -> None:
-    """Run a stream over everything that has landed, then stop.
-
-    ``availableNow`` processes all files present at start in one or more
-    micro-batches and commits each batch's progress to ``checkpoint``; a
-    later run resumes after the last committed batch.
-    """
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+def live_counts(
+    spark: SparkSession, landing: str, out: str, keys: dict[str, tuple[Column, str]], files_per_batch: int | None
+) -> DataFrame:
+    """Live placements per key; ``keys`` gives each key's expression and type."""
+    columns = [column.alias(name) for name, (column, _) in keys.items()]
 
+    def count(parsed: DataFrame, batch_id: int) -> DataFrame:
+        return parsed.where("valid").groupBy(*columns).agg(F.count(F.lit(1)).alias(COUNT))
 
-def live_aggregate(
-    placements: DataFrame, keys: list[Column], aggs: list[Column], sink: str, checkpoint: str
-) -> None:
-    """Maintain ``groupBy(keys).agg(aggs)`` of a placement stream in ``sink``."""
-    counts = placements.groupBy(*keys).agg(*aggs)
-    run_to_end(
-        counts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint
-    )
+    each_batch(spark, landing, out, count, files_per_batch)
+    schema = ", ".join(f"{name} {kind}" for name, (_, kind) in keys.items())
+    return read_live_table(spark, f"{out}/table", list(keys), f"{schema}, {COUNT} BIGINT")
 
 
 # Live analyses ---------------------------------------------------------------
@@ -217,58 +165,23 @@ def live_aggregate(
 
 def stream_color_counts(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
     """Live placements per color; returns the table after the run."""
-    live_aggregate(
-        landing_placements(spark, landing, files_per_batch),
-        [F.col("color")],
-        [F.count(F.lit(1)).alias(COUNT)],
-        f"{out}/table",
-        f"{out}/checkpoint",
-    )
-    return read_live_table(
-        spark, f"{out}/table", ["color"], "color STRING, modification_count BIGINT"
-    ).drop("_batch")
+    return live_counts(spark, landing, out, {"color": (F.col("color"), "STRING")}, files_per_batch)
 
 
 def stream_user_counts(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
     """Live placements per user; the first ten by count feed a live top list."""
-    live_aggregate(
-        landing_placements(spark, landing, files_per_batch),
-        [F.col("user_id")],
-        [F.count(F.lit(1)).alias(COUNT)],
-        f"{out}/table",
-        f"{out}/checkpoint",
-    )
-    return read_live_table(
-        spark, f"{out}/table", ["user_id"], "user_id STRING, modification_count BIGINT"
-    ).drop("_batch")
+    return live_counts(spark, landing, out, {"user_id": (F.col("user_id"), "STRING")}, files_per_batch)
 
 
 def stream_hourly_counts(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
     """Live placements per hour; a late line updates its own hour."""
-    live_aggregate(
-        landing_placements(spark, landing, files_per_batch),
-        [hour_label(F.col("ts")).alias("hour")],
-        [F.count(F.lit(1)).alias(COUNT)],
-        f"{out}/table",
-        f"{out}/checkpoint",
-    )
-    return read_live_table(
-        spark, f"{out}/table", ["hour"], "hour STRING, modification_count BIGINT"
-    ).drop("_batch")
+    return live_counts(spark, landing, out, {"hour": (hour_label(F.col("ts")), "STRING")}, files_per_batch)
 
 
 def stream_cell_heat(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
     """Live per-cell counts; shades are relative to the current maximum."""
-    live_aggregate(
-        landing_placements(spark, landing, files_per_batch),
-        [F.col("x"), F.col("y")],
-        [F.count(F.lit(1)).alias(COUNT)],
-        f"{out}/table",
-        f"{out}/checkpoint",
-    )
-    counts = read_live_table(
-        spark, f"{out}/table", ["x", "y"], "x INT, y INT, modification_count BIGINT"
-    ).drop("_batch")
+    cells = {"x": (F.col("x"), "INT"), "y": (F.col("y"), "INT")}
+    counts = live_counts(spark, landing, out, cells, files_per_batch)
     return with_global_max(counts).select(
         "x", "y", COUNT, heat_shade(F.col(COUNT), F.col("max_count")).alias("shade")
     )
@@ -280,93 +193,77 @@ def stream_canvas_state(spark: SparkSession, landing: str, out: str, files_per_b
     A late line changes a cell only if it is later than the cell's current
     placement, or equally late with a smaller color.
     """
-    placements = landing_placements(spark, landing, files_per_batch).where(on_canvas())
-    live_aggregate(
-        placements,
-        [F.col("x"), F.col("y")],
-        [
-            F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key"),
-            F.max("ts").alias("last_ts"),
-        ],
-        f"{out}/table",
-        f"{out}/checkpoint",
-    )
-    state = read_live_table(
-        spark, f"{out}/table", ["x", "y"], "x INT, y INT, _key DECIMAL(38,0), last_ts TIMESTAMP_NTZ"
-    ).drop("_batch")
+
+    def latest(parsed: DataFrame, batch_id: int) -> DataFrame:
+        return parsed.where(F.col("valid") & on_canvas()).groupBy("x", "y").agg(
+            F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key"), F.max("ts").alias("last_ts")
+        )
+
+    each_batch(spark, landing, out, latest, files_per_batch)
+    schema = "x INT, y INT, _key DECIMAL(38,0), last_ts TIMESTAMP_NTZ"
+    state = read_live_table(spark, f"{out}/table", ["x", "y"], schema)
     return state.select("x", "y", latest_color(F.col("_key")).alias("color"), "last_ts")
 
 
 def stream_hourly_counts_watermarked(
     spark: SparkSession, landing: str, out: str, lateness: str = HOUR_LATENESS, files_per_batch=None
 ) -> DataFrame:
-    """Hourly counts that close an hour once the watermark passes its end.
+    """Hourly counts that close each hour after an allowance for late lines.
 
-    Lines later than ``lateness`` behind the latest event time seen are
-    dropped. Closed hours are appended once to a Parquet table by the
-    exactly-once file sink; hours still open at the end of a run are not
-    written yet.
+    An hour closes when a batch has brought a placement made ``lateness`` or
+    more after the hour's end. Later batches no longer change it: their lines
+    of that hour are dropped. Returns ``hour, modification_count, closed`` for
+    every hour; those still open when the input ends are not ``closed``.
     """
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts")
-    )
-    events = landing_placements(spark, landing, files_per_batch).select(
-        F.timestamp_micros(micros).alias("event_time"), hour_label(F.col("ts")).alias("hour")
-    )
-    closed = (
-        events.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "hour")
-        .agg(F.count(F.lit(1)).alias(COUNT))
-        .select("hour", COUNT)
-    )
-    run_to_end(
-        closed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
-        f"{out}/checkpoint",
-    )
-    return _written_table(spark, out, f"hour STRING, {COUNT} BIGINT")
 
+    def hours(before: int | None = None) -> DataFrame:
+        return read_live_table(spark, f"{out}/table", ["hour"], HOUR_SCHEMA, before)
 
-def _written_table(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The table that a stream writes to; empty before the first file lands."""
-    if not path_exists(spark, f"{out}/table"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/table")
+    def closed(known: DataFrame) -> Column:
+        newest = known.agg(F.max("latest").cast("string")).first()[0]
+        end = F.concat("hour", F.lit(":00:00")).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+        passed = F.lit(newest).cast("timestamp_ntz") >= end + F.expr(f"INTERVAL {lateness}")
+        return F.coalesce(passed, F.lit(False))
+
+    def count(parsed: DataFrame, batch_id: int) -> DataFrame:
+        counts = parsed.where("valid").groupBy(hour_label(F.col("ts")).alias("hour")).agg(
+            F.count(F.lit(1)).alias(COUNT), F.max("ts").alias("latest")
+        )
+        return counts.where(~closed(hours(before=batch_id)))
+
+    each_batch(spark, landing, out, count, files_per_batch)
+    table = hours()
+    return table.select("hour", COUNT, closed(table).alias("closed"))
 
 
 def stream_ingest_files(spark: SparkSession, landing: str, out: str, files_per_batch=None) -> DataFrame:
     """Load files landing in ``landing`` into placements and quarantine tables.
 
-    The file sink is exactly-once: each file is parsed once, a restart
-    resumes after the last committed batch, and readers of the table see
-    only committed batches. Returns the placements table.
+    Each file is loaded once: a restart resumes after the last committed batch,
+    and readers of the table see one finished attempt of each batch. Returns
+    the placements table.
     """
-    parsed = landing_parsed(spark, landing, files_per_batch).select(
-        *PLACEMENT_COLUMNS,
-        F.when(~F.col("valid"), F.col("line")).alias("line"),
-        "reason",
-        F.when(F.col("valid"), F.lit("placement")).otherwise(F.lit("quarantine")).alias("kind"),
-    )
-    run_to_end(
-        parsed.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("kind")
-        .option("path", f"{out}/table"),
-        f"{out}/checkpoint",
-    )
+
+    def rows(parsed: DataFrame, batch_id: int) -> DataFrame:
+        return parsed.select(
+            *PLACEMENT_COLUMNS,
+            F.when(~F.col("valid"), F.col("line")).alias("line"),
+            "reason",
+            F.when(F.col("valid"), F.lit(KIND_PLACEMENT)).otherwise(F.lit(KIND_QUARANTINE)).alias("kind"),
+        )
+
+    each_batch(spark, landing, out, rows, files_per_batch)
     return loaded_placements(spark, out)
 
 
+def _loaded(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    folders = list(_finished_attempts(spark, f"{out}/table").values())
+    return _read_folders(spark, folders, LOAD_SCHEMA).where(F.col("kind") == kind)
+
+
 def loaded_placements(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        _written_table(spark, out, LOAD_SCHEMA)
-        .where(F.col("kind") == "placement")
-        .select(*PLACEMENT_COLUMNS)
-    )
+    return _loaded(spark, out, KIND_PLACEMENT).select(*PLACEMENT_COLUMNS)
 
 
 def loaded_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        _written_table(spark, out, LOAD_SCHEMA)
-        .where(F.col("kind") == "quarantine")
-        .select("file_name", "line_no", "line", "reason")
-    )
+    return _loaded(spark, out, KIND_QUARANTINE).select("file_name", "line_no", "line", "reason")

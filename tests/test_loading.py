@@ -165,8 +165,37 @@ def test_stream_ingest_and_counts(spark, out_dir):
     assert_same(live.stream_cell_heat(spark, landing, f"{out_dir}/heat"), con, reference_sql("heat_shades"))
     closed = live.stream_hourly_counts_watermarked(spark, landing, f"{out_dir}/closed")
     exact = dict(con.execute(reference_sql("hourly_counts")).fetchall())
-    for r in closed.collect():
-        assert r["modification_count"] <= exact[r["hour"]]
+    # All files came in one batch, so no line was late; only the last hours are open.
+    assert {r["hour"]: r["modification_count"] for r in closed.collect()} == exact
+    still_open = sorted(r["hour"] for r in closed.collect() if not r["closed"])
+    assert still_open == sorted(exact)[-len(still_open):] and 1 <= len(still_open) <= 3
+
+
+def test_closed_hours_take_no_more_lines(spark, out_dir):
+    # Made-up lines: the second file brings one for a closed hour and one for an open hour.
+    def line(time: str) -> str:
+        return f'2026-06-12 {time} UTC,u,#E8452C,"1,1"'
+
+    landing = f"{out_dir}/landing"
+    _write_files(landing, {"a.csv": ["head", line("00:10:00"), line("03:00:00")]})
+    live.stream_hourly_counts_watermarked(spark, landing, f"{out_dir}/out")
+    _write_files(landing, {"b.csv": ["head", line("00:20:00"), line("01:30:00")]})
+    rows = live.stream_hourly_counts_watermarked(spark, landing, f"{out_dir}/out").collect()
+    assert sorted((r["hour"][-2:], r["modification_count"], r["closed"]) for r in rows) == [
+        ("00", 1, True), ("01", 1, False), ("03", 1, False),
+    ]
+
+
+def test_streams_read_a_file_in_several_splits(spark, out_dir):
+    data_dir = sf_dir("sf0.001")
+    _land(spark, data_dir, f"{out_dir}/landing")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        loaded = live.stream_ingest_files(spark, f"{out_dir}/landing", f"{out_dir}/ingest")
+        assert_same(loaded, duck(data_dir), reference_sql("all_placements"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
 def test_published_reports_read_back(spark, out_dir):
@@ -229,16 +258,16 @@ def test_live_table_compaction(spark, out_dir):
     out = f"{out_dir}/colors"
     live.stream_color_counts(spark, landing, out, files_per_batch=1)
     schema = "color STRING, modification_count BIGINT"
-    before = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch"))
+    before = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema))
     assert live.compact_live_table(spark, f"{out}/table", ["color"], schema) is not None
     assert live.compact_live_table(spark, f"{out}/table", ["color"], schema) is None
-    after = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch"))
+    after = spark_rows(live.read_live_table(spark, f"{out}/table", ["color"], schema))
     assert after == before
     _land(spark, data_dir, landing, names=names[1:])
     final = live.stream_color_counts(spark, landing, out, files_per_batch=1)
     assert_same(final, con, reference_sql("color_counts"))
     live.compact_live_table(spark, f"{out}/table", ["color"], schema)
-    compacted = live.read_live_table(spark, f"{out}/table", ["color"], schema).drop("_batch")
+    compacted = live.read_live_table(spark, f"{out}/table", ["color"], schema)
     assert_same(compacted, con, reference_sql("color_counts"))
 
 
@@ -261,3 +290,14 @@ def test_load_that_stopped_in_its_commit_is_done_again(spark, out_dir):
     part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{base}/loaded/unfinished")
     assert ingest.ingest_new_log_files(spark, data_dir, f"{out_dir}/stopped").count() == whole
     assert ingest.placements_table(spark, f"{base}/loaded").count() == whole
+
+
+def test_a_later_delivery_is_added_to_the_loaded_files(spark, out_dir):
+    data_dir = sf_dir("sf0.001")
+    lines = placement_lines(spark, data_dir)
+    first = lines.agg({"file_name": "min"}).first()[0]
+    registry, loaded = f"{out_dir}/registry", f"{out_dir}/loaded"
+    ingest.start_registry(loaded_files(spark, data_dir).limit(0), registry)
+    ingest.load_lines(lines.where(lines.file_name == first), registry, loaded)
+    ingest.load_lines(lines, registry, loaded)
+    assert_same(ingest.placements_table(spark, loaded), duck(data_dir), reference_sql("all_placements"))
