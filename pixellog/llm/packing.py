@@ -9,8 +9,10 @@ the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,31 @@ SPLIT_PATTERN = (
 )
 
 
+class Vocabulary(NamedTuple):
+    """Ids of byte tokens, and of special tokens, which are found whole in a text."""
+
+    ranks: dict[bytes, int]
+    special_tokens: dict[str, int]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Vocabulary of a rank file: lines of a base64 token and its id."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Tokens that a tokenizer file adds to its vocabulary, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    for token in added:
+        if token["lstrip"] or token["rstrip"] or token["single_word"]:
+            raise ValueError(f"{path}: {token['content']} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in added}
+
+
 def token_pieces(
-    documents: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int, columns: list[str]
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, columns: list[str]
 ) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
@@ -42,20 +61,21 @@ def token_pieces(
     are cut; all their pieces are full but the first. Returns ``columns`` of the
     document with ``piece``, ``start``, ``length`` and ``ids``, the ids as
     unsigned 32-bit little-endian numbers. Null text counts as empty, whose only
-    id is ``end_id``. Special tokens written in a text are ordinary text.
+    id is ``end_id``. A special token written in a text becomes its single id.
     """
     ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     kept = documents.select(F.coalesce("text", F.lit("")).alias("_text"), *columns)
     fields = [f"{name} {kind}" for name, kind in kept.dtypes[1:]]
     schema = ", ".join([*fields, "piece int", "start long", "length long", "ids binary"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        ranks, special_tokens = shared.value
+        coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
         for batch in batches:
             rows = []
             for place, text in enumerate(batch.column(0).to_pylist()):
-                ids = np.array([*coder.encode_ordinary(text), end_id], "<u4")
+                ids = np.array([*coder.encode(text, allowed_special="all"), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -127,32 +147,33 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def default_ranks() -> dict[bytes, int]:
+def default_vocabulary() -> Vocabulary:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return Vocabulary(read_ranks(f"{path}.tiktoken"), read_special_tokens(f"{path}.json"))
 
 
 def pack_documents(
-    documents: DataFrame, capacity: int = 1024, end_id: int = 2, ranks: dict[bytes, int] | None = None
+    documents: DataFrame, capacity: int = 1024, end_id: int = 2, vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """Where each piece of each document goes, without its ids.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     Rows that repeat an id are packed each on their own.
     """
-    pieces = token_pieces(documents, ranks or default_ranks(), capacity, end_id, ["doc_id"])
+    pieces = token_pieces(documents, vocabulary or default_vocabulary(), capacity, end_id, ["doc_id"])
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def packed_sequences(
-    documents: DataFrame, capacity: int = 1024, end_id: int = 2, ranks: dict[bytes, int] | None = None
+    documents: DataFrame, capacity: int = 1024, end_id: int = 2, vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """Training sequences: ``sequence_id, input_ids, doc_ids, starts``.
 
     ``input_ids`` has at most ``capacity`` ids; ``starts`` holds the offset of
     each piece in it and ``doc_ids`` the document that it comes from.
     """
-    pieces = token_pieces(documents, ranks or default_ranks(), capacity, end_id, ["doc_id"])
+    pieces = token_pieces(documents, vocabulary or default_vocabulary(), capacity, end_id, ["doc_id"])
     packed = pack_pieces(pieces.select("doc_id", "length", "ids"), capacity)
     # A sequence has at most ``capacity`` pieces, since each holds an id.
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

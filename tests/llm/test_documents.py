@@ -88,6 +88,8 @@ def test_plan_fills_sequences():
 
 def test_packing_covers_every_token_once(spark):
     rows = ODD + [(i, "Some words, in line %d! " % i * (i % 90), "a") for i in range(10, 300)]
+    # Made-up texts that hold a special token.
+    rows += [(400, "a<|endoftext|>b", "a"), (401, "one  <|endoftext|>\n<|endoftext|><|endoftext|", "a")]
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = Counter()
     for doc_id, text, _ in rows:
