@@ -122,10 +122,21 @@ VALUES = {
     "192.168.10.7": r"\d+\.\d+\.\d+\.\d+",
     "2023-02-28": r"\d{4}-\d\d-\d\d",
     "29.02.2024": r"\d\d\.\d\d\.\d{4}",
+    "1984-05-31T08:00:00Z": r"\d{4}-\d\d-\d\dT08:00:00Z",
+    "05/31/1984": r"\d\d/\d\d/\d{4}",
+    "31/05/1984": r"\d\d/\d\d/\d{4}",
+    "1984/05/31": r"\d{4}/\d\d/\d\d",
+    "5551234567": r"\d{10}",
+    "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+    "+49 30 12345678": r"\+49 \d\d \d{8}",
+    "01 23 45 67 89": r"\d\d( \d\d){4}",
+    "030 12345678": r"\d{3} \d{8}",
+    "DE89370400440532013000": r"DE\d{20}",
+    "GB29 NWBK 6016 1331 9268 19": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
     "123-45-6789": r"\d{3}-\d\d-\d{4}",
     "Ann.Lee.07@mail.example.com": r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\.\d\d@mail\.example\.com",
 }
-UNTOUCHED = ["4111 1111 1111 1112", "2023-02-30", "000-45-6789", "999.1.1.1", "1234567", "v1.2.3", "a@b"]
+UNTOUCHED = ["4111 1111 1111 1112", "2023-02-30", "000-45-6789", "999.1.1.1", "1234567", "v1.2.3", "a@b", "DE88 3704 0044 0532 0130 00"]
 
 
 def luhn(digits: str) -> bool:
@@ -144,6 +155,8 @@ def test_pseudonyms_keep_form_and_links(spark):
     for new, (old, form) in zip(parts, VALUES.items()):
         assert new != old and re.fullmatch(form, new), (old, new)
     assert luhn(parts[0].replace(" ", "")) and luhn(parts[1])
+    accounts = [new.replace(" ", "") for new in parts if new[:2] in ("DE", "GB")][:2]
+    assert [int("".join(str(int(c, 36)) for c in a[4:] + a[:4])) % 97 for a in accounts] == [1, 1]
     other = {row["doc_id"]: row for row in with_pseudonyms(docs, "other key").collect()}
     assert other[2]["text"] != got[2]["text"]
     assert with_pseudonyms(documents(spark, []), "key").collect() == []
@@ -157,6 +170,8 @@ def test_pseudonyms_keep_form_and_links(spark):
         [f"665-{i // 100 + 1:02d}-{i % 100 + 1:04d}" for i in range(1500)] + [f"899-99-{i + 1:04d}" for i in range(1500)],
         [f"(212) 555-{i:04d}" for i in range(3000)],
         [f"u{i}@example.com" for i in range(3000)],
+        [f"{m:02d}/{d:02d}/{y}" for y in range(1980, 1984) for m in range(1, 29) for d in range(1, 29) if min(m, d) <= 12],
+        [f"+49 30 {i:08d}" for i in range(3000)],
     ],
 )
 def test_different_values_stay_different(spark, values):
