@@ -4,7 +4,8 @@ Templates are cut into runs of three words; winnowing keeps the smallest hash
 of every three neighbouring runs, so any five words that a document shares with
 a template leave a common fingerprint. An inverted index of the templates'
 fingerprints names the candidates, and a banded alignment of words then tells
-which part of the template is there and where.
+which part of the template is there and where. Words that tell a license from
+its relatives, such as its name and version, must be there exactly.
 """
 
 from __future__ import annotations
@@ -65,13 +66,22 @@ def align(template: np.ndarray, words: np.ndarray, first: int, band: int) -> tup
     return found, start, end
 
 
+def holds(words: np.ndarray, phrases: list[bytes]) -> bool:
+    """Whether each phrase, given as the bytes of its word hashes, is in ``words``."""
+    text = words.tobytes()
+    return all(phrase in text for phrase in phrases)
+
+
 class LicenseIndex:
     """Inverted index from fingerprints to the places of templates that hold them."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.hasher = WordHasher()
-        self.templates = [
-            (name, self.hasher.words([text.lower().encode()])[0]) for name, texts in notices.items() for text in texts
+        self.templates = [(name, self.words(text)) for name, texts in notices.items() for text in texts]
+        self.phrases = [
+            [self.words(phrase).tobytes() for phrase in re.findall(r"\{(.*?)\}", text)]
+            for texts in notices.values()
+            for text in texts
         ]
         self.places = defaultdict(list)
         for number, (_, words) in enumerate(self.templates):
@@ -79,6 +89,9 @@ class LicenseIndex:
                 self.places[int(run)].append((number, int(place)))
         self.runs = np.array(sorted(self.places), np.uint64)
 
+    def words(self, text: str) -> np.ndarray:
+        return self.hasher.words([text.lower().encode()])[0]
+
     def matches(self, text: str, words: np.ndarray, runs: np.ndarray, places: np.ndarray, coverage: float) -> list[tuple]:
         """Non-overlapping matches in one text: license, coverage, start and end character."""
         starts = defaultdict(set)
@@ -93,8 +106,11 @@ class LicenseIndex:
                 if last is not None and diagonal - last <= band:
                     continue
                 last = diagonal
+                # A look at the phrases first saves most alignments with related licenses.
+                if not holds(words[max(0, diagonal - band) : max(0, diagonal + len(template) + 2 * band)], self.phrases[number]):
+                    continue
                 equal, start, end = align(template, words, diagonal, band)
-                if equal >= coverage * len(template):
+                if equal >= coverage * len(template) and holds(words[start : end + 1], self.phrases[number]):
                     found.append((-equal / len(template), -equal, start, end, name))
         kept: list[tuple] = []
         for match in sorted(found):
@@ -110,7 +126,7 @@ def find_licenses(documents: DataFrame, notices: dict[str, list[str]] = NOTICES,
     """``doc_id, license, coverage, start, end``: one row for each license text found.
 
     ``coverage`` is the share of the template's words that the document has in
-    order; ``start`` and ``end`` are character positions in the text. Where
+    order, among them all that ``notices`` has in braces; ``start`` and ``end`` are character positions in the text. Where
     templates overlap, the best covered one is kept. Null and empty texts have
     no matches; rows that repeat an id report each on their own.
     """

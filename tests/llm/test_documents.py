@@ -180,6 +180,32 @@ def test_different_values_stay_different(spark, values):
     assert None not in new
 
 
+def test_related_licenses_are_told_apart(spark):
+    free = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+        "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        free.format("General Public License", "3"): "GPL-3.0",
+        free.format("General Public License", "2"): "GPL-2.0",
+        free.format("Affero General Public License", "3"): "AGPL-3.0",
+        free.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        free.format("Lesser General Public License", "3"): "LGPL-3.0",
+        "Released under the MIT License.": "MIT",
+        "Released under the BSD License.": "BSD",
+        "Released under the zlib License.": "Zlib",
+        "Released under the Example License.": None,
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the Eclipse Public License, version 2.0.": "EPL-2.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC0 1.0.": "CC0-1.0",
+    }
+    found = find_licenses(documents(spark, [(i, f"Some text. {text} More text.", "a") for i, text in enumerate(texts)]))
+    got = sorted((row["doc_id"], row["license"]) for row in found.collect())
+    assert got == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
 def test_licenses(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     changed = "This work is licensed under the GNU General Public License, their version 3."
