@@ -5,9 +5,10 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixellog.llm.credentials import ACCESS, ASSIGN, CREDENTIAL, HEX, with_secrets
 from pixellog.llm.cross_polytope import nearest_by_cosine
 from pixellog.llm.licenses import find_licenses
 from pixellog.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from pixellog.llm.near_duplicates import with_classes
 from pixellog.llm.packing import pack_documents
 from pixellog.llm.pivot_distance import largest_inner_products
 from pixellog.llm.pseudonyms import with_pseudonyms
+from pixellog.llm.repetition import with_repetition
 from pixellog.llm.sharding import shard_documents
 from pixellog.llm.toxicity import ToxicityModel, held_out
 from pixellog.llm.warc import assemble_captures, read_records, write_archives
@@ -105,3 +107,62 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def joined_spans(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where.
+
+    ``base_sha256`` is a digest of the spans that plain patterns find; ``spans``
+    also has credentials that were recognized by their guessing cost, and
+    ``most_bits`` tells how hard the hardest value in a credential's place is.
+    """
+    found = with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    secrets = F.col("secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter(secrets, lambda s: s["kind"] != CREDENTIAL)
+    return found.select(
+        "doc_id",
+        *map(count, (ASSIGN, ACCESS, HEX)),
+        F.sha2(joined_spans(plain), 256).alias("base_sha256"),
+        joined_spans(secrets).alias("spans"),
+        F.array_max(F.transform(secrets, lambda s: s["bits"])).alias("most_bits"),
+    )
+
+
+def word_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: the one with most periods, and digests of all.
+
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, and
+    ``collapsed_sha256`` the text without the words that a run repeats.
+    """
+    runs = F.col("repetition.runs")
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    # Doubles tell all quotients apart up to 67 million words.
+    ranked = F.transform(
+        runs, lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))
+    )
+    found = with_repetition(documents.select("doc_id", "text")).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        F.array_max(ranked).alias("best"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("repetition.collapsed", 256).alias("collapsed_sha256"),
+    )
+    start, length, period = -F.col("best.start"), F.col("best.length"), -F.col("best.period")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
