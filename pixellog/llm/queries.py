@@ -14,6 +14,7 @@ from pixellog.llm.licenses import find_licenses
 from pixellog.llm.mixing import mix_sources
 from pixellog.llm.near_duplicates import with_classes
 from pixellog.llm.packing import pack_documents
+from pixellog.llm.phrases import collocations
 from pixellog.llm.pivot_distance import largest_inner_products
 from pixellog.llm.pseudonyms import with_pseudonyms
 from pixellog.llm.repetition import with_repetition
@@ -166,3 +167,8 @@ def word_runs(documents: DataFrame) -> DataFrame:
         "runs_sha256",
         "collapsed_sha256",
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language in the documents that hold together best."""
+    return collocations(read_table(spark, data_dir, "documents"))
