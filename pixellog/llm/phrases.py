@@ -27,6 +27,8 @@ UNKNOWN_LANGUAGE = "und"
 # Text in one bucket; its occurrences take about ten times as much memory while they are sorted.
 BUCKET_BYTES, MOST_BUCKETS = 16 << 20, 100_000
 LONGEST_PHRASE = 4
+# How well a phrase holds together at a cut. Decimals, since the product may not fit a long.
+SCORE = "(cast(f AS decimal(28, 0)) * 2000000BD) div cast(l + r AS decimal(20, 0))"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Signs that end a piece. One of them, which no word holds, then stands for all.
@@ -167,9 +169,7 @@ def collocations(documents: DataFrame, least: int = 30, most: int = 2000, covere
         .join(parts, ["lang", "part"])
         .withColumnRenamed("part_f", "r")
     )
-    # Decimals, since the product may not fit a long.
-    score = F.expr("(cast(f AS decimal(28, 0)) * 2000000BD) div cast(l + r AS decimal(20, 0))")
-    weakest = halves.groupBy("lang", "phrase", "f", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("cut"))
+    weakest = halves.groupBy("lang", "phrase", "f", "n").agg(F.min(F.struct(F.expr(SCORE).alias("score"), "cut", "l", "r")).alias("cut"))
 
     # All phrases of two words or more inside a longer one.
     sizes = F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size")
