@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pixellog.llm.positions import number_within
 from pixellog.session import cut_lineage, ship_package
@@ -30,10 +31,11 @@ SPLIT_PATTERN = (
 
 
 class Vocabulary(NamedTuple):
-    """Ids of byte tokens, and of special tokens, which are found whole in a text."""
+    """Ids of byte tokens, and of special tokens, which are found whole in a text; the tokenizer file that has both."""
 
     ranks: dict[bytes, int]
     special_tokens: dict[str, int]
+    definition: str
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,6 +54,21 @@ def read_special_tokens(path: str) -> dict[str, int]:
     return {token["content"]: token["id"] for token in added}
 
 
+class Coder:
+    """Turns texts into ids: the same ones as the tokenizer file gives, but faster."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, special_tokens, self.definition = vocabulary
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            # Its pattern gives up on white space of about a million signs.
+            return Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, columns: list[str]
 ) -> DataFrame:
@@ -70,12 +87,11 @@ def token_pieces(
     schema = ", ".join([*fields, "piece int", "start long", "length long", "ids binary"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, special_tokens = shared.value
-        coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
+        coder = Coder(shared.value)
         for batch in batches:
             rows = []
             for place, text in enumerate(batch.column(0).to_pylist()):
-                ids = np.array([*coder.encode(text, allowed_special="all"), end_id], "<u4")
+                ids = np.array([*coder.ids(text), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
@@ -150,7 +166,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def default_vocabulary() -> Vocabulary:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
-    return Vocabulary(read_ranks(f"{path}.tiktoken"), read_special_tokens(f"{path}.json"))
+    with open(f"{path}.json", encoding="utf-8") as file:
+        return Vocabulary(read_ranks(f"{path}.tiktoken"), read_special_tokens(f"{path}.json"), file.read())
 
 
 def pack_documents(

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# A name begins where no sign of a name comes before it, or where the last match ended, so that long words are
+# read once. Only single signs repeat: repeated groups would fill the stack on a long name.
+_NAME_SIGN = "[A-Za-z0-9._%+-]"
+EMAIL = rf"(?:(?<!{_NAME_SIGN})|\G){_NAME_SIGN}++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{{2,}}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
 _PHONES = (

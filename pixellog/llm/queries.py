@@ -5,6 +5,9 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from pixellog.llm.warc import assemble_captures, read_records, write_archives
 from pixellog.session import scratch_path
 from pixellog.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Every document whose probability of being toxic reaches this is rejected.
 TOXIC_SCORE = 0.3
 # Names the Spark setting with the secret key of the pseudonyms.
@@ -32,7 +37,11 @@ SHARDS = 24
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY, "set-a-secret-key")
+    """The secret key of the session; without one, a random key is drawn and used until the session ends."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        logger.warning("%s is not set: pseudonyms of this session will not match those of others", PSEUDONYM_KEY)
+        spark.conf.set(PSEUDONYM_KEY, token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def every_fiftieth(vectors: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -16,6 +17,7 @@ from pixellog.llm.licenses import find_licenses
 from pixellog.llm.mixing import mix_sources, poisson_table
 from pixellog.llm.packing import pack_documents, packed_sequences, plan_sequences
 from pixellog.llm.pseudonyms import pseudonym, with_pseudonyms
+from pixellog.llm.queries import PSEUDONYM_KEY, pseudonym_key
 from pixellog.llm.sharding import shard_documents
 
 # Extra columns whose names the operators use themselves.
@@ -162,6 +164,48 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert with_pseudonyms(documents(spark, []), "key").collect() == []
 
 
+# Made-up texts with long runs, which pattern engines are slow on or give up on.
+LONG = {
+    "letters": "a" * 1_000_000,
+    "spaces": " " * 1_000_000 + "end",
+    "lines": "\n" * 1_000_000,
+    "dotted name": "x@" + "ab." * 300_000 + "com",
+    "names": "a@b.com-" * 50_000,
+    "dots": "." * 1_000_000,
+    "digits": "7" * 1_000_000,
+}
+
+
+def test_long_runs(spark):
+    docs = documents(spark, [(i, text, "a") for i, text in enumerate(LONG.values())])
+    begun = time.time()
+    changed = {row["doc_id"]: row["text"] for row in with_pseudonyms(docs, "key").collect()}
+    for i, (name, text) in enumerate(LONG.items()):
+        assert (changed[i] != text) == ("name" in name) and len(changed[i]) == len(text), name
+    assert time.time() - begun < 60
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = [len(coder.encode(text, add_special_tokens=False).ids) + 1 for text in LONG.values()]
+    got = Counter()
+    for row in pack_documents(docs).collect():
+        got[row["doc_id"]] += row["length"]
+    assert [got[i] for i in range(len(LONG))] == want
+    assert time.time() - begun < 120
+
+
+def test_pseudonyms_right_after_each_other(spark):
+    docs = documents(spark, [(1, "ann@example.com.x@example.org ann@example.com", "a")])
+    first, last = with_pseudonyms(docs, "key").first()["text"].split(" ")
+    assert first.startswith(last) and not first.endswith(".x@example.org")
+
+
+def test_session_draws_a_key(spark):
+    spark.conf.unset(PSEUDONYM_KEY)
+    key = pseudonym_key(spark)
+    assert len(key) == 64 and pseudonym_key(spark) == key
+    spark.conf.unset(PSEUDONYM_KEY)
+    assert pseudonym_key(spark) != key
+
+
 @pytest.mark.parametrize(
     "values",
     [
