@@ -66,3 +66,12 @@ def hour_label(ts: Column) -> Column:
     through a time zone.
     """
     return F.substring(ts.cast("string"), 1, 13)
+
+
+# Microseconds in a second.
+MICROS = 1_000_000
+
+
+def micros(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ wall time since the start of 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -163,6 +163,30 @@ def canvas_state_at(
     return state.select("x", "y", latest_color(F.col("_key")).alias("color"), "last_ts")
 
 
+def final_canvas_authors(
+    placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
+) -> DataFrame:
+    """Per user: distinct cells painted, and cells whose last placement is theirs.
+
+    Columns ``user_id, painted_cells, surviving_cells``. The last placement of a
+    cell has the latest time, then the smallest color, then the smallest user.
+    Time and color are one number, so the latest placement of each user on each
+    cell and of each cell is found by hashing. Users are compared only where
+    several share a cell's greatest number.
+    """
+    latest = F.max(latest_key(F.col("ts"), F.col("color"))).alias("_key")
+    painted = cut_lineage(
+        placements.where(on_canvas(width=width, height=height)).groupBy("x", "y", "user_id").agg(latest)
+    )
+    last = painted.groupBy("x", "y").agg(F.max("_key").alias("_key"))
+    authors = painted.join(last, ["x", "y", "_key"]).groupBy("x", "y").agg(F.min("user_id").alias("user_id"))
+    surviving = authors.groupBy("user_id").agg(F.count(F.lit(1)).alias("surviving_cells"))
+    per_user = painted.groupBy("user_id").agg(F.count(F.lit(1)).alias("painted_cells"))
+    return per_user.join(surviving, "user_id", "left").select(
+        "user_id", "painted_cells", F.coalesce("surviving_cells", F.lit(0).cast("long")).alias("surviving_cells")
+    )
+
+
 def canvas_state_pixels(
     placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
 ) -> DataFrame:

@@ -20,11 +20,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixellog.operators.components import connected_labels
-from pixellog.operators.counts import CANVAS_HEIGHT, CANVAS_WIDTH, TILE_SIZE, on_canvas
+from pixellog.operators.counts import CANVAS_HEIGHT, CANVAS_WIDTH, COUNT, TILE_SIZE, on_canvas
+from pixellog.operators.sizing import broadcast_if_small
 from pixellog.session import cut_lineage, ship_package
 
 LOCAL_SCHEMA = "x INT, y INT, color STRING, local_root LONG"
@@ -109,23 +110,35 @@ def _border_links(local: DataFrame, tile: int) -> DataFrame:
     return links[0].unionByName(links[1])
 
 
-def dominant_color_regions(
+def region_cells(
     dominant: DataFrame,
     width: int = CANVAS_WIDTH,
     height: int = CANVAS_HEIGHT,
     tile: int = TILE_SIZE,
 ) -> DataFrame:
-    """Regions of a dominant-color table ``x, y, color`` (off-canvas cells ignored).
+    """The region of every on-canvas cell of a dominant-color table ``x, y, color``.
 
-    Columns ``region_id, color, n_cells, min_x, max_x, min_y, max_y``.
+    Columns ``x, y, color, region_id``, stored once: at most one row per cell of
+    the canvas, however long the log is.
     """
     cells = dominant.where(on_canvas(width=width, height=height)).select("x", "y", "color")
     local = cut_lineage(_local_labels(cells, tile, width))
     merged = connected_labels(_border_links(local, tile))
-    labelled = local.join(
-        merged.withColumnRenamed("node", "local_root"), "local_root", "left"
-    ).withColumn("region_id", F.coalesce("label", "local_root"))
-    return labelled.groupBy("region_id").agg(
+    labelled = local.join(merged.withColumnRenamed("node", "local_root"), "local_root", "left")
+    return cut_lineage(labelled.select("x", "y", "color", F.coalesce("label", "local_root").alias("region_id")))
+
+
+def dominant_color_regions(
+    dominant: DataFrame,
+    width: int = CANVAS_WIDTH,
+    height: int = CANVAS_HEIGHT,
+    tile: int = TILE_SIZE,
+) -> DataFrame:
+    """Regions of a dominant-color table ``x, y, color`` (off-canvas cells ignored).
+
+    Columns ``region_id, color, n_cells, min_x, max_x, min_y, max_y``.
+    """
+    return region_cells(dominant, width, height, tile).groupBy("region_id").agg(
         F.min("color").alias("color"),
         F.count(F.lit(1)).alias("n_cells"),
         F.min("x").alias("min_x"),
@@ -133,3 +146,72 @@ def dominant_color_regions(
         F.min("y").alias("min_y"),
         F.max("y").alias("max_y"),
     )
+
+
+def region_outlines(cells: DataFrame) -> DataFrame:
+    """Cells of :func:`region_cells` with a neighbour that is not of their region: ``x, y, region_id``.
+
+    Every cell tells its region to its four neighbours. A cell that hears its own
+    region from all four lies inside. One aggregation by place compares them all,
+    so the canvas is never joined with itself.
+    """
+
+    def tell(dx: int, dy: int) -> Column:
+        own = (dx, dy) == (0, 0)
+        return F.struct(
+            (F.col("x") + dx).alias("x"),
+            (F.col("y") + dy).alias("y"),
+            (F.col("region_id") if own else F.lit(None).cast("long")).alias("own"),
+            (F.lit(None).cast("long") if own else F.col("region_id")).alias("near"),
+        )
+
+    told = cells.select(F.inline(F.array(*(tell(*step) for step in ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))))))
+    heard = told.groupBy("x", "y").agg(
+        F.max("own").alias("region_id"), F.count("near").alias("n"), F.min("near").alias("least"), F.max("near").alias("most")
+    )
+    inside = (F.col("n") == 4) & (F.col("least") == F.col("region_id")) & (F.col("most") == F.col("region_id"))
+    return heard.where(F.col("region_id").isNotNull() & ~inside).select("x", "y", "region_id")
+
+
+def built_placements(placements: DataFrame, cells: DataFrame) -> DataFrame:
+    """Who built each region of :func:`region_cells`: placements in its color on its cells.
+
+    Columns ``region_id, user_id, modification_count, first_ts, last_ts``.
+    Placements are first counted per cell, color and user, so neither a busy cell
+    nor a busy user gathers rows in the join.
+    """
+    counted = placements.where(on_canvas()).groupBy("x", "y", "color", "user_id").agg(
+        F.count(F.lit(1)).alias(COUNT), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return counted.join(broadcast_if_small(cells), ["x", "y", "color"]).groupBy("region_id", "user_id").agg(
+        F.sum(COUNT).alias(COUNT), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def artwork_builders(placements: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per region: its builders, the leading one and the time of work.
+
+    Columns ``region_id, color, n_cells, modification_count, builders, top_user,
+    top_user_count, first_ts, last_ts``; ties for the lead go to the smallest
+    user. Every region has builders, since placements made its color dominant.
+    """
+    regions = cells.groupBy("region_id").agg(F.min("color").alias("color"), F.count(F.lit(1)).alias("n_cells"))
+    leader = F.min(F.struct((-F.col(COUNT)).alias("rank"), "user_id"))
+    built = built_placements(placements, cells).groupBy("region_id").agg(
+        F.sum(COUNT).alias(COUNT),
+        F.count(F.lit(1)).alias("builders"),
+        leader.alias("leader"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    return regions.join(built, "region_id").select(
+        "region_id",
+        "color",
+        "n_cells",
+        COUNT,
+        "builders",
+        F.col("leader.user_id").alias("top_user"),
+        (-F.col("leader.rank")).alias("top_user_count"),
+        "first_ts",
+        "last_ts",
+    )

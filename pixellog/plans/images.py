@@ -15,6 +15,7 @@ from pixellog.functions import colors as C
 from pixellog.operators import canvas as V
 from pixellog.operators.counts import on_canvas
 from pixellog.operators import raster as R
+from pixellog.operators.regions import region_cells, region_outlines
 from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
 from pixellog.sinks.reports import read_table, write_table
@@ -23,6 +24,7 @@ from pixellog.sinks.reports import read_table, write_table
 HEATMAP_PNG = "modification-count-by-coordinate.png"
 DOMINANT_PNG = "most-placed-color-by-coordinate.png"
 CANVAS_PNG = "canvas-state.png"
+REGIONS_PNG = "dominant-color-regions.png"
 
 
 def _image_job(spark, data_dir, out_dir, name, build, keep) -> DataFrame:
@@ -57,6 +59,18 @@ def canvas_state_image(
     )
 
 
+def dominant_color_regions_image(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Outline cells ``x, y, region_id`` of the connected color regions; writes them in black as a PNG."""
+    out = output_dir(spark, out_dir)
+    cells = region_cells(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
+    outlines = cut_lineage(region_outlines(cells))
+    black = (F.lit(0).alias(name) for name in "rgb")
+    R.write_png(outlines.select("x", "y", *black), f"{out}/{REGIONS_PNG}")
+    return outlines
+
+
 def _tiles_job(spark, data_dir, out_dir, name, build) -> DataFrame:
     out = output_dir(spark, out_dir)
     pixels = build(valid_log_placements(spark, data_dir)).select("x", "y", "r", "g", "b")

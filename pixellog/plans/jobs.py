@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pixellog.operators import approx as A
 from pixellog.operators import canvas as V
 from pixellog.operators import counts as K
+from pixellog.operators import intervals as I
 from pixellog.operators import lines as L
 from pixellog.operators import palette as PAL
 from pixellog.operators import regions as R
@@ -313,6 +314,27 @@ def dominant_color_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.dominant_color_regions(V.dominant_color_cells(valid_log_placements(spark, data_dir)))
 
 
+def artwork_builders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connected color region: its builders, the leading one and the time of work."""
+    placements = valid_log_placements(spark, data_dir)
+    return R.artwork_builders(placements, R.region_cells(V.dominant_color_cells(placements)))
+
+
+def final_canvas_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: cells painted, and cells still theirs at the end."""
+    return V.final_canvas_authors(valid_log_placements(spark, data_dir))
+
+
+def users_breaking_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who placed again within five minutes, and how often."""
+    return I.users_breaking_cooldown(valid_log_placements(spark, data_dir))
+
+
+def cell_repaint_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell: number, shortest and median time between its placements."""
+    return I.cell_repaint_intervals(valid_log_placements(spark, data_dir))
+
+
 def hourly_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: first-time users and the running number of users seen."""
     return K.hourly_new_users(valid_log_placements(spark, data_dir))

@@ -45,6 +45,9 @@ CASES = [
     (jobs.palette_color_counts, "palette_color_counts"),
     (jobs.off_palette_colors, "off_palette_colors"),
     (jobs.report_count_ranges, "report_count_ranges"),
+    (jobs.users_breaking_cooldown, "users_breaking_cooldown"),
+    (jobs.cell_repaint_intervals, "cell_repaint_intervals"),
+    (jobs.final_canvas_authors, "final_canvas_authors"),
 ]
 
 
@@ -59,7 +62,7 @@ def test_header_removal_without_broadcasts(spark, monkeypatch):
     # Force the shuffle-join path used when the heads table is too large.
     from pixellog.operators import lines as L
 
-    monkeypatch.setattr(L, "HEADS_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(L, "broadcast_if_small", lambda side: side)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

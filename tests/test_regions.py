@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from collections import deque
+import datetime as dt
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 
-from pixellog.operators.regions import dominant_color_regions, label_components
-from pixellog.plans import jobs
+from pixellog.functions.png import decode_png
+from pixellog.operators.regions import (
+    artwork_builders,
+    dominant_color_regions,
+    label_components,
+    region_cells,
+    region_outlines,
+)
+from pixellog.plans import images, jobs
+from pixellog.sinks.files import read_bytes
 from tests.conftest import sf_dir
 
 
@@ -79,3 +88,71 @@ def test_regions_of_the_log(spark):
         for r in jobs.dominant_color_regions(spark, data_dir).collect()
     }
     assert got == brute_regions(cells, 2000)
+
+
+def brute_cells(cells, width):
+    """Region of each cell, from the regions' own cells."""
+    labels = {}
+    for x, y, color in sorted(cells, key=lambda c: (c[1], c[0])):
+        if (x, y) in labels:
+            continue
+        queue, labels[x, y] = [(x, y)], y * width + x
+        of = {(a, b): c for a, b, c in cells}
+        while queue:
+            a, b = queue.pop()
+            for near in ((a + 1, b), (a - 1, b), (a, b + 1), (a, b - 1)):
+                if near not in labels and of.get(near) == color:
+                    labels[near] = y * width + x
+                    queue.append(near)
+    return labels
+
+
+def test_outlines_and_builders(spark):
+    rng = np.random.default_rng(8)
+    colors = ["#AAAAAA", "#aaaaaa"]
+    cells = [(x, y, colors[int(x > 7 + rng.integers(0, 2))]) for x in range(16) for y in range(12) if rng.random() < 0.95]
+    labelled = region_cells(spark.createDataFrame(cells, "x int, y int, color string"), 16, 12, tile=4)
+    want = brute_cells(cells, 16)
+    assert {(r["x"], r["y"]): r["region_id"] for r in labelled.collect()} == want
+    outline = {
+        (x, y, region)
+        for (x, y), region in want.items()
+        if any(want.get(near) != region for near in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)))
+    }
+    assert {tuple(r) for r in region_outlines(labelled).collect()} == outline and len(outline) < len(cells)
+
+    # Made-up placements: some in other colors or off the painted cells, which build nothing.
+    start = dt.datetime(2026, 6, 12, 13)
+    placed = [
+        (start + dt.timedelta(seconds=int(rng.integers(0, 9999))), f"u{rng.integers(0, 4)}", colors[rng.integers(0, 2)], int(rng.integers(0, 18)), int(rng.integers(0, 12)))
+        for _ in range(3000)
+    ]
+    placed += [(start, "", color, x, y) for x, y, color in cells]
+    color_of = {(x, y): color for x, y, color in cells}
+    per_region = defaultdict(list)
+    for ts, user, color, x, y in placed:
+        if color_of.get((x, y)) == color:
+            per_region[want[x, y]].append((ts, user))
+    rows = artwork_builders(spark.createDataFrame(placed, "ts timestamp_ntz, user_id string, color string, x int, y int"), labelled)
+    got = {r["region_id"]: tuple(r)[2:] for r in rows.collect()}
+    sizes = Counter(want.values())
+    for region, built in per_region.items():
+        users = Counter(user for _, user in built)
+        top, count = min(users.items(), key=lambda item: (-item[1], item[0]))
+        times = [ts for ts, _ in built]
+        assert got[region] == (sizes[region], len(built), len(users), top, count, min(times), max(times))
+    assert set(got) == set(sizes)
+
+
+def test_region_image_and_builders_of_a_log(spark, out_dir):
+    data_dir = sf_dir("odd")
+    regions = {r["region_id"]: r for r in jobs.dominant_color_regions(spark, data_dir).collect()}
+    built = jobs.artwork_builders(spark, data_dir).collect()
+    assert {(r["region_id"], r["color"], r["n_cells"]) for r in built} == {(i, r["color"], r["n_cells"]) for i, r in regions.items()}
+    assert all(r["modification_count"] >= r["n_cells"] and r["top_user_count"] <= r["modification_count"] for r in built)
+    outline = images.dominant_color_regions_image(spark, data_dir, out_dir).collect()
+    assert {r["region_id"] for r in outline} == set(regions)
+    image = decode_png(read_bytes(f"{out_dir}/{images.REGIONS_PNG}"))
+    black = {(int(x), int(y)) for y, x in np.argwhere((image == 0).all(axis=2))}
+    assert black == {(r["x"], r["y"]) for r in outline} and image.shape == (2000, 2000, 3)
+    assert int((image == 255).all(axis=2).sum()) + len(black) == 2000 * 2000
