@@ -1,11 +1,13 @@
-"""Command line: run a job over a data folder, or import raw log files.
+"""Command line: run a job over a data folder, or import or analyze raw log files.
 
     python -m pixellog import-logs LOG_FOLDER DATA_DIR
+    python -m pixellog analyze-log LOG_FILE OUT_DIR
     python -m pixellog JOB DATA_DIR [OUT_DIR] [--show N]
     python -m pixellog --list
 
-``import-logs`` reads a folder of delivered CSV log files and writes them as
-the ``placement_lines`` table of ``DATA_DIR``. ``JOB`` is any job of
+``import-logs`` adds those delivered CSV log files of a folder that the
+``placement_lines`` table of ``DATA_DIR`` lacks. ``analyze-log`` writes the three
+reports and the two images of one log file under ``OUT_DIR``. ``JOB`` is any job of
 :mod:`pixellog.plans` (for example ``refresh_all_outputs``, which writes the
 three reports and the two images under ``OUT_DIR``). The Spark session
 comes from the environment: master, checkpoint folder and other settings are
@@ -21,8 +23,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from pixellog.plans import images, ingest, jobs, reports
-from pixellog.sources.log_files import read_log_lines
-from pixellog.sources.tables import PLACEMENT_LINES, table_path
+from pixellog.plans.raw_log import import_raw_log_files
+
+
+# Jobs that read raw log files instead of a data folder.
+RAW_JOBS = {"import-logs": import_raw_log_files, "analyze-log": reports.analyze_raw_log_file}
 
 
 def available_jobs() -> dict:
@@ -38,29 +43,26 @@ def available_jobs() -> dict:
     return found
 
 
-def import_logs(spark: SparkSession, log_folder: str, data_dir: str) -> int:
-    """Write the lines of a folder of log files as ``placement_lines``; returns the line count."""
-    lines = read_log_lines(spark, log_folder)
-    lines.write.mode("errorifexists").parquet(table_path(data_dir, PLACEMENT_LINES))
-    return spark.read.parquet(table_path(data_dir, PLACEMENT_LINES)).count()
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pixellog", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", nargs="?", help="job name, or import-logs")
-    parser.add_argument("paths", nargs="*", help="DATA_DIR [OUT_DIR], or LOG_FOLDER DATA_DIR")
+    parser.add_argument("job", nargs="?", help="job name, import-logs or analyze-log")
+    parser.add_argument("paths", nargs="*", help="DATA_DIR [OUT_DIR], LOG_FOLDER DATA_DIR, or LOG_FILE OUT_DIR")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     table = available_jobs()
     if args.list or not args.job:
-        print("\n".join(["import-logs"] + sorted(table)))
+        print("\n".join([*RAW_JOBS, *sorted(table)]))
         return 0
     spark = SparkSession.builder.appName(f"pixellog {args.job}").getOrCreate()
-    if args.job == "import-logs":
+    if args.job in RAW_JOBS:
         if len(args.paths) != 2:
-            parser.error("import-logs needs LOG_FOLDER DATA_DIR")
-        print(f"{import_logs(spark, *args.paths)} lines imported")
+            parser.error(f"{args.job} needs two paths")
+        result = RAW_JOBS[args.job](spark, *args.paths)
+        if args.job == "import-logs":
+            print(f"{result.where('added').count()} lines imported")
+        else:
+            result.show(args.show, truncate=False)
         return 0
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see --list")

@@ -50,8 +50,12 @@ def dominant_color_cells(placements: DataFrame) -> DataFrame:
 
     Columns ``x, y, color, modification_count``; off-canvas cells included.
     """
-    hist = cell_color_histogram(placements)
-    best = hist.groupBy("x", "y").agg(
+    return most_placed(cell_color_histogram(placements))
+
+
+def most_placed(histogram: DataFrame) -> DataFrame:
+    """The most placed color of each cell in a table of its color counts."""
+    best = histogram.groupBy("x", "y").agg(
         F.max(C.pack_count_and_color(F.col(COUNT), F.col("color"))).alias("_key")
     )
     return best.select(
@@ -85,7 +89,11 @@ def dominant_color_pixels(
     placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
 ) -> DataFrame:
     """On-canvas cells in their dominant color: ``x, y, color, r, g, b``."""
-    cells = dominant_color_cells(clip_to_canvas(placements, width, height))
+    return painted(dominant_color_cells(clip_to_canvas(placements, width, height)))
+
+
+def painted(cells: DataFrame) -> DataFrame:
+    """Cells with the channels of their color: ``x, y, color, r, g, b``."""
     return cells.select("x", "y", "color", *C.with_rgb(F.col("color")))
 
 
@@ -117,7 +125,11 @@ def heatmap_pixels(
     on-canvas cells are painted. The counts serve both, so they are stored and
     the log is read once.
     """
-    counts = cut_lineage(cell_counts(placements))
+    return shade_pixels(cut_lineage(cell_counts(placements)), width, height)
+
+
+def shade_pixels(counts: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT) -> DataFrame:
+    """Heatmap pixels of a stored table of cell counts."""
     shades = clip_to_canvas(with_shades(counts), width, height)
     return shades.select(
         "x",
@@ -191,8 +203,7 @@ def canvas_state_pixels(
     placements: DataFrame, width: int = CANVAS_WIDTH, height: int = CANVAS_HEIGHT
 ) -> DataFrame:
     """Final canvas cells in their latest color: ``x, y, color, r, g, b``."""
-    state = canvas_state_at(placements, width=width, height=height)
-    return state.select("x", "y", "color", *C.with_rgb(F.col("color")))
+    return painted(canvas_state_at(placements, width=width, height=height))
 
 
 def hourly_cell_winners(

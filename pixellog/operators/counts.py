@@ -196,7 +196,12 @@ def user_counts(placements: DataFrame) -> DataFrame:
 
 def top_users(placements: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` most active users: ``position, user_id, modification_count``."""
-    ranked = top_k(user_counts(placements), k, [F.desc(COUNT), F.asc("user_id")])
+    return most_active(user_counts(placements), k)
+
+
+def most_active(users: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """The ``k`` users with the largest counts in a table of :func:`user_counts`."""
+    ranked = top_k(users, k, [F.desc(COUNT), F.asc("user_id")])
     return ranked.select(F.col("position").cast("int"), "user_id", COUNT)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pixellog.functions import png
@@ -24,6 +25,8 @@ from pixellog.sinks.files import PNG_SIGNATURE, write_bytes
 
 # Canvas rows per band when a whole image is compressed in parallel.
 BAND_ROWS = 128
+# Tile files written at the same time.
+WRITERS = 16
 
 TILE_SCHEMA = "tile_x INT, tile_y INT, width INT, height INT, png BINARY"
 BAND_SCHEMA = "band INT, segment BINARY, adler LONG, raw_length LONG"
@@ -164,15 +167,17 @@ def export_tiles(tiles: DataFrame, folder: str) -> list[str]:
     """Write every tile as ``tile-<x>-<y>.png`` under ``folder``; returns the paths.
 
     The tiles are painted and compressed on the executors. The driver writes
-    the files one at a time; their number is fixed by the canvas, not the log.
-    An existing tile file is replaced.
+    the small files, several at once; their number is fixed by the canvas, not
+    the log. An existing tile file is replaced.
     """
-    paths = []
-    for row in tiles.select("tile_x", "tile_y", "png").toLocalIterator():
+
+    def write(row: Row) -> str:
         path = f"{folder.rstrip('/')}/tile-{row['tile_x']}-{row['tile_y']}.png"
         write_bytes(path, bytes(row["png"]), expect_prefix=PNG_SIGNATURE)
-        paths.append(path)
-    return sorted(paths)
+        return path
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return sorted(pool.map(write, tiles.select("tile_x", "tile_y", "png").collect()))
 
 
 def filled_canvas(

@@ -1,18 +1,14 @@
-"""Shared steps of the end-to-end jobs: inputs, parsing once, output folders."""
+"""Shared steps of the end-to-end jobs: inputs, counting in one pass, output folders."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixellog.operators.lines import (
-    PLACEMENT_COLUMNS,
-    drop_header_lines,
-    parse_fields,
-    valid_placements,
-)
-from pixellog.session import work_dir
+from pixellog.functions.parsing import hour_label
+from pixellog.operators.counts import COUNT
+from pixellog.operators.lines import drop_header_lines, parse_fields, valid_placements
+from pixellog.session import cut_lineage, work_dir
 from pixellog.sinks.files import ensure_input_exists
 from pixellog.sinks.reports import write_table
 from pixellog.sources.tables import PLACEMENT_LINES, placement_lines, table_path
@@ -32,47 +28,48 @@ def valid_log_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_placements(placement_lines(spark, data_dir))
 
 
-class ParsedLog:
-    """A raw log parsed once and kept for the valid rows and the quarantine.
+class LogCounts:
+    """Placements of a raw log counted by several keys, and its invalid lines, from one pass.
 
-    The parsed rows are persisted (memory, then disk); if an executor is
-    lost, Spark recomputes its blocks from the scan. Only the placement
-    columns named in ``keep`` are kept (all by default), and the raw text
-    only for invalid lines, which is all the quarantine needs.
+    Each of ``keys`` names the columns of one count. One aggregation does them all:
+    valid placements are added up within every task, and only invalid lines keep
+    their file, number and text. The log itself is never stored. Of each column
+    in ``latest``, the greatest value in every group is kept too.
     """
 
-    def __init__(self, lines: DataFrame, keep: tuple[str, ...] | None = None):
-        self.keep = list(keep) if keep else list(PLACEMENT_COLUMNS)
-        quarantine_keys = ["file_name", "line_no"]
-        parsed = parse_fields(drop_header_lines(lines)).select(
-            *dict.fromkeys(quarantine_keys + self.keep),
-            "valid",
-            "reason",
-            F.when(~F.col("valid"), F.col("line")).alias("line"),
+    def __init__(self, lines: DataFrame, *keys: tuple[str, ...], **latest: Column):
+        valid, invalid = F.col("valid"), [f"invalid_{name}" for name in QUARANTINE_COLUMNS]
+        parsed = parse_fields(drop_header_lines(lines)).withColumn("hour", hour_label(F.col("ts")))
+        columns = list(dict.fromkeys(name for key in keys for name in key))
+        rows = parsed.select(
+            *(F.when(valid, F.col(name)).alias(name) for name in columns),
+            *(F.when(~valid, F.col(name)).alias(new) for name, new in zip(QUARANTINE_COLUMNS, invalid)),
+            *(F.when(valid, value).alias(name) for name, value in latest.items()),
         )
-        self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        self.columns = [*columns, *invalid]
+        grouped = rows.groupingSets([*map(list, keys), invalid], *self.columns)
+        self.grouped = cut_lineage(
+            grouped.agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("set"), *(F.max(name).alias(name) for name in latest))
+        )
+        self.latest, self.invalid = list(latest), invalid
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, keep: tuple[str, ...] | None = None) -> "ParsedLog":
+    def of(cls, spark: SparkSession, data_dir: str, *keys: tuple[str, ...], **latest: Column) -> "LogCounts":
         ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
-        return cls(placement_lines(spark, data_dir), keep)
+        return cls(placement_lines(spark, data_dir), *keys, **latest)
 
-    @property
-    def placements(self) -> DataFrame:
-        return self.parsed.where(F.col("valid")).select(*self.keep)
+    def _groups(self, key: tuple[str, ...]) -> DataFrame:
+        # The grouping id has a bit for each column left out, the first column's highest. Rows that
+        # are not of this kind (invalid lines among placements) all have null keys.
+        number = sum(1 << bit for bit, name in enumerate(reversed(self.columns)) if name not in key)
+        return self.grouped.where((F.col("set") == number) & F.col(key[-1]).isNotNull())
 
-    @property
-    def quarantine(self) -> DataFrame:
-        return self.parsed.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+    def by(self, *key: str) -> DataFrame:
+        """``*key, modification_count`` for one of the keys, and the ``latest`` columns."""
+        return self._groups(key).select(*key, COUNT, *self.latest)
 
     def write_quarantine(self, path: str) -> None:
-        write_table(self.quarantine, path)
-
-    def release(self) -> None:
-        self.parsed.unpersist()
-
-    def __enter__(self) -> "ParsedLog":
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.release()
+        """Write the invalid lines with the first rule they break; repeated rows stay repeated."""
+        again = F.explode(F.array_repeat(F.lit(0), F.col(COUNT).cast("int")))
+        rows = self._groups(tuple(self.invalid)).select("*", again)
+        write_table(rows.select(*(F.col(old).alias(new) for old, new in zip(self.invalid, QUARANTINE_COLUMNS))), path)

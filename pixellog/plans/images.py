@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from pixellog.functions import colors as C
 from pixellog.operators import canvas as V
-from pixellog.operators.counts import on_canvas
+from pixellog.operators.counts import clip_to_canvas, on_canvas
 from pixellog.operators import raster as R
 from pixellog.operators.regions import region_cells, region_outlines
-from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
+from pixellog.plans.common import LogCounts, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
 from pixellog.sinks.reports import read_table, write_table
 
@@ -27,36 +27,35 @@ CANVAS_PNG = "canvas-state.png"
 REGIONS_PNG = "dominant-color-regions.png"
 
 
-def _image_job(spark, data_dir, out_dir, name, build, keep) -> DataFrame:
-    out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir, keep) as log:
-        log.write_quarantine(f"{out}/quarantine")
-        pixels = cut_lineage(build(log.placements))
+def _write_image(log: LogCounts, pixels: DataFrame, out: str, name: str) -> DataFrame:
+    log.write_quarantine(f"{out}/quarantine")
+    pixels = cut_lineage(pixels)
     R.write_png(pixels.select("x", "y", "r", "g", "b"), f"{out}/{name}")
     return pixels
 
 
 def heatmap_image(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log-scaled heatmap pixels ``x, y, r, g, b``; writes the PNG."""
-    return _image_job(spark, data_dir, out_dir, HEATMAP_PNG, V.heatmap_pixels, ("x", "y"))
+    log = LogCounts.of(spark, data_dir, ("x", "y"))
+    return _write_image(log, V.shade_pixels(log.by("x", "y")), output_dir(spark, out_dir), HEATMAP_PNG)
 
 
 def dominant_color_image(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cells in their most placed color ``x, y, color, r, g, b``; writes the PNG."""
-    return _image_job(
-        spark, data_dir, out_dir, DOMINANT_PNG, V.dominant_color_pixels, ("x", "y", "color")
-    )
+    log = LogCounts.of(spark, data_dir, ("x", "y", "color"))
+    cells = V.most_placed(clip_to_canvas(log.by("x", "y", "color")))
+    return _write_image(log, V.painted(cells), output_dir(spark, out_dir), DOMINANT_PNG)
 
 
 def canvas_state_image(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Cells in their latest color ``x, y, color, r, g, b``; writes the PNG."""
-    return _image_job(
-        spark, data_dir, out_dir, CANVAS_PNG, V.canvas_state_pixels, ("ts", "x", "y", "color")
-    )
+    log = LogCounts.of(spark, data_dir, ("x", "y"), latest=V.latest_key(F.col("ts"), F.col("color")))
+    cells = clip_to_canvas(log.by("x", "y")).withColumn("color", V.latest_color(F.col("latest")))
+    return _write_image(log, V.painted(cells), output_dir(spark, out_dir), CANVAS_PNG)
 
 
 def dominant_color_regions_image(

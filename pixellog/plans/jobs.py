@@ -19,7 +19,7 @@ from pixellog.operators import lines as L
 from pixellog.operators import palette as PAL
 from pixellog.operators import regions as R
 from pixellog.operators.counts import COUNT
-from pixellog.plans.common import ParsedLog, output_dir, valid_log_placements
+from pixellog.plans.common import LogCounts, output_dir, valid_log_placements
 from pixellog.session import cut_lineage
 from pixellog.sinks.reports import read_table, write_lines_text, write_report_text, write_table
 from pixellog.sources.tables import loaded_files, palette_colors, placement_lines
@@ -98,36 +98,34 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 
-def _report(spark, data_dir, out_dir, name, build, key, order, keep):
-    out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir, keep) as log:
-        log.write_quarantine(f"{out}/quarantine")
-        result = cut_lineage(build(log.placements))
-    write_report_text(result, f"{out}/{name}", key, order)
-    return result
+def _counts(spark: SparkSession, data_dir: str, out: str, key: str) -> DataFrame:
+    """Placements by one key; the invalid lines of the same pass go to the quarantine."""
+    log = LogCounts.of(spark, data_dir, (key,))
+    log.write_quarantine(f"{out}/quarantine")
+    return log.by(key)
 
 
 def color_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Placements per color, most used first; writes the headerless report."""
-    result = _report(
-        spark, data_dir, out_dir, COLOR_REPORT, K.color_counts, "color", color_order(), ("color",)
-    )
+    out = output_dir(spark, out_dir)
+    result = _counts(spark, data_dir, out, "color")
+    write_report_text(result, f"{out}/{COLOR_REPORT}", "color", color_order())
     return result.orderBy(*color_order())
 
 
 def hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Placements per calendar hour in time order; writes the report."""
-    result = _report(
-        spark, data_dir, out_dir, HOUR_REPORT, K.hourly_counts, "hour", hour_order(), ("ts",)
-    )
+    out = output_dir(spark, out_dir)
+    result = _counts(spark, data_dir, out, "hour")
+    write_report_text(result, f"{out}/{HOUR_REPORT}", "hour", hour_order())
     return result.orderBy(*hour_order())
 
 
 def top_users_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten most active users with positions; writes the user report."""
-    result = _report(
-        spark, data_dir, out_dir, USER_REPORT, K.top_users, "user_id", user_order(), ("user_id",)
-    )
+    out = output_dir(spark, out_dir)
+    result = K.most_active(_counts(spark, data_dir, out, "user_id"))
+    write_report_text(result, f"{out}/{USER_REPORT}", "user_id", user_order())
     return result.orderBy(*user_order())
 
 

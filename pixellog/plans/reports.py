@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixellog.functions import colors as C
-from pixellog.functions.shading import heat_shade
+from pixellog.operators import canvas as V
 from pixellog.operators import counts as K
 from pixellog.operators import raster as R
 from pixellog.operators.counts import COUNT
-from pixellog.operators.ranking import top_k, with_position
-from pixellog.plans.common import ParsedLog, output_dir
+from pixellog.operators.ranking import with_position
+from pixellog.plans.common import LogCounts, output_dir
 from pixellog.plans.images import DOMINANT_PNG, HEATMAP_PNG
-from pixellog.plans.jobs import COLOR_REPORT, HOUR_REPORT, USER_REPORT
+from pixellog.plans.jobs import COLOR_REPORT, HOUR_REPORT, USER_REPORT, color_order, hour_order
 from pixellog.session import cut_lineage
+from pixellog.sinks.files import ensure_input_exists
 from pixellog.sinks.reports import (
     COLOR_HEADERS,
     HOUR_HEADERS,
@@ -22,20 +24,24 @@ from pixellog.sinks.reports import (
     write_report_csv,
     write_report_text,
 )
+from pixellog.sources.log_files import read_log_lines
+from pixellog.sources.tables import PLACEMENT_LINES, placement_lines, table_path
 
+# What the three reports count by.
+REPORT_KEYS = (("color",), ("hour",), ("user_id",))
 # Folder of each published CSV report under the output folder.
 CSV_FOLDERS = {"color": "color-report-csv", "hour": "hour-report-csv", "user": "user-report-csv"}
 
 
-def _published(placements: DataFrame) -> dict[str, DataFrame]:
-    """The three reports as ``position, key, modification_count``."""
-    colors = with_position(K.count_by(placements, "color"), [F.desc(COUNT), F.asc("color")])
-    hours = with_position(K.count_by(K.with_hour(placements), "hour"), [F.asc("hour")])
-    users = K.top_users(placements)
+def _published(log: LogCounts) -> dict[str, DataFrame]:
+    """The three reports as ``position, key, modification_count``, stored in that order."""
+    colors = with_position(log.by("color"), color_order())
+    hours = with_position(log.by("hour"), hour_order())
+    users = K.most_active(log.by("user_id"))
+    tables = {"color": (colors, "color"), "hour": (hours, "hour"), "user": (users, "user_id")}
     return {
-        "color": colors.select(F.col("position").cast("int"), F.col("color").alias("key"), COUNT),
-        "hour": hours.select(F.col("position").cast("int"), F.col("hour").alias("key"), COUNT),
-        "user": users.select("position", F.col("user_id").alias("key"), COUNT),
+        name: cut_lineage(table.select(F.col("position").cast("int"), F.col(key).alias("key"), COUNT))
+        for name, (table, key) in tables.items()
     }
 
 
@@ -46,15 +52,15 @@ def publish_csv_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_dir(spark, out_dir)
     headers = {"color": COLOR_HEADERS, "hour": HOUR_HEADERS, "user": USER_HEADERS}
-    with ParsedLog.of(spark, data_dir, ("color", "ts", "user_id")) as log:
-        tables = {name: cut_lineage(df) for name, df in _published(log.placements).items()}
+    tables = _published(LogCounts.of(spark, data_dir, *REPORT_KEYS))
     for name, table in tables.items():
         write_report_csv(table, f"{out}/{CSV_FOLDERS[name]}", "key", headers[name], [F.asc("position")])
-    union = None
-    for name, table in tables.items():
-        rows = table.select(F.lit(name).alias("report"), "position", "key", COUNT)
-        union = rows if union is None else union.unionByName(rows)
-    return union
+    return _all_rows(tables, "report")
+
+
+def _all_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """The rows of all tables with the name of each in column ``name``."""
+    return reduce(DataFrame.unionByName, (table.select(F.lit(of).alias(name), "*") for of, table in tables.items()))
 
 
 def read_report(spark: SparkSession, path: str, key: str, header: bool = True) -> DataFrame:
@@ -73,58 +79,56 @@ def read_report(spark: SparkSession, path: str, key: str, header: bool = True) -
 OUTPUT_NAMES = (COLOR_REPORT, HOUR_REPORT, USER_REPORT, HEATMAP_PNG, DOMINANT_PNG)
 
 
+def line_order(report: str) -> list[Column]:
+    """Order of the lines of a report with the columns ``key`` and ``modification_count``."""
+    return [F.asc("key")] if report == HOUR_REPORT else [F.desc(COUNT), F.asc("key")]
+
+
+def write_all_outputs(lines: DataFrame, out: str) -> tuple[dict[str, DataFrame], int]:
+    """Write the three text reports and the two images of a raw log under ``out``.
+
+    One pass counts the log by (cell, color), hour and user. All outputs are rolled
+    up from that small table. Each replaces its earlier version on its own, and a
+    failed write raises. Returns the reports as ``key, modification_count`` by
+    name, and the number of painted cells.
+    """
+    log = LogCounts(lines, ("x", "y", "color"), ("hour",), ("user_id",))
+    log.write_quarantine(f"{out}/quarantine")
+    histogram = log.by("x", "y", "color")
+    total = F.sum(COUNT).cast("long").alias(COUNT)
+    reports = {
+        COLOR_REPORT: histogram.groupBy(F.col("color").alias("key")).agg(total),
+        HOUR_REPORT: log.by("hour").withColumnRenamed("hour", "key"),
+        USER_REPORT: K.most_active(log.by("user_id")).select(F.col("user_id").alias("key"), COUNT),
+    }
+    for name, table in reports.items():
+        write_report_text(table, f"{out}/{name}", "key", line_order(name))
+    cells = cut_lineage(histogram.groupBy("x", "y").agg(total))
+    R.write_png(V.shade_pixels(cells), f"{out}/{HEATMAP_PNG}")
+    R.write_png(V.painted(V.most_placed(K.clip_to_canvas(histogram))), f"{out}/{DOMINANT_PNG}")
+    return reports, K.clip_to_canvas(cells).count()
+
+
 def refresh_all_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From one log, refresh the three text reports and the two images.
 
-    The input is checked before any output is touched. The log is parsed
-    once, and one grouping-sets aggregation counts placements per (cell,
-    color), per hour and per user in a single pass (pre-aggregated in every
-    task). That small table is checkpointed; the color counts, cell counts,
-    heat shades, dominant colors and top users are all rolled up from it.
-    Each output replaces its earlier version on its own, and a failed write
-    raises. Returns ``output, rows``: lines of each report and painted cells
-    of each image.
+    The input is checked before any output is touched. Returns ``output, rows``:
+    lines of each report and painted cells of each image.
     """
-    out = output_dir(spark, out_dir)
-    with ParsedLog.of(spark, data_dir, ("ts", "user_id", "color", "x", "y")) as log:
-        log.write_quarantine(f"{out}/quarantine")
-        keyed = K.with_hour(log.placements).select("x", "y", "color", "hour", "user_id")
-        # grouping_id sets one bit per column left out (x highest):
-        # 3 = by cell and color, 29 = by hour, 30 = by user.
-        grouped = cut_lineage(
-            keyed.groupingSets(
-                [["x", "y", "color"], ["hour"], ["user_id"]], "x", "y", "color", "hour", "user_id"
-            ).agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
-        )
-    hist = grouped.where(F.col("_set") == 3).select("x", "y", "color", COUNT)
-    hours = grouped.where(F.col("_set") == 29).select("hour", COUNT)
-    users = top_k(
-        grouped.where(F.col("_set") == 30).select("user_id", COUNT),
-        K.TOP_USERS,
-        [F.desc(COUNT), F.asc("user_id")],
-    ).select(F.col("position").cast("int"), "user_id", COUNT)
-    colors = hist.groupBy("color").agg(F.sum(COUNT).cast("long").alias(COUNT))
-    cells = hist.groupBy("x", "y").agg(F.sum(COUNT).cast("long").alias(COUNT))
-    top = cells.agg(F.max(COUNT).alias("_max"))
-    heat = (
-        cells.crossJoin(F.broadcast(top))
-        .where(K.on_canvas())
-        .select("x", "y", heat_shade(F.col(COUNT), F.col("_max")).alias("_s"))
-        .select("x", "y", F.col("_s").alias("r"), F.col("_s").alias("g"), F.lit(255).alias("b"))
-    )
-    best = hist.where(K.on_canvas()).groupBy("x", "y").agg(
-        F.max(C.pack_count_and_color(F.col(COUNT), F.col("color"))).alias("_key")
-    )
-    dominant = best.select("x", "y", C.unpack_color(F.col("_key")).alias("color")).select(
-        "x", "y", *C.with_rgb(F.col("color"))
-    )
-    write_report_text(colors, f"{out}/{COLOR_REPORT}", "color", [F.desc(COUNT), F.asc("color")])
-    write_report_text(hours, f"{out}/{HOUR_REPORT}", "hour", [F.asc("hour")])
-    write_report_text(users, f"{out}/{USER_REPORT}", "user_id", [F.asc("position")])
-    R.write_png(heat, f"{out}/{HEATMAP_PNG}")
-    R.write_png(dominant, f"{out}/{DOMINANT_PNG}")
-    painted = cells.where(K.on_canvas()).count()
-    counts = [colors.count(), hours.count(), users.count(), painted, painted]
-    return spark.createDataFrame(
-        list(zip(OUTPUT_NAMES, counts)), "output STRING, rows BIGINT"
-    )
+    ensure_input_exists(spark, table_path(data_dir, PLACEMENT_LINES))
+    reports, painted = write_all_outputs(placement_lines(spark, data_dir), output_dir(spark, out_dir))
+    counts = [*(table.count() for table in reports.values()), painted, painted]
+    return spark.createDataFrame(list(zip(OUTPUT_NAMES, counts)), "output STRING, rows BIGINT")
+
+
+def analyze_raw_log_file(spark: SparkSession, log_file: str, out_dir: str) -> DataFrame:
+    """Run all analyses straight on one raw log file and write their outputs under ``out_dir``.
+
+    The file is checked before any output is touched. Its first line, and every
+    line equal to it, is a header. Returns ``output, position, key,
+    modification_count``: the lines of the three reports.
+    """
+    ensure_input_exists(spark, log_file)
+    reports, _ = write_all_outputs(read_log_lines(spark, log_file), out_dir.rstrip("/"))
+    placed = {name: with_position(table, line_order(name)) for name, table in reports.items()}
+    return _all_rows({name: table.select(F.col("position").cast("int"), "key", COUNT) for name, table in placed.items()}, "output")

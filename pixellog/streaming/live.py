@@ -31,6 +31,8 @@ from pixellog.sources.log_files import log_files, read_log_lines
 
 # Allowed lateness before an hour is closed by the watermarked counts.
 HOUR_LATENESS = "2 hours"
+# Files of one batch unless a job says otherwise; their names pass through the driver.
+FILES_PER_BATCH = 10_000
 HOUR_SCHEMA = f"hour STRING, {COUNT} BIGINT, latest TIMESTAMP_NTZ"
 
 
@@ -47,12 +49,11 @@ def each_batch(
     the last committed batch. Parsed lines are non-header lines with typed
     fields, ``valid`` and ``reason``.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        paths = [row["path"] for row in batch.collect()]
+        # Spark may list a file several times if names in the batch hold signs of a pattern.
+        paths = [row["path"] for row in batch.distinct().collect()]
         if paths:
             parsed = parse_fields(drop_header_lines(read_log_lines(spark, paths)))
             folder = f"{out}/table/batch_id={batch_id}/attempt={uuid.uuid4().hex}"

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from pixellog.plans import ingest, reports
+from pixellog.plans import images, ingest, raw_log, reports
 from pixellog.plans.reference_sql import reference_sql
+from pixellog.sources import log_files
 from pixellog.sources.log_files import read_log_lines
 from pixellog.sources.tables import loaded_files, placement_lines
 from pixellog.streaming import live
@@ -301,3 +302,83 @@ def test_a_later_delivery_is_added_to_the_loaded_files(spark, out_dir):
     ingest.load_lines(lines.where(lines.file_name == first), registry, loaded)
     ingest.load_lines(lines, registry, loaded)
     assert_same(ingest.placements_table(spark, loaded), duck(data_dir), reference_sql("all_placements"))
+
+
+@pytest.fixture()
+def split_size(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    yield lambda size: spark.conf.set(name, str(size))
+    spark.conf.set(name, before)
+
+
+def test_lines_survive_other_splits_when_read(spark, out_dir, split_size, monkeypatch):
+    _write_files(f"{out_dir}/logs", {"a.csv": [f"line {i}" for i in range(1, 2001)]})
+    split_size(5000)
+    lines = read_log_lines(spark, f"{out_dir}/logs")
+    monkeypatch.setattr(log_files, "FEW_PARTITIONS", 0)
+    unstored = read_log_lines(spark, f"{out_dir}/logs")
+    split_size(300)
+    assert sorted(tuple(row) for row in lines.collect()) == sorted(("a.csv", i, f"line {i}") for i in range(1, 2001))
+    with pytest.raises(Exception, match="split differently"):
+        unstored.collect()
+
+
+def test_names_with_pattern_signs(spark, out_dir):
+    line = '2026-06-12 13:00:00 UTC,u,#E8452C,"1,1"'
+    names = ["log[1].csv", "log1.csv", "a+b %20{x}*?.csv"]
+    _write_files(f"{out_dir}/logs", {name: ["head", line] for name in names})
+    assert sorted({row["file_name"] for row in read_log_lines(spark, f"{out_dir}/logs").collect()}) == sorted(names)
+    counts = live.stream_color_counts(spark, f"{out_dir}/logs", f"{out_dir}/live")
+    assert [tuple(row) for row in counts.collect()] == [("#E8452C", 3)]
+
+
+def test_import_adds_each_file_once(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(raw_log, "FILES_PER_LOAD", 2)
+    folder, data_dir = f"{out_dir}/logs", f"{out_dir}/data"
+    with pytest.raises(FileNotFoundError):
+        raw_log.import_raw_log_files(spark, folder, data_dir)
+    files = {"a.csv": ["head", "1"], "a.csv.bak": ["head", ""], "A.csv": ["x", "x"]}
+
+    def run() -> list[tuple]:
+        return sorted(tuple(row) for row in raw_log.import_raw_log_files(spark, folder, data_dir).collect())
+
+    def rows(names, added) -> list[tuple]:
+        return [(name, i, line, added) for name in names for i, line in enumerate(files[name], 1)]
+
+    _write_files(folder, files)
+    assert run() == sorted(rows(files, True))
+    assert run() == sorted(rows(files, False))
+    files["b.csv"] = ["new"]
+    # A stored file stays as it was, whatever is delivered under its name later.
+    _write_files(folder, {"b.csv": ["new"], "a.csv": ["changed"]})
+    assert run() == sorted(rows(["a.csv", "a.csv.bak", "A.csv"], False) + rows(["b.csv"], True))
+    assert placement_lines(spark, data_dir).count() == 7
+
+
+def test_import_leaves_other_tables_alone(spark, out_dir):
+    _write_files(f"{out_dir}/logs", {"a.csv": ["head"]})
+    rows = spark.createDataFrame([("z.csv", 1, "x")], "file_name string, line_no long, line string")
+    rows.write.parquet(f"{out_dir}/data/placement_lines.parquet")
+    with pytest.raises(FileExistsError):
+        raw_log.add_lines(rows, f"{out_dir}/data")
+    assert placement_lines(spark, f"{out_dir}/data").count() == 1
+
+
+def test_analyze_one_file(spark, out_dir):
+    # Made-up log whose first line is data, so that it and its repeats are headers.
+    line = '2026-06-12 13:00:00 UTC,{},{},"{},1"'
+    lines = [line.format("u", "#AAAAAA", 1)] * 2 + [line.format("v", "#BBBBBB", n) for n in range(3)] + [line.format("u", "#CCCCCC", 0), "bad"]
+    _write_files(f"{out_dir}/logs", {"log.csv": lines})
+    with pytest.raises(FileNotFoundError):
+        reports.analyze_raw_log_file(spark, f"{out_dir}/logs/none.csv", f"{out_dir}/out")
+    assert not os.path.exists(f"{out_dir}/out")
+    for _ in range(2):
+        got = [tuple(row) for row in reports.analyze_raw_log_file(spark, f"{out_dir}/logs/log.csv", f"{out_dir}/out").collect()]
+    color, hour, user = sorted({row[0] for row in got})
+    assert sorted(got) == [
+        (color, 1, "#BBBBBB", 3), (color, 2, "#CCCCCC", 1), (hour, 1, "2026-06-12 13", 4), (user, 1, "v", 3), (user, 2, "u", 1)
+    ]
+    with open(f"{out_dir}/out/{user}/part-00000") as report:
+        assert report.read() == "v,3\nu,1\n"
+    assert {name for name in os.listdir(f"{out_dir}/out") if name.endswith(".png")} == {images.HEATMAP_PNG, images.DOMINANT_PNG}
