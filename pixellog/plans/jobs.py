@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pixellog.operators import approx as A
 from pixellog.operators import canvas as V
+from pixellog.operators import communities as G
 from pixellog.operators import counts as K
 from pixellog.operators import intervals as I
 from pixellog.operators import lines as L
@@ -318,6 +319,14 @@ def artwork_builders(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.artwork_builders(placements, R.region_cells(V.dominant_color_cells(placements)))
 
 
+def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every user who helped to build an artwork, by the artworks they share."""
+    placements = valid_log_placements(spark, data_dir)
+    cells = R.region_cells(V.dominant_color_cells(placements))
+    large = cells.groupBy("region_id").count().where(F.col("count") >= G.ARTWORK_CELLS)
+    return G.user_communities(R.built_placements(placements, cells.join(large, "region_id", "left_semi")))
+
+
 def final_canvas_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: cells painted, and cells still theirs at the end."""
     return V.final_canvas_authors(valid_log_placements(spark, data_dir))
