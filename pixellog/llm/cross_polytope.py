@@ -26,7 +26,7 @@ from pixellog.llm.vectors import (
     nearest_rows,
     search_blocks,
 )
-from pixellog.session import ship_package
+from pixellog.session import cut_lineage, ship_package
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -68,7 +68,7 @@ def nearest_by_cosine(
     queries: DataFrame,
     k: int = 5,
     tables: int = 8,
-    probes: int = 16,
+    probes: int | None = None,
     seed: int = 11,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score``.
@@ -80,9 +80,11 @@ def nearest_by_cosine(
     neighbour; equal scores go to the smaller id. Empty inputs give an empty
     result.
 
-    More tables or probes raise recall and work. The defaults find over nine
-    in ten of the true neighbours even where vectors are nearly random, which
-    is the hardest case; where neighbours are close, ``probes=2`` suffices.
+    More tables or probes raise recall and work. By default a query probes an
+    eighth of the axes, however many its length gives, which finds about nine in ten
+    of the true neighbours even among random vectors, the hardest case; where
+    neighbours are close, ``probes=2`` suffices. A query whose cells hold fewer than
+    ``k`` others is compared with all vectors.
     """
     ship_package(vectors.sparkSession)
     nonzero = F.exists("embedding", lambda x: x != 0)
@@ -108,7 +110,7 @@ def nearest_by_cosine(
                 rows = []
                 for table in range(tables):
                     axes = signed_axes(matrix, table, seed)
-                    nearest = np.argsort(-axes, axis=1)[:, :probes]
+                    nearest = np.argsort(-axes, axis=1)[:, : probes or max(1, axes.shape[1] // 8)]
                     for axis in np.unique(nearest):
                         of = np.flatnonzero((nearest == axis).any(axis=1))
                         rows += blocks(f"{matrix.shape[1]}/{table}/{axis}", list(keys[of]), matrix[of])
@@ -116,4 +118,34 @@ def nearest_by_cosine(
 
     candidates = base.select("ids", "embedding").mapInPandas(index, BLOCK_SCHEMA)
     wanted = distinct_vectors(asked, 1).select("key", "embedding").mapInPandas(probe, PROBE_SCHEMA)
-    return nearest_rows(search_blocks(candidates, wanted, cosine, k), asked, k)
+    found = cut_lineage(nearest_rows(search_blocks(candidates, wanted, cosine, k), asked, k))
+    short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    short = cut_lineage(short)
+    if short.isEmpty():
+        return found
+    complete = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+    return complete.unionByName(nearest_of_all(base, short, k))
+
+
+def nearest_of_all(base: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Compare the few vectors ``asked`` with all of ``base``, which is dealt over all cores."""
+    shares = base.sparkSession.sparkContext.defaultParallelism
+
+    def deal(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, matrix in matrices(batch):
+                share = part["share"].to_numpy()
+                rows = []
+                for number in np.unique(share):
+                    of = np.flatnonzero(share == number)
+                    rows += blocks(f"{matrix.shape[1]}/{number}", list(part["name"].to_numpy()[of]), matrix[of])
+                yield pd.DataFrame(rows, columns=columns)
+
+    one = F.pmod(F.xxhash64("embedding"), F.lit(shares)).alias("share")
+    candidates = base.select(F.col("ids").alias("name"), "embedding", one).mapInPandas(
+        lambda batches: deal(batches, ["cell", "ids", "matrix"]), BLOCK_SCHEMA
+    )
+    every = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    queries = distinct_vectors(asked, 1).select(F.col("key").alias("name"), "embedding", every)
+    probes = queries.mapInPandas(lambda batches: deal(batches, ["cell", "query_keys", "queries"]), PROBE_SCHEMA)
+    return nearest_rows(search_blocks(candidates, probes, cosine, k), asked, k)

@@ -81,3 +81,14 @@ def test_no_vectors(spark, search):
     assert search(empty, empty).collect() == []
     alone = spark.createDataFrame([(0, [1.0, 2.0], "x")], SCHEMA)
     assert search(alone, alone).collect() == []
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.normal(size=64)], "x") for i in (0, 1, 2, 3, 4, 50)]
+    rows += [(100, [1.0, 2.0, 3.0], "x"), (7, [3.0, 2.0, 1.0], "x")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    got = found(nearest_by_cosine(vectors, vectors.where("vec_id % 50 = 0")))
+    want = brute(rows, lambda a, b: a @ b / np.sqrt((a @ a) * (b @ b)), 5, zero_counts=False)
+    assert {q: [i for i, _ in near] for q, near in got.items()} == {q: [i for i, _ in near] for q, near in want.items()}
+    assert len(got[0]) == 5 and len(got[100]) == 1
