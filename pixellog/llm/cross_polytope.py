@@ -24,6 +24,7 @@ from pixellog.llm.vectors import (
     finite_vectors,
     matrices,
     nearest_rows,
+    search_all,
     search_blocks,
 )
 from pixellog.session import cut_lineage, ship_package
@@ -124,28 +125,5 @@ def nearest_by_cosine(
     if short.isEmpty():
         return found
     complete = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
-    return complete.unionByName(nearest_of_all(base, short, k))
-
-
-def nearest_of_all(base: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Compare the few vectors ``asked`` with all of ``base``, which is dealt over all cores."""
-    shares = base.sparkSession.sparkContext.defaultParallelism
-
-    def deal(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part, matrix in matrices(batch):
-                share = part["share"].to_numpy()
-                rows = []
-                for number in np.unique(share):
-                    of = np.flatnonzero(share == number)
-                    rows += blocks(f"{matrix.shape[1]}/{number}", list(part["name"].to_numpy()[of]), matrix[of])
-                yield pd.DataFrame(rows, columns=columns)
-
-    one = F.pmod(F.xxhash64("embedding"), F.lit(shares)).alias("share")
-    candidates = base.select(F.col("ids").alias("name"), "embedding", one).mapInPandas(
-        lambda batches: deal(batches, ["cell", "ids", "matrix"]), BLOCK_SCHEMA
-    )
-    every = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
-    queries = distinct_vectors(asked, 1).select(F.col("key").alias("name"), "embedding", every)
-    probes = queries.mapInPandas(lambda batches: deal(batches, ["cell", "query_keys", "queries"]), PROBE_SCHEMA)
-    return nearest_rows(search_blocks(candidates, probes, cosine, k), asked, k)
+    everywhere = search_all(base, distinct_vectors(short, 1), cosine, k)
+    return complete.unionByName(nearest_rows(everywhere, short, k))

@@ -6,6 +6,9 @@ to it. Vectors are keyed by their nearest pivot and by a ring of distances
 around it. A query first looks into the few rings nearest to it. The ``k``-th
 best score found there gives a radius, and the triangle inequality rules out
 every further ring that lies outside it. All other rings are searched.
+
+Vectors too long for exact products in double precision stay out of the index.
+They are compared in blocks with all others, in whole numbers.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from pyspark.sql import functions as F
 from pixellog.llm.vectors import (
     BLOCK_SCHEMA,
     PROBE_SCHEMA,
+    Score,
     blocks,
     distinct_vectors,
     finite_vectors,
     matrices,
     nearest_rows,
+    search_all,
     search_blocks,
 )
 from pixellog.session import cut_lineage, ship_package
@@ -33,10 +38,13 @@ from pixellog.session import cut_lineage, ship_package
 PIVOT_SAMPLE = 4096
 # Largest squared length whose inner products are exact in double precision.
 EXACT = float(1 << 53)
+LARGEST_LONG = (1 << 63) - 1
+# Distinct vectors of a cell, on average, that one task compares.
+CELL_SHARE = 1 << 16
 
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    """Replace each component x by ``floor(scale * x)``."""
+    """Replace each component x by ``floor(scale * x)``, kept within the range of a long."""
     return vectors.withColumn(
         "embedding", F.transform("embedding", lambda x: F.floor(x * scale).cast("double"))
     )
@@ -46,6 +54,31 @@ def inner_product(queries: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return queries @ matrix.T
 
 
+def whole_products(keep: int) -> Score:
+    """Inner products in whole numbers of any size, kept within the range of a long.
+
+    Only the products that can be among the ``keep`` largest of a query are
+    computed so; products in double precision and their largest possible error
+    tell which. All others count as the smallest value.
+    """
+
+    def score(queries: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        lengths = np.linalg.norm(matrix, axis=1)
+        for query, rounded in zip(queries, queries @ matrix.T):
+            error = np.linalg.norm(query) * lengths * (len(query) + 2) * 2.0**-51
+            least = np.clip(rounded - error, -LARGEST_LONG, LARGEST_LONG)
+            most = np.clip(rounded + error, -LARGEST_LONG, LARGEST_LONG)
+            enough = np.partition(least, -keep)[-keep] if len(least) > keep else -np.inf
+            scores = np.full(len(least), -LARGEST_LONG)
+            whole = [int(x) for x in query]
+            for place in np.flatnonzero(most >= enough):
+                product = sum(x * int(y) for x, y in zip(whole, matrix[place]))
+                scores[place] = max(-LARGEST_LONG, min(product, LARGEST_LONG))
+            yield scores
+
+    return score
+
+
 def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
@@ -97,11 +130,11 @@ def largest_inner_products(
 
     Components x become ``floor(scale * x)``. Returns ``query_id, rank,
     vec_id, score``; the result is exact. Vectors that are null, empty or not
-    finite take no part, nor do rows without an id, nor vectors whose squared
-    length after scaling passes 2^53, whose products a double cannot hold.
-    Vectors are compared only with vectors of the same length. Repeated rows
-    count once; a row is not its own neighbour; equal scores go to the smaller
-    id. Empty inputs give an empty result.
+    finite take no part, nor do rows without an id. Vectors are compared only
+    with vectors of the same length. Repeated rows count once; a row is not its
+    own neighbour; equal scores go to the smaller id. Components and scores
+    beyond the range of a long count as its nearest end. Empty inputs give an
+    empty result.
 
     Only the ``PIVOT_SAMPLE`` sampled vectors, ``pivots * rings`` ring sizes
     and a longest length reach the driver, for each vector length.
@@ -109,10 +142,14 @@ def largest_inner_products(
     spark = vectors.sparkSession
     ship_package(spark)
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    usable = quantized(finite_vectors(vectors), scale).where(square < EXACT)
-    asked = quantized(finite_vectors(queries), scale).where(square < EXACT)
-    base = distinct_vectors(usable, k + 1).withColumn("width", F.size("embedding"))
-    base = cut_lineage(base.select("ids", "embedding", "width", "key"))
+    asked = quantized(finite_vectors(queries), scale)
+    everything = distinct_vectors(quantized(finite_vectors(vectors), scale), k + 1)
+    everything = cut_lineage(
+        everything.select("ids", "embedding", "key", F.size("embedding").alias("width"), (square >= EXACT).alias("long"))
+    )
+    base = everything.where(~F.col("long"))
+    shares = 1 + base.count() // (pivots * (rings + 1) * CELL_SHARE)
+    every_query = cut_lineage(distinct_vectors(asked, 1).select("key", "embedding", (square >= EXACT).alias("long")))
 
     index: dict[int, Rings] = {}
     for row in base.groupBy("width").agg(F.max(square).alias("longest")).collect():
@@ -170,9 +207,9 @@ def largest_inner_products(
 
         return run
 
-    wanted = distinct_vectors(asked, 1).select("key", "embedding")
+    wanted = every_query.where(~F.col("long")).select("key", "embedding")
     near = cut_lineage(
-        search_blocks(placed, wanted.mapInPandas(probe(True), PROBE_SCHEMA), inner_product, k)
+        search_blocks(placed, wanted.mapInPandas(probe(True), PROBE_SCHEMA), inner_product, k, shares)
     )
     # The score of the (k + 1)-th best id so far: one of them may be the query itself.
     scores = F.sort_array(F.collect_list("score"), asc=False)
@@ -180,7 +217,11 @@ def largest_inner_products(
         "key", F.when(F.size("scores") > k, F.col("scores")[k]).alias("bound")
     )
     rest = wanted.join(bounds, "key", "left").mapInPandas(probe(False), PROBE_SCHEMA)
-    far = search_blocks(placed, rest, inner_product, k)
-    return nearest_rows(near.unionByName(far), asked, k).withColumn(
-        "score", F.col("score").cast("long")
-    )
+    far = search_blocks(placed, rest, inner_product, k, shares)
+    found = near.unionByName(far).withColumn("score", F.col("score").cast("long"))
+
+    long_queries, long_vectors = every_query.where("long"), everything.where("long")
+    for those, others in ((long_queries, everything), (wanted, long_vectors)):
+        if not (those.isEmpty() or others.isEmpty()):
+            found = found.unionByName(search_all(others, those, whole_products(k + 1), k, "long"))
+    return nearest_rows(found, asked, k)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 BLOCK_SCHEMA = "cell string, ids array<array<long>>, matrix binary"
 PROBE_SCHEMA = "cell string, query_keys array<string>, queries binary"
-FOUND_SCHEMA = "query_key string, ids array<long>, score double"
+FOUND_SCHEMA = "query_key string, ids array<long>, score {}"
 
 Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -100,13 +100,21 @@ def merged(parts: DataFrame, keys: str, matrix: str, spread: int) -> DataFrame:
     return parts.repartition("cell", share).sortWithinPartitions("cell").mapInPandas(merge, parts.schema)
 
 
-def search_blocks(candidates: DataFrame, probes: DataFrame, score: Score, k: int) -> DataFrame:
+def search_blocks(
+    candidates: DataFrame, probes: DataFrame, score: Score, k: int, shares: int = 1, score_type: str = "double"
+) -> DataFrame:
     """Compare query blocks with the candidate blocks of the same cell.
 
     Returns for every query and block pair the ``k + 1`` best entries, ties
-    to the smaller id: ``query_key, ids, score``.
+    to the smaller id: ``query_key, ids, score``. With several ``shares`` the
+    blocks of a cell are dealt over that many tasks, and its queries go to each.
     """
     keep = k + 1
+    if shares > 1:
+        share = F.pmod(F.xxhash64("ids"), F.lit(shares))
+        candidates = candidates.withColumn("cell", F.concat_ws("#", "cell", share))
+        every = F.sequence(F.lit(0), F.lit(shares - 1))
+        probes = probes.withColumn("_share", F.explode(every)).withColumn("cell", F.concat_ws("#", "cell", "_share"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,7 +134,36 @@ def search_blocks(candidates: DataFrame, probes: DataFrame, score: Score, k: int
     candidates = merged(candidates, "ids", "matrix", spread=8)
     probes = merged(probes, "query_keys", "queries", spread=1)
     joined = candidates.join(probes, "cell").select("ids", "matrix", "query_keys", "queries")
-    return joined.mapInPandas(run, FOUND_SCHEMA)
+    return joined.mapInPandas(run, FOUND_SCHEMA.format(score_type))
+
+
+def search_all(base: DataFrame, asked: DataFrame, score: Score, k: int, score_type: str = "double") -> DataFrame:
+    """Compare the vectors ``asked`` with all of ``base``, which is dealt over all cores.
+
+    Both hold distinct vectors: ``base`` with ``ids``, ``asked`` with ``key``.
+    Returns the same as ``search_blocks``.
+    """
+    shares = base.sparkSession.sparkContext.defaultParallelism
+
+    def deal(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, matrix in matrices(batch):
+                share = part["share"].to_numpy()
+                rows = []
+                for number in np.unique(share):
+                    of = np.flatnonzero(share == number)
+                    rows += blocks(f"{matrix.shape[1]}/{number}", list(part["name"].to_numpy()[of]), matrix[of])
+                yield pd.DataFrame(rows, columns=columns)
+
+    one = F.pmod(F.xxhash64("embedding"), F.lit(shares)).alias("share")
+    candidates = base.select(F.col("ids").alias("name"), "embedding", one).mapInPandas(
+        lambda batches: deal(batches, ["cell", "ids", "matrix"]), BLOCK_SCHEMA
+    )
+    every = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    probes = asked.select(F.col("key").alias("name"), "embedding", every).mapInPandas(
+        lambda batches: deal(batches, ["cell", "query_keys", "queries"]), PROBE_SCHEMA
+    )
+    return search_blocks(candidates, probes, score, k, score_type=score_type)
 
 
 def nearest_rows(found: DataFrame, queries: DataFrame, k: int) -> DataFrame:

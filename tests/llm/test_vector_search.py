@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from pixellog.llm import pivot_distance
 from pixellog.llm.cross_polytope import hadamard, nearest_by_cosine
 from pixellog.llm.pivot_distance import largest_inner_products
 
@@ -75,6 +76,37 @@ def test_inner_product_search_is_exact(spark):
     assert got == brute(floored, lambda a, b: int(a @ b), 5, zero_counts=True)
 
 
+def test_inner_products_of_long_vectors_are_exact(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in rng.normal(size=8)], "x") for i in range(120)]
+    # Products near 2^60 that differ in their last digits.
+    for i in range(200, 260):
+        rows.append((i, [float(2**21 + rng.integers(3)), float(2**22)] + [float(x) for x in rng.integers(-2, 3, 6)], "x"))
+    rows += [(300, [-1e6] * 8, "x"), (350, [1e30] * 8, "x"), (301, [-1e30] * 8, "x"), (400, [1e6, 1.0], "alone")]
+    vectors = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    got = found(largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"), first_rings=3))
+
+    end = 2**63 - 1
+    whole = {i: [max(-(2**63), min(math.floor(256 * x), 2**63)) for x in v] for i, v, _ in rows}
+    want = {}
+    for query in (i for i in whole if i % 50 == 0):
+        scores = [
+            (-max(-end, min(sum(a * b for a, b in zip(whole[query], v)), end)), i)
+            for i, v in whole.items() if i != query and len(v) == len(whole[query])
+        ]
+        want[query] = [(i, -s) for s, i in sorted(scores)[:5]]
+    assert got == {query: near for query, near in want.items() if near}
+
+
+def test_cells_dealt_over_several_tasks(spark, monkeypatch):
+    rows = odd_rows()
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    queries = vectors.where("vec_id % 50 = 0")
+    want = found(largest_inner_products(vectors, queries))
+    monkeypatch.setattr(pivot_distance, "CELL_SHARE", 1)
+    assert found(largest_inner_products(vectors, queries)) == want
+
+
 @pytest.mark.parametrize("search", [nearest_by_cosine, largest_inner_products])
 def test_no_vectors(spark, search):
     empty = spark.createDataFrame([], SCHEMA)
