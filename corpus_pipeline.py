@@ -16,7 +16,7 @@ from pixellog.llm.packing import packed_sequences
 from pixellog.llm.pseudonyms import with_pseudonyms
 from pixellog.llm.queries import TOXIC_SCORE, pseudonym_key
 from pixellog.llm.toxicity import ToxicityModel
-from pixellog.session import scratch_path
+from pixellog.session import cut_lineage, scratch_path
 from pixellog.sources.tables import read_table
 
 
@@ -29,16 +29,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of equal or nearly equal texts: the one with the smallest id."""
     digest = F.md5(F.coalesce("text", F.lit("")))
-    numbered = docs.select("doc_id", digest.alias("digest"), F.monotonically_increasing_id().alias("_row"))
-    classes = near_duplicate_classes(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")
+    rows = docs.select("doc_id", digest.alias("digest")).groupBy("doc_id", "digest").agg(F.count("*").alias("n"))
     kept = (
-        numbered.join(classes, "digest", "left")
+        rows.join(near_duplicate_classes(docs), "digest", "left")
         .groupBy(F.coalesce("class_digest", "digest"))
-        .agg(F.min(order)["_row"].alias("_row"))
-        .select("_row")
+        .agg(F.min(F.struct(own.alias("own"), "n")).alias("first"))
+        .select(F.col("first.own.doc_id").alias("_id"), F.col("first.own.digest").alias("_digest"), F.col("first.n").alias("_n"))
     )
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    kept = cut_lineage(kept)
+    named = docs.withColumn("_digest", digest)
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = named["doc_id"].eqNullSafe(chosen["_id"]) & (named["_digest"] == chosen["_digest"])
+        return named.join(chosen, same, "left_semi")
+
+    found, repeated = rows_of(kept.where("_n = 1")), kept.where("_n > 1")
+    if not repeated.isEmpty():
+        # An id repeats with the same text: any one of its rows stays.
+        found = found.unionByName(rows_of(repeated).dropDuplicates(["_digest"]))
+    return found.drop("_digest")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
