@@ -5,30 +5,31 @@ random signs and a Hadamard transform) and assigns it to the nearest signed
 axis. Neighbours tend to share an axis, so a query looks into the cells of its
 ``probes`` nearest axes in each of ``tables`` tables and compares its exact
 cosine with every vector found there.
+
+Vectors are dealt over shares, and every share has cells of its own. So a vector
+travels once, not once for each table, and of a query only the best rows of a
+share travel on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixellog.llm.vectors import (
-    BLOCK_SCHEMA,
-    PROBE_SCHEMA,
-    blocks,
     distinct_vectors,
     finite_vectors,
-    matrices,
     nearest_rows,
     search_all,
-    search_blocks,
+    search_shares,
+    vector_shares,
 )
 from pixellog.session import cut_lineage, ship_package
 
+# Vectors turned at once, and scores held at once.
+CHUNK_ROWS, CHUNK_SCORES = 4096, 1 << 21
+
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """Normalised Walsh-Hadamard transform of each row; the width is a power of two."""
@@ -55,13 +56,68 @@ def signed_axes(matrix: np.ndarray, table: int, seed: int) -> np.ndarray:
     return np.hstack((rotated, -rotated))
 
 
+def unit(rows: np.ndarray) -> np.ndarray:
+    scaled = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def cosine(queries: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Cosine of each query with each row, in double precision."""
-    unit = []
-    for rows in (queries, matrix):
-        scaled = rows / np.abs(rows).max(axis=1, keepdims=True)
-        unit.append(scaled / np.linalg.norm(scaled, axis=1, keepdims=True))
-    return unit[0] @ unit[1].T
+    return unit(queries) @ unit(matrix).T
+
+
+def nearest_in_cells(
+    queries: np.ndarray, matrix: np.ndarray, keep: int, tables: int, probes: int | None, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``keep`` rows of ``matrix`` nearest to each query among those in the cells it probes.
+
+    Returns numbers of queries, numbers of rows and their cosines. Equal scores
+    go to the earlier row.
+    """
+    asked, rows = unit(queries), unit(matrix)
+    # The lowest score that can still reach the list of each query.
+    least = np.full(len(asked), -np.inf)
+    found = []
+    for table in range(tables):
+        cells = np.concatenate([
+            signed_axes(rows[start : start + CHUNK_ROWS], table, seed).argmax(axis=1)
+            for start in range(0, len(rows), CHUNK_ROWS)
+        ])
+        by_cell = np.argsort(cells, kind="stable")
+        names, starts = np.unique(cells[by_cell], return_index=True)
+        members = np.split(by_cell, starts[1:])
+        for start in range(0, len(asked), CHUNK_ROWS):
+            axes = signed_axes(asked[start : start + CHUNK_ROWS], table, seed)
+            nearest = np.argsort(-axes, axis=1)[:, : probes or max(1, axes.shape[1] // 8)]
+            probed = np.zeros(axes.shape, dtype=bool)
+            np.put_along_axis(probed, nearest, True, axis=1)
+            for cell, within in zip(names, members):
+                probing = start + np.flatnonzero(probed[:, cell])
+                size = max(1, CHUNK_SCORES // len(within))
+                for of in (probing[i : i + size] for i in range(0, len(probing), size)):
+                    scores = asked[of] @ rows[within].T
+                    if len(within) > keep:
+                        least[of] = np.maximum(least[of], np.partition(scores, -keep, axis=1)[:, -keep])
+                    query, row = np.nonzero(scores >= least[of, None])
+                    found.append(best_rows(of[query], within[row], scores[query, row], keep))
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    return best_rows(*(np.concatenate(parts) for parts in zip(*found)), keep)
+
+
+def best_rows(
+    query: np.ndarray, row: np.ndarray, score: np.ndarray, keep: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``keep`` best different rows of each query; of equal scores the earlier row."""
+    order = np.lexsort((-score, row, query))
+    query, row, score = query[order], row[order], score[order]
+    new = np.ones(len(query), dtype=bool)
+    new[1:] = (query[1:] != query[:-1]) | (row[1:] != row[:-1])
+    query, row, score = query[new], row[new], score[new]
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < keep
+    return query[kept], row[kept], score[kept]
 
 
 def nearest_by_cosine(
@@ -92,34 +148,12 @@ def nearest_by_cosine(
     base = distinct_vectors(finite_vectors(vectors).where(nonzero), k + 1)
     asked = finite_vectors(queries).where(nonzero)
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part, matrix in matrices(batch):
-                ids = part["ids"].to_numpy()
-                rows = []
-                for table in range(tables):
-                    axes = signed_axes(matrix, table, seed).argmax(axis=1)
-                    for axis in np.unique(axes):
-                        of = np.flatnonzero(axes == axis)
-                        rows += blocks(f"{matrix.shape[1]}/{table}/{axis}", list(ids[of]), matrix[of])
-                yield pd.DataFrame(rows, columns=["cell", "ids", "matrix"])
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part, matrix in matrices(batch):
-                keys = part["key"].to_numpy()
-                rows = []
-                for table in range(tables):
-                    axes = signed_axes(matrix, table, seed)
-                    nearest = np.argsort(-axes, axis=1)[:, : probes or max(1, axes.shape[1] // 8)]
-                    for axis in np.unique(nearest):
-                        of = np.flatnonzero((nearest == axis).any(axis=1))
-                        rows += blocks(f"{matrix.shape[1]}/{table}/{axis}", list(keys[of]), matrix[of])
-                yield pd.DataFrame(rows, columns=["cell", "query_keys", "queries"])
-
-    candidates = base.select("ids", "embedding").mapInPandas(index, BLOCK_SCHEMA)
-    wanted = distinct_vectors(asked, 1).select("key", "embedding").mapInPandas(probe, PROBE_SCHEMA)
-    found = cut_lineage(nearest_rows(search_blocks(candidates, wanted, cosine, k), asked, k))
+    def search(asked: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return nearest_in_cells(asked, matrix, k + 1, tables, probes, seed)
+
+    shares = vector_shares(vectors), vector_shares(queries)
+    pairs = search_shares(base, distinct_vectors(asked, 1), search, *shares)
+    found = cut_lineage(nearest_rows(pairs, asked, k))
     short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
     short = cut_lineage(short)
     if short.isEmpty():

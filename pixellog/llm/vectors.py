@@ -13,6 +13,7 @@ does not depend on how many vectors a cell holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,12 @@ BLOCK_SCHEMA = "cell string, ids array<array<long>>, matrix binary"
 PROBE_SCHEMA = "cell string, query_keys array<string>, queries binary"
 FOUND_SCHEMA = "query_key string, ids array<long>, score {}"
 
+# Numbers in the vectors of one share: tables are cut into shares of the first size while
+# that keeps cores busy, and into as many of the second size as they need.
+SMALL_SHARE, FULL_SHARE = 1 << 18, 1 << 21
+
 Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
@@ -137,6 +143,49 @@ def search_blocks(
     return joined.mapInPandas(run, FOUND_SCHEMA.format(score_type))
 
 
+def vector_shares(vectors: DataFrame) -> tuple[int, int]:
+    """How many small and how many full shares the ``embedding`` column of ``vectors`` fills."""
+    numbers = vectors.agg(F.sum(F.size("embedding").cast("long"))).first()[0] or 0
+    return max(1, math.ceil(numbers / SMALL_SHARE)), max(1, math.ceil(numbers / FULL_SHARE))
+
+
+def search_shares(
+    base: DataFrame, asked: DataFrame, search: Search, base_shares: tuple[int, int], asked_shares: tuple[int, int]
+) -> DataFrame:
+    """Run ``search`` on each share of ``asked`` with each share of ``base``, one pair in a task.
+
+    Both hold distinct vectors: ``base`` with ``ids``, ``asked`` with ``key``. ``search``
+    takes queries and vectors of one length, the latter in order of their smallest ids,
+    and returns numbers of queries, numbers of vectors and scores. The result has
+    ``query_key, ids, score``.
+    """
+    small, full = base_shares
+    shares = max(full, min(small, 4 * base.sparkSession.sparkContext.defaultParallelism))
+    groups = asked_shares[1]
+
+    def dealt(rows: DataFrame, name: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        # Both sides need keys of one type, or equal keys go to different tasks.
+        number = F.pmod(F.xxhash64("embedding"), F.lit(parts)).cast("int").alias(own)
+        return rows.select(name, "embedding", number, every)
+
+    def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=["query_key", "ids", "score"], dtype=object)]
+        by_length = {matrix.shape[1]: (part, matrix) for part, matrix in matrices(queries)}
+        vectors = vectors.iloc[np.argsort([ids[0] for ids in vectors["ids"]], kind="stable")]
+        for part, matrix in matrices(vectors):
+            if matrix.shape[1] in by_length:
+                wanted, rows = by_length[matrix.shape[1]]
+                query, row, score = search(rows, matrix)
+                keys, ids = wanted["key"].to_numpy()[query], part["ids"].to_numpy()[row]
+                found.append(pd.DataFrame({"query_key": keys, "ids": ids, "score": score}))
+        return pd.concat(found[1:] or found)
+
+    vectors = dealt(base, "ids", "share", shares, "group", groups).groupBy("share", "group")
+    queries = dealt(asked, "key", "group", groups, "share", shares).groupBy("share", "group")
+    return vectors.cogroup(queries).applyInPandas(run, FOUND_SCHEMA.format("double"))
+
+
 def search_all(base: DataFrame, asked: DataFrame, score: Score, k: int, score_type: str = "double") -> DataFrame:
     """Compare the vectors ``asked`` with all of ``base``, which is dealt over all cores.
 

@@ -7,9 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from pixellog.llm import pivot_distance
+from pixellog.llm import cross_polytope, pivot_distance
+from pixellog.llm import vectors as vector_steps
 from pixellog.llm.cross_polytope import hadamard, nearest_by_cosine
 from pixellog.llm.pivot_distance import largest_inner_products
+from pixellog.llm.vectors import nearest_rows
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -107,6 +109,33 @@ def test_cells_dealt_over_several_tasks(spark, monkeypatch):
     assert found(largest_inner_products(vectors, queries)) == want
 
 
+def test_each_share_passes_on_only_the_best_rows(spark, monkeypatch):
+    rows = odd_rows()
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    queries = vectors.where("vec_id % 50 = 0")
+    want = found(nearest_by_cosine(vectors, queries))
+    passed = []
+
+    def counted(pairs, asked, k):
+        passed.append(pairs.groupBy("query_key").count().agg({"count": "max"}).first()[0])
+        return nearest_rows(pairs, asked, k)
+
+    # Shares of 100 vectors, or of 200 where there are too many.
+    monkeypatch.setattr(vector_steps, "SMALL_SHARE", 1200)
+    monkeypatch.setattr(vector_steps, "FULL_SHARE", 2400)
+    monkeypatch.setattr(cross_polytope, "nearest_rows", counted)
+    # Adaptive execution would put all shares of so small a table into one task.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = found(nearest_by_cosine(vectors, queries))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {q: [i for i, _ in near] for q, near in got.items()} == {q: [i for i, _ in near] for q, near in want.items()}
+    # Six rows at most from each of five shares, however many cells hold them.
+    assert passed[0] <= 6 * 5
+
+
 @pytest.mark.parametrize("search", [nearest_by_cosine, largest_inner_products])
 def test_no_vectors(spark, search):
     empty = spark.createDataFrame([], SCHEMA)
