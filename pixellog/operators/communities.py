@@ -41,26 +41,32 @@ def best(rows: DataFrame, of: str, gain: Column, community: str) -> DataFrame:
     )
 
 
-def moved(edges: DataFrame, node: str, other: str, members: DataFrame, total: int) -> DataFrame:
+def moved(edges: DataFrame, node: str, other: str, members: DataFrame, active: dict[str, DataFrame], total: int) -> DataFrame:
     """The community of each ``node`` given those of the ``other`` kind: ``node, community``.
 
     It is the one with most of the node's placements beyond those expected from
-    the activity of both.
+    the activity of both, which ``active`` holds by kind.
     """
-    placed = edges.join(members, other)
-    size = placed.groupBy("community").agg(F.sum("weight").alias("size"))
-    shared = placed.groupBy(node, "community").agg(F.sum("weight").alias("shared"))
-    rows = shared.join(degrees(edges, node), node).join(size, "community")
+    size = active[other].join(members, other).groupBy("community").agg(F.sum("degree").alias("size"))
+    shared = edges.join(members, other).groupBy(node, "community").agg(F.sum("weight").alias("shared"))
+    rows = shared.join(active[node], node).join(size, "community")
     gain = F.col("shared") * F.lit(float(total)) - F.col("degree") * F.col("size").cast("double")
     return best(rows, node, gain, "community").drop("gain")
 
 
-def merged(edges: DataFrame, users: DataFrame, artworks: DataFrame, total: int) -> DataFrame | None:
-    """``community, into`` for communities that suit each other best; None if no merger gains."""
-    placed = edges.join(users.withColumnRenamed("community", "a"), "user_id").join(
-        artworks.withColumnRenamed("community", "b"), "region_id"
-    )
-    links = stored(placed.groupBy("a", "b").agg(F.sum("weight").alias("shared")))
+def joined(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Placements between communities, ``a, b, shared``, after the mergers in ``pairs``."""
+    for side in "ab":
+        into = pairs.select(F.col("community").alias(side), "into")
+        links = links.join(into, side, "left").withColumn(side, F.coalesce("into", side)).drop("into")
+    return links.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
+def merged(links: DataFrame, total: int) -> DataFrame | None:
+    """``community, into`` for communities that suit each other best; None if no merger gains.
+
+    ``links`` holds the placements of users of community ``a`` on artworks of ``b``.
+    """
     by_users = links.groupBy("a").agg(F.sum("shared").cast("double").alias("u"))
     by_artworks = links.groupBy("b").agg(F.sum("shared").cast("double").alias("v"))
     sizes = stored(
@@ -93,21 +99,26 @@ def user_communities(built: DataFrame) -> DataFrame:
     """
     edges = stored(built.select("region_id", "user_id", F.col(COUNT).alias("weight")))
     total = edges.agg(F.sum("weight")).first()[0] or 0
-    artworks = edges.select("region_id", F.col("region_id").alias("community")).distinct()
-    users = stored(moved(edges, "user_id", "region_id", artworks, total))
+    active = {node: stored(degrees(edges, node)) for node in ("user_id", "region_id")}
+    artworks = active["region_id"].select("region_id", F.col("region_id").alias("community"))
+    users = stored(moved(edges, "user_id", "region_id", artworks, active, total))
+    # Mergers need only the placements between communities, which get fewer each time.
+    links = edges.join(users, "user_id").groupBy(F.col("community").alias("a"), F.col("region_id").alias("b"))
+    links = stored(links.agg(F.sum("weight").alias("shared")))
     for _ in range(MERGES):
-        pairs = merged(edges, users, artworks, total)
+        pairs = merged(links, total)
         if pairs is None:
             break
-        users, artworks = (
-            stored(
-                members.join(pairs, "community", "left").select(node, F.coalesce("into", "community").alias("community"))
-            )
-            for node, members in (("user_id", users), ("region_id", artworks))
+        links = stored(joined(links, pairs))
+        artworks = stored(
+            artworks.join(pairs, "community", "left").select("region_id", F.coalesce("into", "community").alias("community"))
         )
+    # Every community was named by an artwork, so the users of one go where that artwork went.
+    went = artworks.select(F.col("region_id").alias("first"), "community")
+    users = stored(users.withColumnRenamed("community", "first").join(went, "first").select("user_id", "community"))
     for _ in range(MOVES):
-        artworks = stored(moved(edges, "region_id", "user_id", users, total))
-        before, users = users, stored(moved(edges, "user_id", "region_id", artworks, total))
+        artworks = stored(moved(edges, "region_id", "user_id", users, active, total))
+        before, users = users, stored(moved(edges, "user_id", "region_id", artworks, active, total))
         if users.exceptAll(before).isEmpty():
             break
     names = artworks.groupBy("community").agg(F.min("region_id").alias("community_id"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pixellog.operators.components import connected_labels
 from pixellog.operators.counts import CANVAS_HEIGHT, CANVAS_WIDTH, COUNT, TILE_SIZE, on_canvas
-from pixellog.operators.sizing import broadcast_if_small
+from pixellog.operators.sizing import BROADCAST_LIMIT_BYTES, estimated_bytes
 from pixellog.session import cut_lineage, ship_package
 
 LOCAL_SCHEMA = "x INT, y INT, color STRING, local_root LONG"
@@ -177,13 +177,20 @@ def built_placements(placements: DataFrame, cells: DataFrame) -> DataFrame:
     """Who built each region of :func:`region_cells`: placements in its color on its cells.
 
     Columns ``region_id, user_id, modification_count, first_ts, last_ts``.
-    Placements are first counted per cell, color and user, so neither a busy cell
-    nor a busy user gathers rows in the join.
+    If the cells fit on every machine, placements find their region where they are,
+    and only those on a region are counted. Otherwise they are first counted per
+    cell, color and user, so neither a busy cell nor a busy user gathers rows in the join.
     """
-    counted = placements.where(on_canvas()).groupBy("x", "y", "color", "user_id").agg(
+    rows = placements.where(on_canvas())
+    small = estimated_bytes(cells) <= BROADCAST_LIMIT_BYTES
+    if small:
+        rows = rows.join(F.broadcast(cells), ["x", "y", "color"])
+    counted = rows.groupBy(*(["region_id"] if small else ["x", "y", "color"]), "user_id").agg(
         F.count(F.lit(1)).alias(COUNT), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return counted.join(broadcast_if_small(cells), ["x", "y", "color"]).groupBy("region_id", "user_id").agg(
+    if small:
+        return counted
+    return counted.join(cells, ["x", "y", "color"]).groupBy("region_id", "user_id").agg(
         F.sum(COUNT).alias(COUNT), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from pixellog.operators.communities import user_communities
+from pixellog.operators.communities import joined, user_communities
 
 SCHEMA = "region_id long, user_id string, modification_count long"
 
@@ -43,3 +43,9 @@ def test_small_inputs(spark):
     assert user_communities(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = user_communities(spark.createDataFrame([(5, "a", 2), (5, "", 1), (7, "b", 1)], SCHEMA)).collect()
     assert {tuple(row) for row in rows} == {("a", 5, 2, 1.0), ("", 5, 1, 1.0), ("b", 7, 1, 1.0)}
+
+
+def test_mergers_shrink_the_links(spark):
+    links = spark.createDataFrame([(1, 1, 5), (1, 2, 3), (2, 1, 4), (2, 3, 1), (3, 3, 7)], "a long, b long, shared long")
+    pairs = spark.createDataFrame([(2, 1)], "community long, into long")
+    assert {tuple(row) for row in joined(links, pairs).collect()} == {(1, 1, 12), (1, 3, 1), (3, 3, 7)}

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 
 from pixellog.functions.png import decode_png
+from pixellog.operators import regions
 from pixellog.operators.regions import (
     artwork_builders,
     dominant_color_regions,
@@ -156,3 +157,17 @@ def test_region_image_and_builders_of_a_log(spark, out_dir):
     black = {(int(x), int(y)) for y, x in np.argwhere((image == 0).all(axis=2))}
     assert black == {(r["x"], r["y"]) for r in outline} and image.shape == (2000, 2000, 3)
     assert int((image == 255).all(axis=2).sum()) + len(black) == 2000 * 2000
+
+
+def test_builders_are_the_same_for_small_and_large_canvases(spark, monkeypatch):
+    start = dt.datetime(2022, 4, 1)
+    placed = [(x % 5, x % 3, "#FF0000" if x % 4 else "#00FF00", f"u{x % 7}", start + dt.timedelta(seconds=x)) for x in range(90)]
+    placements = spark.createDataFrame(placed, "x int, y int, color string, user_id string, ts timestamp")
+    cells = spark.createDataFrame([(x, y, "#FF0000", x // 2) for x in range(5) for y in range(3)], "x int, y int, color string, region_id long")
+    small = regions.built_placements(placements, cells)
+    monkeypatch.setattr(regions, "BROADCAST_LIMIT_BYTES", -1)
+    large = regions.built_placements(placements, cells)
+    assert small.columns == large.columns
+    want = Counter((x // 2, user) for x, _, color, user, _ in placed if color == "#FF0000")
+    assert {(row["region_id"], row["user_id"]): row["modification_count"] for row in small.collect()} == want
+    assert sorted(small.collect()) == sorted(large.collect())
