@@ -38,7 +38,8 @@ BORDERS, BORDER = ".,;:!?\n\v\f\r", "\n"
 def tokens(text: Column) -> Column:
     """Words of a text in lower case, with a border wherever a piece ends."""
     plain = F.translate(text, UPPER + BORDERS + "\t", LOWER + BORDER * len(BORDERS) + " ")
-    return F.split(F.replace(plain, F.lit(BORDER), F.lit(f" {BORDER} ")), " +")
+    # A single space is cut faster than a pattern of several.
+    return F.array_remove(F.split(F.replace(plain, F.lit(BORDER), F.lit(f" {BORDER} ")), " "), "")
 
 
 def words(texts: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def words(texts: DataFrame) -> DataFrame:
     A border takes up a position, so words on both sides of it are not adjacent.
     """
     placed = texts.select("lang", "doc", F.posexplode(tokens(F.col("text"))).alias("pos", "word"))
-    return placed.where(~F.col("word").isin("", BORDER))
+    return placed.where(F.col("word") != BORDER)
 
 
 class Occurrences:

@@ -73,3 +73,8 @@ def test_large_counts_stay_exact(spark):
     f, l, r = 4_611_686_018_427, 4_611_686_018_429, 4_611_686_018_431
     row = spark.createDataFrame([(f, l, r)], "f long, l long, r long").selectExpr(f"{phrases.SCORE} AS score").first()
     assert row["score"] == 2_000_000 * f // (l + r)
+
+
+def test_only_words_and_borders_are_cut_out(spark):
+    text = spark.createDataFrame([("  A\t\tbee  ,c. ",)], "text string")
+    assert text.select(phrases.tokens(text["text"])).first()[0] == ["a", "bee", "\n", "c", "\n"]
